@@ -39,7 +39,7 @@ def items(messages: DataFrame) -> DataFrame:
     ``table_pos, item_pos, event_date`` (text), ``data_type`` (text),
     ``event_data`` (VARIANT).
     """
-    parsed = parse_bodies(messages).filter(F.col("tables").isNotNull())
+    parsed = parse_bodies(messages)
     per_table = parsed.select("message_id", "received_at",
                               F.posexplode("tables").alias("table_pos", "table_name", "arr"))
     per_item = per_table.select("message_id", "received_at", "table_name", "table_pos",
@@ -172,6 +172,52 @@ def new_keys_only(rows: DataFrame, existing: DataFrame) -> DataFrame:
     return rows.join(existing_keys, on=[*KEY, "event_day"], how="left_anti")
 
 
+def staged_items(messages: DataFrame) -> DataFrame:
+    """Every item and every bad body in one pass, ready to be written once.
+
+    Columns: ``message_id, received_at, table_name`` (as sent),
+    ``item_pos, reason`` (NULL when storable) and the candidate store row
+    ``store_table, event_date, data_type, data, metrics, event_day, arrival``.
+    """
+    parsed = parse_bodies(messages)
+    bad_bodies = parsed.filter(F.col("tables").isNull()).select(
+        "message_id", "received_at", F.lit(None).cast("string").alias("table_name"),
+        F.lit(None).cast("int").alias("item_pos"), F.lit("bad_body").alias("reason"),
+        F.lit(None).cast("string").alias("store_table"), F.lit(None).cast("timestamp").alias("event_date"),
+        F.lit(None).cast("string").alias("data_type"), F.lit(None).cast("string").alias("data"),
+        F.lit(None).cast("map<string,double>").alias("metrics"),
+        F.lit(None).cast("date").alias("event_day"),
+        F.lit(None).cast("struct<received_at:timestamp,message_id:bigint,table_pos:int,item_pos:int>")
+        .alias("arrival"))
+    it = items(messages)
+    reason = item_reject_reason(F.col("table_name"), F.col("data_type"), F.col("event_data"),
+                                F.col("event_date"))
+    event_date = resolve_event_time(F.col("event_date"), F.col("received_at"))
+    good_items = it.select(
+        "message_id", "received_at", "table_name", "item_pos", reason.alias("reason"),
+        store_table_name(F.col("table_name")).alias("store_table"),
+        event_date.alias("event_date"), "data_type",
+        F.to_json(F.col("event_data")).alias("data"),
+        normalised_metrics(F.col("event_data"), None).alias("metrics"),
+        F.to_date(event_date).alias("event_day"),
+        F.struct("received_at", "message_id", F.col("table_pos").cast("int").alias("table_pos"),
+                 "item_pos").alias("arrival"))
+    return bad_bodies.unionByName(good_items)
+
+
+def rejects_of(staged: DataFrame) -> DataFrame:
+    """The reject rows of :func:`staged_items`."""
+    return staged.filter(F.col("reason").isNotNull()).select(
+        "message_id", "received_at", "table_name", "item_pos", "reason")
+
+
+def candidates_of(staged: DataFrame) -> DataFrame:
+    """The storable rows of :func:`staged_items` as store candidates."""
+    return staged.filter(F.col("reason").isNull()).select(
+        F.col("store_table").alias("table_name"), "event_date", "data_type", "data", "metrics",
+        "event_day", "arrival")
+
+
 def ingest_rows(messages: DataFrame, existing: DataFrame) -> DataFrame:
     """New telemetry rows from ``messages``: valid, first arrival per key,
     and not already in ``existing``."""

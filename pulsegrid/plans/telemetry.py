@@ -76,10 +76,8 @@ def telemetry_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Decode, validate and de-duplicate messages against the store, append
     the new rows, quarantine the rejects; returns the appended rows."""
     store = _seeded_store(spark, root, "batch-ingest")
-    messages = _messages(spark, root)
-    I.validate_events(messages).write.partitionBy("reason").parquet(store + "-quarantine")
-    new = I.ingest_rows(messages, ST.read_store(spark, store))
-    return ST.append_new(spark, new, store, store + "-batch-0")
+    return ST.ingest_batch(spark, _messages(spark, root), store, store + "-batch-0",
+                           store + "-quarantine")
 
 
 def routed_write(spark: SparkSession, root: str) -> DataFrame:

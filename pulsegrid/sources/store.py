@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.payload import numeric_metrics
+from pulsegrid.operators import ingest as I
 from pulsegrid.operators.ingest import KEY, first_per_key, new_keys_only, store_table_name
 from pulsegrid.schemas import STORED_TELEMETRY
 
@@ -61,8 +62,17 @@ def to_store_rows(df: DataFrame, extra: tuple[Column, ...] = ()) -> DataFrame:
 
 
 def write_rows(df: DataFrame, root: str, mode: str = "append") -> None:
-    """Write store rows under ``root``, sorted by time within each file."""
+    """Write store rows under ``root``, partitioned by table and day.
+
+    Rows are range-partitioned on (table, day, time) first, so each store
+    partition is written by one task (or a few, for a large day) as sorted
+    files, instead of every task writing a small file into every partition.
+    """
+    # An explicit count keeps adaptive execution from folding a small batch
+    # that spans many days into one task that opens every file in turn.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (df.select(*[f.name for f in STORED_TELEMETRY.fields])
+     .repartitionByRange(n, *PARTITIONS, "event_date")
      .sortWithinPartitions(*PARTITIONS, "event_date")
      .write.mode(mode).partitionBy(*PARTITIONS).parquet(root))
 
@@ -106,8 +116,8 @@ def scan_telemetry_table(telemetry: DataFrame, table: str, lo, hi) -> DataFrame:
 def append_new(spark: SparkSession, rows: DataFrame, root: str, batch_dir: str) -> DataFrame:
     """Append already de-duplicated rows: write them once to ``batch_dir``,
     then add that batch to the store, and return the batch as written."""
-    write_rows(rows, batch_dir, mode="errorifexists")
-    batch = read_store(spark, batch_dir)
+    rows.select(*[f.name for f in STORED_TELEMETRY.fields]).write.mode("errorifexists").parquet(batch_dir)
+    batch = spark.read.schema(STORED_TELEMETRY).parquet(batch_dir)
     write_rows(batch, root)
     return batch
 
@@ -126,6 +136,32 @@ def keyed_append(spark: SparkSession, new: DataFrame, existing: DataFrame, root:
                       batch_dir)
 
 
+def ingest_batch(spark: SparkSession, messages: DataFrame, root: str, batch_dir: str,
+                 quarantine_dir: str) -> DataFrame:
+    """Ingest one batch of messages into the store at ``root``.
+
+    1. Parse every body once and write all items with their reject reason
+       to ``batch_dir/items`` (this cuts the lineage: later steps read the
+       written table, so nothing is parsed twice and a lost executor does
+       not replay the parse).
+    2. Append the rejects to ``quarantine_dir`` partitioned by reason.
+    3. Keep the first arrival per store key, drop keys already stored (only
+       the partitions the batch touches are read), write the new rows to
+       ``batch_dir/rows`` and append them to the store.
+
+    Returns the appended rows as written.
+    """
+    items_dir, rows_dir = batch_dir + "/items", batch_dir + "/rows"
+    I.staged_items(messages).write.mode("errorifexists").parquet(items_dir)
+    staged = spark.read.parquet(items_dir)
+    I.rejects_of(staged).write.mode("append").partitionBy("reason").parquet(quarantine_dir)
+    firsts = first_per_key(I.candidates_of(staged))
+    fresh = new_keys_only(firsts, read_store(spark, root) if path_exists(spark, root)
+                          else firsts.limit(0))
+    return append_new(spark, fresh.select(*[f.name for f in STORED_TELEMETRY.fields]), root,
+                      rows_dir)
+
+
 def _checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
