@@ -144,22 +144,58 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, root: str, batch_dir:
        to ``batch_dir/items`` (this cuts the lineage: later steps read the
        written table, so nothing is parsed twice and a lost executor does
        not replay the parse).
-    2. Append the rejects to ``quarantine_dir`` partitioned by reason.
+    2. Write the rejects to ``quarantine_dir`` partitioned by reason.
     3. Keep the first arrival per store key, drop keys already stored (only
        the partitions the batch touches are read), write the new rows to
        ``batch_dir/rows`` and append them to the store.
 
-    Returns the appended rows as written.
+    Running the same batch again is safe: when ``batch_dir/rows`` is
+    complete it is reused, and only its rows whose keys are still missing
+    from the store are appended, so an interrupted append is finished and
+    nothing is stored twice.  Returns the batch's new rows.
     """
     items_dir, rows_dir = batch_dir + "/items", batch_dir + "/rows"
-    I.staged_items(messages).write.mode("errorifexists").parquet(items_dir)
+    fields = [f.name for f in STORED_TELEMETRY.fields]
+    if path_exists(spark, rows_dir + "/_SUCCESS"):
+        batch = spark.read.schema(STORED_TELEMETRY).parquet(rows_dir)
+        missing = new_keys_only(batch, read_store(spark, root)) if path_exists(spark, root) else batch
+        write_rows(missing.select(*fields), root)
+        return batch
+    I.staged_items(messages).write.mode("overwrite").parquet(items_dir)
     staged = spark.read.parquet(items_dir)
-    I.rejects_of(staged).write.mode("append").partitionBy("reason").parquet(quarantine_dir)
+    I.rejects_of(staged).write.mode("overwrite").partitionBy("reason").parquet(quarantine_dir)
     firsts = first_per_key(I.candidates_of(staged))
-    fresh = new_keys_only(firsts, read_store(spark, root) if path_exists(spark, root)
-                          else firsts.limit(0))
-    return append_new(spark, fresh.select(*[f.name for f in STORED_TELEMETRY.fields]), root,
-                      rows_dir)
+    fresh = new_keys_only(firsts, read_store(spark, root)) if path_exists(spark, root) else firsts
+    fresh.select(*fields).write.mode("overwrite").parquet(rows_dir)
+    batch = spark.read.schema(STORED_TELEMETRY).parquet(rows_dir)
+    write_rows(batch, root)
+    return batch
+
+
+def record_retention(spark: SparkSession, root: str, cuts: DataFrame) -> None:
+    """Record retention cutoffs ``(table_name, cutoff, ran_at)`` in the
+    store's retention log; :func:`read_live` hides rows older than the
+    latest cutoff of their table, and a sweep removes them for good."""
+    cuts.select("table_name", "cutoff", "ran_at").write.mode("append").parquet(root + "/_retention")
+
+
+def retention_log(spark: SparkSession, root: str) -> DataFrame | None:
+    path = root + "/_retention"
+    if not path_exists(spark, path):
+        return None
+    return spark.read.schema("table_name string, cutoff timestamp, ran_at timestamp").parquet(path)
+
+
+def read_live(spark: SparkSession, root: str) -> DataFrame:
+    """The store without rows expired by recorded retention runs."""
+    rows = read_store(spark, root)
+    log = retention_log(spark, root)
+    if log is None:
+        return rows
+    latest = log.groupBy("table_name").agg(F.max("cutoff").alias("cutoff"))
+    joined = rows.join(_checked_broadcast(latest, MAX_POLICY_ROWS), on="table_name", how="left")
+    return joined.filter(F.col("cutoff").isNull() | (F.col("event_date") >= F.col("cutoff"))) \
+        .select(*rows.columns)
 
 
 def _checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
