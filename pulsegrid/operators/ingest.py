@@ -32,28 +32,44 @@ def parse_bodies(messages: DataFrame) -> DataFrame:
     return messages.withColumn("tables", F.when(ok, as_map))
 
 
-def items(messages: DataFrame) -> DataFrame:
-    """One row per item of every well-formed body, repeats kept.
+def _exploded(messages: DataFrame) -> DataFrame:
+    """One row per item, plus one row per bad body (``body_ok`` false).
 
-    Columns: ``message_id, received_at, table_name`` (as sent),
-    ``table_pos, item_pos, event_date`` (text), ``data_type`` (text),
-    ``event_data`` (VARIANT).
+    The outer explodes keep Spark from adding a filter in front of the
+    generator that would parse each body a second time.
     """
-    parsed = parse_bodies(messages)
-    per_table = parsed.select("message_id", "received_at",
-                              F.posexplode("tables").alias("table_pos", "table_name", "arr"))
-    per_item = per_table.select("message_id", "received_at", "table_name", "table_pos",
-                                F.posexplode("arr").alias("item_pos", "item"))
+    parsed = parse_bodies(messages).withColumn("body_ok", F.col("tables").isNotNull())
+    per_table = parsed.select("message_id", "received_at", "body_ok",
+                              F.posexplode_outer("tables").alias("table_pos", "table_name", "arr"))
+    per_item = per_table.select("message_id", "received_at", "body_ok", "table_name", "table_pos",
+                                F.posexplode_outer("arr").alias("item_pos", "item"))
+    # Keep bad bodies (one row each) and real items; empty objects and
+    # empty arrays of good bodies give no rows.
+    return per_item.filter(~F.col("body_ok") | F.col("item_pos").isNotNull())
+
+
+def _item_fields(df: DataFrame) -> DataFrame:
     item = F.col("item")
     event_data = F.try_variant_get(item, "$.event_data", "variant")
-    return per_item.select(
-        "message_id", "received_at", "table_name", "table_pos",
+    return df.select(
+        "message_id", "received_at", "body_ok", "table_name", "table_pos",
         F.col("item_pos").cast("int").alias("item_pos"),
         F.try_variant_get(item, "$.event_date", "string").alias("event_date"),
         F.try_variant_get(item, "$.event_type", "string").alias("data_type"),
         F.when(~F.is_variant_null(event_data), event_data).alias("event_data"))
 
 
+def items(messages: DataFrame) -> DataFrame:
+    """One row per item of every well-formed body, repeats kept.
+
+    Columns: ``message_id, received_at, table_name`` (as sent),
+    ``table_pos, item_pos, event_date`` (text), ``data_type`` (text),
+    ``event_data`` (VARIANT).
+    """
+    rows = _item_fields(_exploded(messages))
+    return rows.filter(F.col("body_ok")).drop("body_ok")
+
+
 def envelope_decode(messages: DataFrame) -> DataFrame:
     """Flatten envelopes to one row per item, keeping raw text."""
     return items(messages).select(
@@ -102,18 +118,20 @@ def item_reject_reason(table_name: Column, data_type: Column, event_data: Column
             .when(~is_blank(event_date) & parse_event_date(event_date).isNull(), F.lit("bad_date")))
 
 
+def _reason() -> Column:
+    """Reject reason of an exploded row: a bad body, or an item's first
+    failed check; NULL when the item can be stored."""
+    return F.when(~F.col("body_ok"), F.lit("bad_body")).otherwise(
+        item_reject_reason(F.col("table_name"), F.col("data_type"), F.col("event_data"),
+                           F.col("event_date")))
+
+
 def validate_events(messages: DataFrame) -> DataFrame:
-    """Every rejected body or item with its reason."""
-    parsed = parse_bodies(messages)
-    bad_bodies = parsed.filter(F.col("tables").isNull()).select(
-        "message_id", "received_at", F.lit(None).cast("string").alias("table_name"),
-        F.lit(None).cast("int").alias("item_pos"), F.lit("bad_body").alias("reason"))
-    it = items(messages).withColumn(
-        "reason", item_reject_reason(F.col("table_name"), F.col("data_type"),
-                                     F.col("event_data"), F.col("event_date")))
-    bad_items = it.filter(F.col("reason").isNotNull()).select(
+    """Every rejected body or item with its reason, from one parse of each
+    body."""
+    rows = _item_fields(_exploded(messages)).withColumn("reason", _reason())
+    return rows.filter(F.col("reason").isNotNull()).select(
         "message_id", "received_at", "table_name", "item_pos", "reason")
-    return bad_bodies.unionByName(bad_items)
 
 
 def quarantine_summary(rejects: DataFrame) -> DataFrame:
@@ -179,22 +197,10 @@ def staged_items(messages: DataFrame) -> DataFrame:
     ``item_pos, reason`` (NULL when storable) and the candidate store row
     ``store_table, event_date, data_type, data, metrics, event_day, arrival``.
     """
-    parsed = parse_bodies(messages)
-    bad_bodies = parsed.filter(F.col("tables").isNull()).select(
-        "message_id", "received_at", F.lit(None).cast("string").alias("table_name"),
-        F.lit(None).cast("int").alias("item_pos"), F.lit("bad_body").alias("reason"),
-        F.lit(None).cast("string").alias("store_table"), F.lit(None).cast("timestamp").alias("event_date"),
-        F.lit(None).cast("string").alias("data_type"), F.lit(None).cast("string").alias("data"),
-        F.lit(None).cast("map<string,double>").alias("metrics"),
-        F.lit(None).cast("date").alias("event_day"),
-        F.lit(None).cast("struct<received_at:timestamp,message_id:bigint,table_pos:int,item_pos:int>")
-        .alias("arrival"))
-    it = items(messages)
-    reason = item_reject_reason(F.col("table_name"), F.col("data_type"), F.col("event_data"),
-                                F.col("event_date"))
+    rows = _item_fields(_exploded(messages)).withColumn("reason", _reason())
     event_date = resolve_event_time(F.col("event_date"), F.col("received_at"))
-    good_items = it.select(
-        "message_id", "received_at", "table_name", "item_pos", reason.alias("reason"),
+    return rows.select(
+        "message_id", "received_at", "table_name", "item_pos", "reason",
         store_table_name(F.col("table_name")).alias("store_table"),
         event_date.alias("event_date"), "data_type",
         F.to_json(F.col("event_data")).alias("data"),
@@ -202,7 +208,6 @@ def staged_items(messages: DataFrame) -> DataFrame:
         F.to_date(event_date).alias("event_day"),
         F.struct("received_at", "message_id", F.col("table_pos").cast("int").alias("table_pos"),
                  "item_pos").alias("arrival"))
-    return bad_bodies.unionByName(good_items)
 
 
 def rejects_of(staged: DataFrame) -> DataFrame:
