@@ -190,4 +190,5 @@ def envelope_encode(telemetry: DataFrame) -> DataFrame:
         F.try_parse_json(x["data"]).alias("event_data")))
     return grouped.select("table_name", "data_type", "event_day",
                           F.size("items").cast("long").alias("n_items"),
-                          F.to_json(F.create_map(F.col("table_name"), arr)).alias("body"))
+                          F.to_json(F.create_map(F.col("table_name"), arr),
+                                    {"ignoreNullFields": "false"}).alias("body"))

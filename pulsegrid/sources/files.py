@@ -70,14 +70,15 @@ def _json_scalar(col):
 
 def report_lines(history: DataFrame, column: str = "watts") -> DataFrame:
     """History rows as a TSV line (3 decimals, 'NULL' when empty) and a
-    JSON ``[label, value]`` pair (label to the minute, 2 decimals)."""
+    JSON ``[label, value]`` pair (label to the minute, 2 decimals; NULL
+    when the bucket has no power)."""
     v = F.col(column)
     tsv = F.concat(F.date_format("bucket_start", CSV_TIME), F.lit("\t"),
                    F.when(v.isNotNull(), F.format_string("%.3f", F.bround(v, 3)))
                    .otherwise(F.lit("NULL")))
     label = F.date_format("bucket_start", "yyyy-MM-dd HH:mm")
-    json_pair = F.concat(F.lit("["), _json_scalar(label), F.lit(","),
-                         _json_scalar(F.bround(v, 2)), F.lit("]"))
+    json_pair = F.when(v.isNotNull(), F.concat(F.lit("["), _json_scalar(label), F.lit(","),
+                                               _json_scalar(F.bround(v, 2)), F.lit("]")))
     return history.select("meter_id", "bucket_start", tsv.alias("tsv_line"), json_pair.alias("json_pair"))
 
 

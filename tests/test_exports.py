@@ -57,7 +57,7 @@ def test_archive_and_report(spark):
     assert first.tsv_line == "2024-01-01 10:00:00\t400.000"  # 128 pulses over 360 s
     assert first.json_pair == '["2024-01-01 10:00",400.0]'
     assert rep[BASE + dt.timedelta(hours=1)].tsv_line.endswith("\tNULL")
-    assert rep[BASE + dt.timedelta(hours=1)].json_pair == '["2024-01-01 11:00",null]'
+    assert rep[BASE + dt.timedelta(hours=1)].json_pair is None
 
 
 def test_jdbc_layouts_round_trip(spark):
