@@ -17,7 +17,7 @@ boundaries.  The summaries grow with the time range, not the data volume.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -146,19 +146,55 @@ def _entry_schema(keys: Sequence[str], key_types: dict[str, T.DataType]) -> T.St
          T.StructField("offset", T.LongType())])
 
 
+def sorted_groups(batches: Iterator[pd.DataFrame], key_cols: Sequence[str]
+                  ) -> Iterator[pd.DataFrame]:
+    """Consecutive groups of rows with equal ``key_cols`` from a stream of
+    Arrow batches sorted by those keys.  A group may span batches; only one
+    group is held at a time, so memory is bounded by the largest group."""
+    pieces: list[pd.DataFrame] = []
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        pdf = pdf.reset_index(drop=True)
+        keys = pdf[list(key_cols)]
+        change = np.zeros(len(pdf), dtype=bool)
+        change[0] = True
+        for c in key_cols:
+            col = keys[c].to_numpy()
+            change[1:] |= col[1:] != col[:-1]
+        if pieces:
+            prev = pieces[-1].iloc[-1]
+            change[0] = any(prev[c] != pdf[c].iloc[0] for c in key_cols)
+        starts = np.flatnonzero(change).tolist() + [len(pdf)]
+        if starts[0] > 0:  # the batch opens with the rest of the pending group
+            pieces.append(pdf.iloc[:starts[0]])
+        for s, e in zip(starts[:-1], starts[1:]):
+            if pieces:
+                yield pd.concat(pieces, ignore_index=True)
+                pieces = []
+            pieces.append(pdf.iloc[s:e])
+    if pieces:
+        yield pd.concat(pieces, ignore_index=True)
+
+
 def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
                     strict: bool = True, chunk_width: int = NANOS_PER_HOUR,
-                    payload: Sequence[str] = ()) -> DataFrame:
+                    payload: Sequence[str] = (), keep_lowest: str | None = None) -> DataFrame:
     """Elements of each series' threshold chain.
 
-    ``df`` holds one row per distinct ``(keys, time_col)``; ``time_col`` is
-    an integer time.  The chain starts at the first element; from element
+    ``df`` holds one row per ``(keys, time_col)``, or several when
+    ``keep_lowest`` names a payload column: then rows with equal times count
+    once, keeping the lowest value of that column.  ``time_col`` is an
+    integer time.  The chain starts at the first element; from element
     ``s`` it moves to the first element ``p`` with ``p - s > gap`` (or
     ``>= gap`` when ``strict`` is false).  Returns one row per chain element:
     the keys, ``time_col``, ``payload`` columns, ``rank`` (zero-based
-    position of the element among all elements of its series), and
+    position of the element among all distinct times of its series), and
     ``prev_t``/``prev_rank`` of the chain element before it (NULL for the
     first element of the series).
+
+    Rows are hash-partitioned by (keys, chunk) once and sorted; passes 1
+    and 3 stream over the sorted partitions with ``mapInPandas``.
     """
     keys = list(keys)
     payload = list(payload)
@@ -166,37 +202,54 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     width = int(chunk_width)
     key_types = {f.name: f.dataType for f in df.schema.fields}
     t_type = key_types[time_col]
+    group_cols = [*keys, "__chunk"]
+    order_cols = [*group_cols, "__t"] + ([keep_lowest] if keep_lowest else [])
 
     base = df.select(*keys, F.col(time_col).cast("long").alias("__t"), *payload,
                      chunk_of_long(F.col(time_col).cast("long"), width).alias("__chunk"))
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = base.repartition(n_parts, *group_cols)
+
+    def distinct_sorted(g: pd.DataFrame) -> pd.DataFrame:
+        # Input is sorted by time (and by keep_lowest), so the first row of
+        # equal times is the one to keep.
+        t = g["__t"].to_numpy(dtype=np.int64)
+        if len(t) > 1 and (t[1:] == t[:-1]).any():
+            keep = np.ones(len(t), dtype=bool)
+            keep[1:] = t[1:] != t[:-1]
+            g = g.loc[keep].reset_index(drop=True)
+        return g
+
+    summary_schema = _summary_schema(keys, key_types)
 
     # Pass 1: per chunk, where does the chain leave the chunk for each entry?
-    def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("__t", kind="stable")
-        t = pdf["__t"].to_numpy(dtype=np.int64)
-        n = len(t)
-        chunk = int(pdf["__chunk"].iloc[0])
-        nxt = _next_index(t, eff_gap)
-        exits = _exit_index(nxt)
-        # Any earlier chain element lies before the chunk start, so only
-        # elements up to the first one past (chunk start - 1 + gap) can be
-        # the first chain element inside this chunk.
-        last_cand = min(int(np.searchsorted(t, chunk * width - 1 + eff_gap, side="right")), n - 1)
-        idx = np.arange(last_cand + 1)
-        out = pd.DataFrame({k: pdf[k].iloc[0] for k in keys}, index=idx)
-        out["__chunk"] = chunk
-        out["cand_idx"] = idx
-        out["cand_t"] = t[idx]
-        out["exit_idx"] = exits[idx]
-        out["exit_t"] = t[exits[idx]]
-        out["n"] = n
-        return out.reset_index(drop=True)
-
-    summary = (base.select(*keys, "__chunk", "__t")
-               .groupBy(*keys, "__chunk")
-               .applyInPandas(summarise, _summary_schema(keys, key_types)))
-
-    # Pass 2: walk each series' chunks in order over the summary.
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for g in sorted_groups(batches, group_cols):
+            g = distinct_sorted(g)
+            t = g["__t"].to_numpy(dtype=np.int64)
+            n = len(t)
+            chunk = int(g["__chunk"].iloc[0])
+            nxt = _next_index(t, eff_gap)
+            exits = _exit_index(nxt)
+            # Any earlier chain element lies before the chunk start, so only
+            # elements up to the first one past (chunk start - 1 + gap) can
+            # be the first chain element inside this chunk.
+            last_cand = min(int(np.searchsorted(t, chunk * width - 1 + eff_gap, side="right")), n - 1)
+            idx = np.arange(last_cand + 1)
+            out = pd.DataFrame({k: [g[k].iloc[0]] * len(idx) for k in keys})
+            out["__chunk"] = chunk
+            out["cand_idx"] = idx
+            out["cand_t"] = t[idx]
+            out["exit_idx"] = exits[idx]
+            out["exit_t"] = t[exits[idx]]
+            out["n"] = n
+            yield out
+
+    summary = (keyed.select(*group_cols, "__t", *([keep_lowest] if keep_lowest else []))
+               .sortWithinPartitions(*order_cols)
+               .mapInPandas(summarise, summary_schema))
+
+    # Pass 2: walk each series' chunks in order over the small summary.
     def resolve(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["__chunk", "cand_idx"], kind="stable")
         rows = []
@@ -207,19 +260,16 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
             exit_t = grp["exit_t"].to_numpy(dtype=np.int64)
             n = int(grp["n"].iloc[0])
             rows.append((chunk, has, s if has else None, s_rank if has else None, offset))
-            if not has:
-                pos = 0
-            else:
-                pos = int(np.searchsorted(cand_t, s + eff_gap, side="right"))
+            pos = 0 if not has else int(np.searchsorted(cand_t, s + eff_gap, side="right"))
             if pos < len(cand_t):
                 s, s_rank, has = int(exit_t[pos]), offset + int(exit_idx[pos]), True
             offset += n
         out = pd.DataFrame(rows, columns=["__chunk", "has_entry", "entry_t", "entry_rank", "offset"])
-        for k in keys:
+        for k in reversed(keys):
             out.insert(0, k, pdf[k].iloc[0])
         out["entry_t"] = out["entry_t"].astype("Int64")
         out["entry_rank"] = out["entry_rank"].astype("Int64")
-        return out[[*keys, "__chunk", "has_entry", "entry_t", "entry_rank", "offset"]]
+        return out
 
     entries = summary.groupBy(*keys).applyInPandas(resolve, _entry_schema(keys, key_types))
 
@@ -230,34 +280,37 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
         [T.StructField(p, key_types[p]) for p in payload] +
         [T.StructField("rank", T.LongType()), T.StructField("prev_t", T.LongType()),
          T.StructField("prev_rank", T.LongType())])
-
-    def walk(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({f.name: [] for f in out_schema.fields})
-        left = left.sort_values("__t", kind="stable").reset_index(drop=True)
-        t = left["__t"].to_numpy(dtype=np.int64)
-        n = len(t)
-        nxt = _next_index(t, eff_gap).tolist()
-        entry = right.iloc[0]
-        offset = int(entry["offset"])
-        if bool(entry["has_entry"]):
-            prev_t, prev_rank = int(entry["entry_t"]), int(entry["entry_rank"])
-            i = int(np.searchsorted(t, prev_t + eff_gap, side="right"))
-        else:
-            prev_t, prev_rank, i = None, None, 0
-        picked, prev_ts, prev_ranks = [], [], []
-        while i < n:
-            picked.append(i)
-            prev_ts.append(prev_t)
-            prev_ranks.append(prev_rank)
-            prev_t, prev_rank = int(t[i]), offset + i
-            i = nxt[i]
-        out = left.loc[picked, [*keys, "__t", *payload]].rename(columns={"__t": time_col})
-        out["rank"] = np.asarray(picked, dtype=np.int64) + offset
-        out["prev_t"] = pd.array(prev_ts, dtype="Int64")
-        out["prev_rank"] = pd.array(prev_ranks, dtype="Int64")
-        return out.reset_index(drop=True)
-
-    return (base.groupBy(*keys, "__chunk")
-            .cogroup(entries.groupBy(*keys, "__chunk"))
-            .applyInPandas(walk, out_schema))
+    out_cols = [f.name for f in out_schema.fields]
+
+    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for g in sorted_groups(batches, group_cols):
+            g = distinct_sorted(g)
+            t = g["__t"].to_numpy(dtype=np.int64)
+            n = len(t)
+            nxt = _next_index(t, eff_gap).tolist()
+            offset = int(g["offset"].iloc[0])
+            if bool(g["has_entry"].iloc[0]):
+                prev_t, prev_rank = int(g["entry_t"].iloc[0]), int(g["entry_rank"].iloc[0])
+                i = int(np.searchsorted(t, prev_t + eff_gap, side="right"))
+            else:
+                prev_t, prev_rank, i = None, None, 0
+            picked, prev_ts, prev_ranks = [], [], []
+            tl = t.tolist()
+            while i < n:
+                picked.append(i)
+                prev_ts.append(prev_t)
+                prev_ranks.append(prev_rank)
+                prev_t, prev_rank = tl[i], offset + i
+                i = nxt[i]
+            out = g.iloc[picked][[*keys, "__t", *payload]].rename(columns={"__t": time_col})
+            out = out.reset_index(drop=True)
+            out["rank"] = np.asarray(picked, dtype=np.int64) + offset
+            out["prev_t"] = pd.array(prev_ts, dtype="Int64")
+            out["prev_rank"] = pd.array(prev_ranks, dtype="Int64")
+            yield out[out_cols].reset_index(drop=True)
+
+    # The entries are one row per (series, chunk); shuffled to the same
+    # partitioning as the rows, so the rows are not shuffled again.
+    joined = keyed.join(entries.repartition(n_parts, *group_cols), on=group_cols, how="inner")
+    return (joined.sortWithinPartitions(*order_cols)
+            .mapInPandas(walk, out_schema))

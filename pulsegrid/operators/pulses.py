@@ -38,14 +38,16 @@ def debounce(edges: DataFrame, window_ns: int = DEBOUNCE_NS,
     """Accepted edges: the first edge of a meter, then every edge at least
     ``window_ns`` after the last accepted one.  An ignored edge does not move
     the reference point, which is why this is a chain and not a ``lag``."""
-    chain = threshold_chain(distinct_edges(edges), ["meter_id"], "edge_ns", window_ns,
-                            strict=False, chunk_width=chunk_ns, payload=["level"])
+    chain = threshold_chain(edges.select("meter_id", "edge_ns", "level"), ["meter_id"], "edge_ns",
+                            window_ns, strict=False, chunk_width=chunk_ns, payload=["level"],
+                            keep_lowest="level")
     return chain.select("meter_id", "edge_ns", "level")
 
 
 def pulses(edges: DataFrame) -> DataFrame:
-    """Distinct falling-edge times per meter."""
-    return edges.filter(F.col("level") == 0).select("meter_id", "edge_ns").distinct()
+    """Falling-edge times per meter (repeats are removed by the operators
+    that need distinct times)."""
+    return edges.filter(F.col("level") == 0).select("meter_id", "edge_ns")
 
 
 def windows(pulse_times: DataFrame, min_span_ns: int = WINDOW_NS, counting: str = "reference",
@@ -80,7 +82,7 @@ def pulse_windows(edges: DataFrame, min_span_s: int = 60, counting: str = "refer
 
 def pulse_intervals(edges: DataFrame, chunk_ns: int = NANOS_PER_HOUR) -> DataFrame:
     """Zero-based pulse number and seconds since the previous pulse."""
-    p = pulses(edges).withColumn("__chunk", chunk_of_long(F.col("edge_ns"), chunk_ns))
+    p = pulses(edges).distinct().withColumn("__chunk", chunk_of_long(F.col("edge_ns"), chunk_ns))
     numbered = with_position(p, ["meter_id"], ["edge_ns"], "__chunk", "pulse_no")
     linked = with_neighbour(numbered, ["meter_id"], ["edge_ns"], "__chunk", ["edge_ns"])
     return linked.select("meter_id", "edge_ns", "pulse_no",
