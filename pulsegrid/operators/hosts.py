@@ -201,13 +201,15 @@ def host_monitor_events(host_counters: DataFrame, session_polls: DataFrame) -> D
 
 
 def host_snapshot_events(perf_samples: DataFrame, nic_samples: DataFrame,
-                         gpu_samples: DataFrame, network_digits: int = 1) -> DataFrame:
+                         gpu_samples: DataFrame, network_digits: int = 1,
+                         network_scale: float = 1.0) -> DataFrame:
     """The Windows agent's ``server_stats`` rows: one snapshot per host poll.
 
     Gauges ``c pfs dr dw`` are rounded half-even to 1 decimal, ``am`` is kept
     as is, each left out when NULL; ``ni``/``no`` are the poll's network
-    totals rounded the same way (absent without interface rows); GPU keys
-    appear only for engine types with a total.
+    totals rounded the same way (absent without interface rows), times
+    ``network_scale`` (8 gives bits per second, like the Linux collector);
+    GPU keys appear only for engine types with a total.
     """
     perf = perf_samples.dropDuplicates(["host", "sampled_at"])
     nic = nic_totals(nic_samples)
@@ -219,7 +221,8 @@ def host_snapshot_events(perf_samples: DataFrame, nic_samples: DataFrame,
               .join(gpu, on=["host", "sampled_at"], how="left"))
     base = _metric_map([
         ("c", F.bround("c", 1)), ("am", F.col("am")), ("pfs", F.bround("pfs", 1)),
-        ("ni", F.bround("bytes_in", network_digits)), ("no", F.bround("bytes_out", network_digits)),
+        ("ni", F.bround(F.col("bytes_in") * F.lit(network_scale), network_digits)),
+        ("no", F.bround(F.col("bytes_out") * F.lit(network_scale), network_digits)),
         ("dr", F.bround("dr", 1)), ("dw", F.bround("dw", 1))])
     metrics = F.map_concat(base, F.coalesce(F.col("gpu"), _empty_metrics()))
     return joined.select(F.lit("server_stats").alias("table_name"),

@@ -77,11 +77,13 @@ def envelope_decode(messages: DataFrame) -> DataFrame:
         F.to_json(F.col("event_data")).alias("event_data"))
 
 
-def event_time(messages: DataFrame) -> DataFrame:
-    """Each item's event time: receipt time when blank, else parsed UTC."""
+def event_time(messages: DataFrame, tz: str = "UTC", precision: str = "micro") -> DataFrame:
+    """Each item's event time: receipt time when blank, else the parsed
+    time (wall-clock text read in ``tz``), optionally cut to seconds."""
     it = items(messages)
     return it.select("message_id", "table_name", "item_pos",
-                     resolve_event_time(F.col("event_date"), F.col("received_at")).alias("event_time"),
+                     resolve_event_time(F.col("event_date"), F.col("received_at"), tz, precision)
+                     .alias("event_time"),
                      is_blank(F.col("event_date")).alias("filled"))
 
 

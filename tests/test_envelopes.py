@@ -83,3 +83,11 @@ def test_encode_decode_round_trip(spark):
     msgs = spark.createDataFrame([(1, RECEIVED, enc[0].body)], "message_id long, received_at timestamp, body string")
     back = I.event_time(msgs).collect()
     assert sorted(r.event_time for r in back) == sorted(r.event_date for r in tel.collect())
+
+
+def test_event_time_zone_and_precision(spark):
+    body = json.dumps({"lab": [{"event_date": "2024-07-01 10:00:00.9", "event_type": "a", "event_data": {}},
+                               {"event_date": "2024-07-01T10:00:00Z", "event_type": "a", "event_data": {}}]})
+    msgs = spark.createDataFrame([(1, RECEIVED, body)], "message_id long, received_at timestamp, body string")
+    got = sorted(r.event_time for r in I.event_time(msgs, tz="Europe/Berlin", precision="second").collect())
+    assert got == [dt.datetime(2024, 7, 1, 8, 0, 0), dt.datetime(2024, 7, 1, 10, 0, 0)]
