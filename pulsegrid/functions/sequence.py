@@ -236,12 +236,18 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
             # be the first chain element inside this chunk.
             last_cand = min(int(np.searchsorted(t, chunk * width - 1 + eff_gap, side="right")), n - 1)
             idx = np.arange(last_cand + 1)
+            ex = exits[idx]
+            # Chains entered at neighbouring candidates usually merge; keep one
+            # row per run of equal exits, keyed by the run's last candidate
+            # time (the lookup in pass 2 finds the first run whose key passes).
+            last_of_run = np.append(ex[1:] != ex[:-1], True)
+            idx, ex = idx[last_of_run], ex[last_of_run]
             out = pd.DataFrame({k: [g[k].iloc[0]] * len(idx) for k in keys})
             out["__chunk"] = chunk
             out["cand_idx"] = idx
             out["cand_t"] = t[idx]
-            out["exit_idx"] = exits[idx]
-            out["exit_t"] = t[exits[idx]]
+            out["exit_idx"] = ex
+            out["exit_t"] = t[ex]
             out["n"] = n
             yield out
 
