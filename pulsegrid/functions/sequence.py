@@ -130,6 +130,25 @@ def _exit_index(nxt: np.ndarray) -> np.ndarray:
     return f
 
 
+def _walk_members(nxt: np.ndarray, start: int, n: int) -> np.ndarray:
+    """Indexes of the chain entered at ``start``.
+
+    Where consecutive elements each jump to the very next one, the whole run
+    is taken at once, so the Python loop runs once per run, not per element.
+    """
+    steps_to_next = nxt[:-1] == np.arange(1, n) if n > 1 else np.zeros(0, dtype=bool)
+    breaks = np.flatnonzero(~steps_to_next)  # i with nxt[i] != i + 1
+    parts = []
+    i = start
+    while i < n:
+        # First index j >= i that does not step to j + 1 (or the last index).
+        k = int(np.searchsorted(breaks, i))
+        j = int(breaks[k]) if k < len(breaks) else n - 1
+        parts.append(np.arange(i, j + 1))
+        i = int(nxt[j])
+    return np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
+
+
 def _summary_schema(keys: Sequence[str], key_types: dict[str, T.DataType]) -> T.StructType:
     return T.StructType(
         [T.StructField(k, key_types[k]) for k in keys] +
@@ -198,7 +217,9 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     """
     keys = list(keys)
     payload = list(payload)
-    eff_gap = int(gap) if strict else int(gap) - 1
+    # In integer time, "p - s >= gap" is "p - s > gap - 1".  A gap below 1
+    # accepts every distinct time, which a strict gap of 0 also does.
+    eff_gap = max(int(gap) if strict else int(gap) - 1, 0)
     width = int(chunk_width)
     key_types = {f.name: f.dataType for f in df.schema.fields}
     t_type = key_types[time_col]
@@ -293,26 +314,26 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
             g = distinct_sorted(g)
             t = g["__t"].to_numpy(dtype=np.int64)
             n = len(t)
-            nxt = _next_index(t, eff_gap).tolist()
+            nxt = _next_index(t, eff_gap)
             offset = int(g["offset"].iloc[0])
             if bool(g["has_entry"].iloc[0]):
                 prev_t, prev_rank = int(g["entry_t"].iloc[0]), int(g["entry_rank"].iloc[0])
                 i = int(np.searchsorted(t, prev_t + eff_gap, side="right"))
             else:
                 prev_t, prev_rank, i = None, None, 0
-            picked, prev_ts, prev_ranks = [], [], []
-            tl = t.tolist()
-            while i < n:
-                picked.append(i)
-                prev_ts.append(prev_t)
-                prev_ranks.append(prev_rank)
-                prev_t, prev_rank = tl[i], offset + i
-                i = nxt[i]
+            picked = _walk_members(nxt, i, n)
+            members_t = t[picked]
+            prev_ts = np.empty(len(picked), dtype=object)
+            prev_ranks = np.empty(len(picked), dtype=object)
+            if len(picked):
+                prev_ts[0], prev_ranks[0] = prev_t, prev_rank
+                prev_ts[1:] = members_t[:-1].tolist()
+                prev_ranks[1:] = (picked[:-1] + offset).tolist()
             out = g.iloc[picked][[*keys, "__t", *payload]].rename(columns={"__t": time_col})
             out = out.reset_index(drop=True)
             out["rank"] = np.asarray(picked, dtype=np.int64) + offset
-            out["prev_t"] = pd.array(prev_ts, dtype="Int64")
-            out["prev_rank"] = pd.array(prev_ranks, dtype="Int64")
+            out["prev_t"] = pd.array(list(prev_ts), dtype="Int64")
+            out["prev_rank"] = pd.array(list(prev_ranks), dtype="Int64")
             yield out[out_cols].reset_index(drop=True)
 
     # The entries are one row per (series, chunk); shuffled to the same
