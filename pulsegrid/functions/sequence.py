@@ -45,7 +45,7 @@ def _as_cols(order: Sequence[str | Column]) -> list[Column]:
 
 def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
                    chunk: str, values: Sequence[str], prefix: str = "prev_",
-                   direction: str = "prev") -> DataFrame:
+                   direction: str = "prev", distinct: bool = False) -> DataFrame:
     """Add ``prefix + v`` holding ``v`` of the previous (``direction='prev'``)
     or next (``'next'``) row of the same series in ``order``.
 
@@ -53,35 +53,40 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     ``chunk`` a column that never decreases along it.  Rows are ordered
     within ``(keys, chunk)``; the first row of a chunk takes the last row of
     the nearest earlier chunk that has rows (symmetrically for ``'next'``).
+    ``distinct`` drops exact repeated rows first, inside the same
+    partitioning, since repeats share their series and chunk.
+
+    The rows are shuffled once, by ``(keys, chunk)``.  Each chunk's border
+    row comes from a ``max_by``/``min_by`` aggregate over the input, which
+    combines before its shuffle, so only one row per chunk and task moves.
     """
     keys = list(keys)
     order_cols = _as_cols(order)
     forward = direction == "prev"
     if not forward and direction != "next":
         raise ValueError("direction must be 'prev' or 'next'")
+    rows = df.repartition(*keys, chunk)
+    if distinct:
+        rows = rows.dropDuplicates()
     within = Window.partitionBy(*keys, chunk).orderBy(*order_cols)
     step = F.lag if forward else F.lead
-    head = F.row_number().over(within) == 1
-    tail = F.lead(F.lit(1)).over(within).isNull()
-    tagged = df.select(
+    head = (F.row_number().over(within) == 1) if forward else F.lead(F.lit(1)).over(within).isNull()
+    tagged = rows.select(
         "*",
         *[step(F.col(v)).over(within).alias(f"__n_{v}") for v in values],
-        (head if forward else tail).alias("__first_in_chunk"),
-        (tail if forward else head).alias("__last_in_chunk"),
-    )
+        head.alias("__first_in_chunk"))
     # One summary row per chunk: the row that borders the next (or previous) chunk.
-    border = (tagged.filter("__last_in_chunk")
-              .select(*keys, F.col(chunk).alias("__chunk"),
-                      F.struct(*[F.col(v) for v in values]).alias("__border")))
+    pick = F.max_by if forward else F.min_by
+    border = (df.groupBy(*keys, F.col(chunk).alias("__chunk"))
+              .agg(pick(F.struct(*[F.col(v) for v in values]), F.struct(*order_cols)).alias("__border")))
     across = Window.partitionBy(*keys).orderBy("__chunk")
-    carry = border.select(*keys, "__chunk",
+    carry = border.select(*keys, F.col("__chunk").alias(chunk),
                           (F.lag if forward else F.lead)("__border").over(across).alias("__carry"))
-    joined = tagged.join(carry.withColumnRenamed("__chunk", chunk), on=[*keys, chunk], how="left")
-    out = joined.select(
-        *[c for c in df.columns],
+    joined = tagged.join(carry, on=[*keys, chunk], how="left")
+    return joined.select(
+        *df.columns,
         *[F.when(F.col("__first_in_chunk"), F.col(f"__carry.{v}"))
           .otherwise(F.col(f"__n_{v}")).alias(prefix + v) for v in values])
-    return out
 
 
 def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -226,8 +231,15 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     group_cols = [*keys, "__chunk"]
     order_cols = [*group_cols, "__t"] + ([keep_lowest] if keep_lowest else [])
 
-    base = df.select(*keys, F.col(time_col).cast("long").alias("__t"), *payload,
-                     chunk_of_long(F.col(time_col).cast("long"), width).alias("__chunk"))
+    # Rows without a key or time cannot be placed; stating that here keeps
+    # both uses of the shuffled rows identical, so Spark shuffles them once.
+    present = F.col(time_col).isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    base = df.filter(present).select(
+        *keys, F.col(time_col).cast("long").alias("__t"), *payload,
+        chunk_of_long(F.col(time_col).cast("long"), width).alias("__chunk")) \
+        .filter(F.col("__chunk").isNotNull())
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = base.repartition(n_parts, *group_cols)
 
@@ -291,11 +303,17 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
             if pos < len(cand_t):
                 s, s_rank, has = int(exit_t[pos]), offset + int(exit_idx[pos]), True
             offset += n
-        out = pd.DataFrame(rows, columns=["__chunk", "has_entry", "entry_t", "entry_rank", "offset"])
+        # No NULLs in these integer columns: Arrow hands pandas an integer
+        # column with NULLs as float64, which would lose nanoseconds.
+        # ``has_entry`` says whether ``entry_t``/``entry_rank`` hold a value.
+        out = pd.DataFrame({
+            "__chunk": np.array([r[0] for r in rows], dtype=np.int64),
+            "has_entry": np.array([r[1] for r in rows], dtype=bool),
+            "entry_t": np.array([r[2] if r[1] else 0 for r in rows], dtype=np.int64),
+            "entry_rank": np.array([r[3] if r[1] else 0 for r in rows], dtype=np.int64),
+            "offset": np.array([r[4] for r in rows], dtype=np.int64)})
         for k in reversed(keys):
             out.insert(0, k, pdf[k].iloc[0])
-        out["entry_t"] = out["entry_t"].astype("Int64")
-        out["entry_rank"] = out["entry_rank"].astype("Int64")
         return out
 
     entries = summary.groupBy(*keys).applyInPandas(resolve, _entry_schema(keys, key_types))
@@ -322,18 +340,22 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
             else:
                 prev_t, prev_rank, i = None, None, 0
             picked = _walk_members(nxt, i, n)
-            members_t = t[picked]
-            prev_ts = np.empty(len(picked), dtype=object)
-            prev_ranks = np.empty(len(picked), dtype=object)
-            if len(picked):
-                prev_ts[0], prev_ranks[0] = prev_t, prev_rank
-                prev_ts[1:] = members_t[:-1].tolist()
-                prev_ranks[1:] = (picked[:-1] + offset).tolist()
+            m = len(picked)
+            prev_ts = np.zeros(m, dtype=np.int64)
+            prev_ranks = np.zeros(m, dtype=np.int64)
+            missing = np.zeros(m, dtype=bool)
+            if m:
+                prev_ts[1:] = t[picked[:-1]]
+                prev_ranks[1:] = picked[:-1] + offset
+                if prev_t is None:
+                    missing[0] = True
+                else:
+                    prev_ts[0], prev_ranks[0] = prev_t, prev_rank
             out = g.iloc[picked][[*keys, "__t", *payload]].rename(columns={"__t": time_col})
             out = out.reset_index(drop=True)
             out["rank"] = np.asarray(picked, dtype=np.int64) + offset
-            out["prev_t"] = pd.array(list(prev_ts), dtype="Int64")
-            out["prev_rank"] = pd.array(list(prev_ranks), dtype="Int64")
+            out["prev_t"] = pd.arrays.IntegerArray(prev_ts, missing.copy())
+            out["prev_rank"] = pd.arrays.IntegerArray(prev_ranks, missing.copy())
             yield out[out_cols].reset_index(drop=True)
 
     # The entries are one row per (series, chunk); shuffled to the same

@@ -47,8 +47,8 @@ def counter_rates(host_counters: DataFrame, scales=COUNTER_SCALES,
     """
     counters = [c for _, c, _ in scales]
     order = ["sampled_at", "bytes_recv", "bytes_sent", "read_bytes", "write_bytes"]
-    rows = host_counters.dropDuplicates().withColumn("__chunk", chunk_of_timestamp(F.col("sampled_at")))
-    prev = with_neighbour(rows, ["host"], order, "__chunk", ["sampled_at", *counters])
+    rows = host_counters.withColumn("__chunk", chunk_of_timestamp(F.col("sampled_at")))
+    prev = with_neighbour(rows, ["host"], order, "__chunk", ["sampled_at", *counters], distinct=True)
     elapsed = (_micros(F.col("sampled_at")) - _micros(F.col("prev_sampled_at"))) / F.lit(1e6)
     out = [F.col("host"), F.col("sampled_at"), F.col("cpu_pct").alias("c"),
            F.col("mem_pct").alias("vm")]
@@ -149,9 +149,9 @@ def instance_churn(gpu_samples: DataFrame, perf_samples: DataFrame) -> DataFrame
     ``(host, poll time, instance)``, which spread evenly over the cluster.
     """
     polls = (gpu_samples.select("host", "sampled_at")
-             .unionByName(perf_samples.select("host", "sampled_at")).distinct()
+             .unionByName(perf_samples.select("host", "sampled_at"))
              .withColumn("__chunk", chunk_of_timestamp(F.col("sampled_at"))))
-    polls = with_neighbour(polls, ["host"], ["sampled_at"], "__chunk", ["sampled_at"])
+    polls = with_neighbour(polls, ["host"], ["sampled_at"], "__chunk", ["sampled_at"], distinct=True)
     links = polls.select("host", "sampled_at", F.col("prev_sampled_at"))
     tracked = (gpu_samples.filter(tracked_instance(F.col("instance")))
                .select("host", "sampled_at", "instance").distinct())

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegrid.functions import units as U
-from pulsegrid.functions.sequence import (NANOS_PER_HOUR, chunk_of_long, chunk_of_timestamp,
-                                          threshold_chain, with_neighbour, with_position)
+from pulsegrid.functions.sequence import (NANOS_PER_HOUR, chunk_of_long, threshold_chain,
+                                          with_neighbour)
 
 DEBOUNCE_NS = 20_000_000
 WINDOW_NS = 60_000_000_000
@@ -81,37 +81,49 @@ def pulse_windows(edges: DataFrame, min_span_s: int = 60, counting: str = "refer
 
 
 def pulse_intervals(edges: DataFrame, chunk_ns: int = NANOS_PER_HOUR) -> DataFrame:
-    """Zero-based pulse number and seconds since the previous pulse."""
-    p = pulses(edges).distinct().withColumn("__chunk", chunk_of_long(F.col("edge_ns"), chunk_ns))
-    numbered = with_position(p, ["meter_id"], ["edge_ns"], "__chunk", "pulse_no")
-    linked = with_neighbour(numbered, ["meter_id"], ["edge_ns"], "__chunk", ["edge_ns"])
-    return linked.select("meter_id", "edge_ns", "pulse_no",
-                         ((F.col("edge_ns") - F.col("prev_edge_ns")) / F.lit(1e9)).alias("gap_s"))
+    """Zero-based pulse number and seconds since the previous pulse.
+
+    A threshold chain with no gap visits every distinct pulse and carries
+    its position and predecessor across chunk borders.
+    """
+    chain = threshold_chain(pulses(edges), ["meter_id"], "edge_ns", 0, strict=True,
+                            chunk_width=chunk_ns)
+    return chain.select("meter_id", "edge_ns", F.col("rank").alias("pulse_no"),
+                        ((F.col("edge_ns") - F.col("prev_t")) / F.lit(1e9)).alias("gap_s"))
 
 
 def level_changes(edges: DataFrame, initial: int = 0, chunk_ns: int = NANOS_PER_HOUR) -> DataFrame:
     """Samples whose level differs from the sample before (the first is
     compared with ``initial``); exact repeats count once."""
-    rows = edges.dropDuplicates().withColumn("__chunk", chunk_of_long(F.col("edge_ns"), chunk_ns))
-    linked = with_neighbour(rows, ["meter_id"], ["edge_ns", "level"], "__chunk", ["level"])
+    rows = edges.withColumn("__chunk", chunk_of_long(F.col("edge_ns"), chunk_ns))
+    linked = with_neighbour(rows, ["meter_id"], ["edge_ns", "level"], "__chunk", ["level"],
+                            distinct=True)
     return (linked.filter(F.col("level") != F.coalesce(F.col("prev_level"), F.lit(initial)))
             .select("meter_id", "edge_ns", "level"))
 
 
-def silence_alerts(pulse_log: DataFrame, as_of, threshold_s: int = SILENCE_SECONDS) -> DataFrame:
+def silence_alerts(pulse_log: DataFrame, as_of, threshold_s: int = SILENCE_SECONDS,
+                   chunk_us: int = 86_400_000_000) -> DataFrame:
     """Stretches longer than ``threshold_s`` in which a meter closed no
-    reading; the last stretch runs to ``as_of`` and is marked open."""
+    reading; the last stretch runs to ``as_of`` and is marked open.
+
+    Closed stretches pair each distinct reading time with the one before
+    (a gap-free threshold chain); the open stretch starts at each meter's
+    latest reading, found with a plain aggregate.
+    """
     as_of_c = F.to_timestamp(F.lit(as_of)) if isinstance(as_of, str) else F.lit(as_of)
-    times = (pulse_log.select("meter_id", "ts").distinct()
-             .withColumn("__chunk", chunk_of_timestamp(F.col("ts"))))
-    linked = with_neighbour(times, ["meter_id"], ["ts"], "__chunk", ["ts"], prefix="next_",
-                            direction="next")
-    end = F.coalesce(F.col("next_ts"), as_of_c)
-    gap = (F.unix_micros(end) - F.unix_micros(F.col("ts"))) / F.lit(1e6)
-    return (linked.select("meter_id", F.col("ts").alias("silent_from"),
-                          F.col("next_ts").alias("silent_until"), gap.alias("gap_seconds"),
-                          F.col("next_ts").isNull().alias("open"))
-            .filter(F.col("gap_seconds") > F.lit(float(threshold_s))))
+    times = pulse_log.select("meter_id", F.unix_micros("ts").alias("t"))
+    chain = threshold_chain(times, ["meter_id"], "t", 0, strict=True, chunk_width=chunk_us)
+    closed = chain.filter(F.col("prev_t").isNotNull()).select(
+        "meter_id", F.timestamp_micros("prev_t").alias("silent_from"),
+        F.timestamp_micros("t").alias("silent_until"),
+        ((F.col("t") - F.col("prev_t")) / F.lit(1e6)).alias("gap_seconds"),
+        F.lit(False).alias("open"))
+    last = pulse_log.groupBy("meter_id").agg(F.max("ts").alias("silent_from"))
+    open_ = last.select("meter_id", "silent_from", F.lit(None).cast("timestamp").alias("silent_until"),
+                        ((F.unix_micros(as_of_c) - F.unix_micros("silent_from")) / F.lit(1e6))
+                        .alias("gap_seconds"), F.lit(True).alias("open"))
+    return closed.unionByName(open_).filter(F.col("gap_seconds") > F.lit(float(threshold_s)))
 
 
 def readings_from_windows(win: DataFrame, pulses_per_kwh: int = U.PULSES_PER_KWH) -> DataFrame:

@@ -13,7 +13,7 @@ from pulsegrid.sources.tables import read_table
 
 PYTHON_NODES = ("FlatMapGroupsInPandas", "FlatMapCoGroupsInPandas", "ArrowEvalPython",
                 "BatchEvalPython", "MapInPandas", "PythonUDF")
-SEQUENTIAL = {"debounce", "pulse_windows", "pulse_capture"}
+SEQUENTIAL = {"debounce", "pulse_windows", "pulse_capture", "pulse_intervals", "silence_alerts"}
 
 
 def plan_text(df):
