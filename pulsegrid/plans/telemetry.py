@@ -65,19 +65,13 @@ def envelope_encode(spark: SparkSession, root: str) -> DataFrame:
 
 # -- store -------------------------------------------------------------------
 
-def _seeded_store(spark: SparkSession, root: str, job: str) -> str:
-    """A store folder for this run holding the existing telemetry rows."""
-    path = work_dir(spark, job) + "/store"
-    ST.write_rows(ST.to_store_rows(_telemetry(spark, root)), path)
-    return path
-
-
 def telemetry_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Decode, validate and de-duplicate messages against the store, append
-    the new rows, quarantine the rejects; returns the appended rows."""
-    store = _seeded_store(spark, root, "batch-ingest")
+    """Decode, validate and de-duplicate messages against the stored
+    telemetry, append the new rows to this run's store, quarantine the
+    rejects; returns the appended rows."""
+    store = work_dir(spark, "batch-ingest") + "/store"
     return ST.ingest_batch(spark, _messages(spark, root), store, store + "-batch-0",
-                           store + "-quarantine")
+                           store + "-quarantine", existing=_telemetry(spark, root))
 
 
 def routed_write(spark: SparkSession, root: str) -> DataFrame:
@@ -100,24 +94,24 @@ SELECT * FROM telemetry WHERE table_name = '{SCAN_TABLE}'
 
 def keyed_append(spark: SparkSession, root: str) -> DataFrame:
     """Append power events built from the pulse log; first write wins."""
-    store = _seeded_store(spark, root, "keyed-append")
+    store = work_dir(spark, "keyed-append") + "/store"
     events = P.power_events(read_table(spark, root, "pulse_log"))
     order = F.struct((-F.col("metrics")["pc"]).alias("pc"), F.col("metrics")["ts"].alias("ts"))
-    appended = ST.keyed_append(spark, events.withColumn("__o", order), ST.read_store(spark, store),
+    appended = ST.keyed_append(spark, events.withColumn("__o", order), _telemetry(spark, root),
                                store, store + "-batch-0", F.col("__o"))
     return appended.select("table_name", "event_date", "data_type", "metrics")
 
 
 def climate_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Climate samples as environment rows appended to the store."""
-    store = _seeded_store(spark, root, "climate-ingest")
+    store = work_dir(spark, "climate-ingest") + "/store"
     samples = read_table(spark, root, "climate_samples").dropna(subset=["temperature", "humidity"])
     rows = samples.select(
         F.lit("environment").alias("table_name"), F.col("sampled_at").alias("event_date"),
         F.col("sensor_id").alias("data_type"),
         F.create_map(F.lit("t"), F.col("temperature"), F.lit("rh"), F.col("humidity")).alias("metrics"),
         F.struct((-F.col("temperature")).alias("t"), (-F.col("humidity")).alias("rh")).alias("__o"))
-    appended = ST.keyed_append(spark, rows, ST.read_store(spark, store), store,
+    appended = ST.keyed_append(spark, rows, _telemetry(spark, root), store,
                                store + "-batch-0", F.col("__o"))
     return appended.select("table_name", "event_date", "data_type", "metrics", "event_day")
 

@@ -137,7 +137,7 @@ def keyed_append(spark: SparkSession, new: DataFrame, existing: DataFrame, root:
 
 
 def ingest_batch(spark: SparkSession, messages: DataFrame, root: str, batch_dir: str,
-                 quarantine_dir: str) -> DataFrame:
+                 quarantine_dir: str, existing: DataFrame | None = None) -> DataFrame:
     """Ingest one batch of messages into the store at ``root``.
 
     1. Parse every body once and write all items with their reject reason
@@ -153,19 +153,38 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, root: str, batch_dir:
     complete it is reused, and only its rows whose keys are still missing
     from the store are appended, so an interrupted append is finished and
     nothing is stored twice.  Returns the batch's new rows.
+
+    ``existing`` adds rows stored elsewhere (for example an older store
+    that this one extends) to the keys checked.
     """
     items_dir, rows_dir = batch_dir + "/items", batch_dir + "/rows"
     fields = [f.name for f in STORED_TELEMETRY.fields]
+
+    def stored_keys() -> DataFrame | None:
+        parts = []
+        if path_exists(spark, root):
+            parts.append(read_store(spark, root).select(*KEY, "event_day"))
+        if existing is not None:
+            parts.append(existing.select(*KEY, "event_day"))
+        if not parts:
+            return None
+        out = parts[0]
+        for extra in parts[1:]:
+            out = out.unionByName(extra)
+        return out
+
     if path_exists(spark, rows_dir + "/_SUCCESS"):
         batch = spark.read.schema(STORED_TELEMETRY).parquet(rows_dir)
-        missing = new_keys_only(batch, read_store(spark, root)) if path_exists(spark, root) else batch
+        keys = stored_keys()
+        missing = new_keys_only(batch, keys) if keys is not None else batch
         write_rows(missing.select(*fields), root)
         return batch
     I.staged_items(messages).write.mode("overwrite").parquet(items_dir)
     staged = spark.read.parquet(items_dir)
     I.rejects_of(staged).write.mode("overwrite").partitionBy("reason").parquet(quarantine_dir)
     firsts = first_per_key(I.candidates_of(staged))
-    fresh = new_keys_only(firsts, read_store(spark, root)) if path_exists(spark, root) else firsts
+    keys = stored_keys()
+    fresh = new_keys_only(firsts, keys) if keys is not None else firsts
     fresh.select(*fields).write.mode("overwrite").parquet(rows_dir)
     batch = spark.read.schema(STORED_TELEMETRY).parquet(rows_dir)
     write_rows(batch, root)
