@@ -52,7 +52,9 @@ def validate_events(spark: SparkSession, root: str) -> DataFrame:
     rejects = I.validate_events(_messages(spark, root))
     quarantine = work_dir(spark, "quarantine") + "/rejects"
     rejects.write.partitionBy("reason").parquet(quarantine)
-    return rejects.select("message_id", "table_name", "item_pos", "reason")
+    written = spark.read.schema("message_id bigint, received_at timestamp, table_name string, "
+                                "item_pos int, reason string").parquet(quarantine)
+    return written.select("message_id", "table_name", "item_pos", "reason")
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
