@@ -40,6 +40,31 @@ def session_counts(spark: SparkSession, root: str) -> DataFrame:
     return H.session_counts(read_table(spark, root, "session_polls"))
 
 
+_LAD = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?Z?$"
+
+SESSION_COUNTS_SQL = f"""
+WITH p AS (SELECT DISTINCT ON (host, sampled_at) host, sampled_at, sessions FROM session_polls),
+c AS (SELECT host, sampled_at,
+             list_filter(coalesce(sessions, []), lambda s: NOT coalesce(s.DeviceId = s.ServerId, false)) AS cl
+      FROM p),
+playing AS (SELECT *, list_filter(cl, lambda s: s.NowPlayingItem IS NOT NULL
+                                           AND cardinality(s.NowPlayingItem) > 0
+                                           AND coalesce(s.PlayState.IsPaused = false, false)) AS pl
+            FROM c)
+SELECT host, sampled_at, CAST(len(cl) AS INT) AS t,
+  CAST(len(list_filter(cl, lambda s: coalesce(
+    epoch_us(sampled_at) - epoch_us(try_strptime(
+      regexp_extract(s.LastActivityDate, '{_LAD}', 1) || ' ' ||
+      regexp_extract(s.LastActivityDate, '{_LAD}', 2) || '.' ||
+      rpad(substr(regexp_extract(s.LastActivityDate, '{_LAD}', 3), 1, 6), 6, '0'),
+      '%Y-%m-%d %H:%M:%S.%f')) < 300000000, false))) AS INT) AS a,
+  CAST(len(pl) AS INT) AS p,
+  CAST(len(list_filter(pl, lambda s: coalesce(s.TranscodingInfo.IsVideoDirect = false, false))) AS INT) AS vt,
+  CAST(len(list_filter(pl, lambda s: coalesce(s.TranscodingInfo.IsAudioDirect = false, false))) AS INT) AS at
+FROM playing
+"""
+
+
 def nic_totals(spark: SparkSession, root: str) -> DataFrame:
     return H.nic_totals(read_table(spark, root, "nic_samples"))
 

@@ -25,6 +25,17 @@ SERIES_LO, SERIES_HI = "2025-01-06 00:00:00", "2025-07-05 00:00:00"
 PREVIEW_TABLE, PREVIEW_KEY, PREVIEW_ROWS = "environment", "t", 100
 
 
+def _json_number_sql(key: str) -> str:
+    """DuckDB: the numeric top-level ``key`` of the checked JSON column ``j``."""
+    return (f"CASE WHEN json_type(j, '$.{key}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+            f"THEN CAST(json_extract(j, '$.{key}') AS DOUBLE) END")
+
+
+# DuckDB: telemetry with ``j`` holding ``data`` when it is a JSON object.
+_TELEMETRY_JSON = """(SELECT *, CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT'
+                      THEN data END AS j FROM telemetry)"""
+
+
 def _messages(spark, root):
     return read_table(spark, root, "messages")
 
@@ -151,20 +162,51 @@ def pulse_log_view(spark: SparkSession, root: str) -> DataFrame:
     return S.pulse_log_view(_telemetry(spark, root))
 
 
+PULSE_LOG_VIEW_SQL = f"""
+SELECT data_type AS meter_id, event_date AS ts, CAST(trunc(pc) AS BIGINT) AS pulse_count,
+       CAST(trunc(span) AS BIGINT) AS time_span
+FROM (SELECT data_type, event_date, {_json_number_sql('pc')} AS pc, {_json_number_sql('ts')} AS span
+      FROM {_TELEMETRY_JSON} WHERE table_name = 'power_usage')
+WHERE pc IS NOT NULL AND span IS NOT NULL
+"""
+
+
 # -- dashboard series ----------------------------------------------------------
 
 def metric_series(spark: SparkSession, root: str) -> DataFrame:
     return S.metric_series(_telemetry(spark, root), SERIES_TABLE, SERIES_KEYS, SERIES_LO, SERIES_HI)
 
 
+METRIC_SERIES_SQL = f"""
+SELECT event_date, data_type, {', '.join(_json_number_sql(k) + ' AS ' + k for k in SERIES_KEYS)}
+FROM {_TELEMETRY_JSON}
+WHERE table_name = '{SERIES_TABLE}'
+  AND event_date BETWEEN TIMESTAMPTZ '{SERIES_LO}+00' AND TIMESTAMPTZ '{SERIES_HI}+00'
+"""
+
+
 def hourly_usage(spark: SparkSession, root: str) -> DataFrame:
     return S.hourly_usage(_telemetry(spark, root))
 
 
+HOURLY_USAGE_SQL = f"""
+SELECT data_type, date_trunc('hour', event_date) AS bucket_start, avg(ws) * 3600 AS usage,
+       count(*) AS n
+FROM (SELECT data_type, event_date, {_json_number_sql('ws')} AS ws FROM {_TELEMETRY_JSON}
+      WHERE table_name = 'power_usage')
+WHERE ws IS NOT NULL GROUP BY ALL
+"""
+
+
 def hourly_cost(spark: SparkSession, root: str) -> DataFrame:
     return S.hourly_cost(S.hourly_usage(_telemetry(spark, root)))
 
 
+HOURLY_COST_SQL = f"""
+SELECT data_type, bucket_start, usage / 1000 * 0.2547 AS cost FROM ({HOURLY_USAGE_SQL})
+"""
+
+
 def pivot_readings(spark: SparkSession, root: str) -> DataFrame:
     return S.pivot_readings(S.narrow_readings(read_table(spark, root, "climate_samples")))
 
@@ -186,6 +228,19 @@ def latest_metric(spark: SparkSession, root: str) -> DataFrame:
     return S.latest_metric(_telemetry(spark, root))
 
 
+LATEST_METRIC_SQL = f"""
+WITH newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY table_name
+                                             ORDER BY event_date DESC, data_type) AS rn
+                 FROM {_TELEMETRY_JSON}) WHERE rn = 1),
+gauges(g_table, metric, scale) AS (VALUES {', '.join(f"('{t}', '{k}', {sc})" for t, k, sc in S.GAUGES)})
+SELECT g.g_table AS table_name, g.metric, n.event_date, n.data_type,
+       CASE g.metric {' '.join(f"WHEN '{k}' THEN {_json_number_sql(k)}" for k in sorted({k for _, k, _ in S.GAUGES}))}
+       END * g.scale AS value
+FROM gauges g LEFT JOIN newest n ON n.table_name = g.g_table
+"""
+
+
 def latest_per_series(spark: SparkSession, root: str) -> DataFrame:
     return S.latest_per_series(_telemetry(spark, root), AS_OF)
 
@@ -194,6 +249,17 @@ def preview(spark: SparkSession, root: str) -> DataFrame:
     return S.preview(_telemetry(spark, root), PREVIEW_TABLE, PREVIEW_KEY, PREVIEW_ROWS)
 
 
+PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY event_date, data) AS INT) AS rank, event_date, data_type, data,
+       {_json_number_sql(PREVIEW_KEY)} AS value
+FROM (SELECT *, CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT' THEN data END AS j
+      FROM telemetry
+      WHERE table_name = '{PREVIEW_TABLE}'
+        AND data_type = (SELECT min(data_type) FROM telemetry WHERE table_name = '{PREVIEW_TABLE}')
+      ORDER BY event_date, data LIMIT {PREVIEW_ROWS})
+"""
+
+
 def approx_active_series(spark: SparkSession, root: str) -> DataFrame:
     return S.approx_active_series(_telemetry(spark, root))
 
