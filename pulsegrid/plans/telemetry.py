@@ -270,6 +270,37 @@ def log_metric(spark: SparkSession, root: str) -> DataFrame:
     return L.log_metric(read_table(spark, root, "log_lines"))
 
 
+LOG_METRIC_SQL = r"""
+WITH l AS (SELECT ts, labels, line FROM log_lines WHERE labels['sys'] = 'monitor'),
+p AS (SELECT ts, labels,
+             list_filter(regexp_extract_all(line, '(?:^|\s)([^\s="]+=(?:"[^"]*"|\S*))', 1),
+                         lambda x: starts_with(x, 'cpu='))[1] AS pair FROM l),
+v AS (SELECT ts, labels, substr(pair, 5) AS raw FROM p WHERE pair IS NOT NULL),
+u AS (SELECT ts, labels,
+             CASE WHEN length(raw) >= 2 AND starts_with(raw, '"') AND ends_with(raw, '"')
+                  THEN substr(raw, 2, length(raw) - 2) ELSE raw END AS val FROM v)
+SELECT ts,
+       '{' || array_to_string(list_transform(list_sort(map_entries(labels)),
+                                             lambda e: e.key || '="' || e.value || '"'), ', ') || '}'
+         AS stream,
+       CAST(val AS DOUBLE) AS cpu
+FROM u WHERE regexp_matches(val, '^[+-]?(\d+(\.\d*)?|\.\d+)$')
+"""
+
+_INTERVAL_END_SQL = "to_timestamp((floor((epoch_us(ts) - 1) / 60000000) + 1) * 60)"
+
+MAX_OVER_TIME_SQL = f"""
+SELECT {_INTERVAL_END_SQL} AS interval_end, max(cpu) AS value FROM ({LOG_METRIC_SQL}) GROUP BY 1
+"""
+
+FIRST_OVER_TIME_SQL = f"""
+WITH s AS (SELECT stream, {_INTERVAL_END_SQL} AS interval_end,
+                  arg_min(cpu, struct_pack(ts := ts, neg := -cpu)) AS first
+           FROM ({LOG_METRIC_SQL}) GROUP BY ALL)
+SELECT interval_end, max(first) AS value FROM s GROUP BY 1
+"""
+
+
 def max_over_time(spark: SparkSession, root: str) -> DataFrame:
     return L.max_over_time(L.log_metric(read_table(spark, root, "log_lines")))
 

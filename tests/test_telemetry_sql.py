@@ -16,6 +16,9 @@ CASES = [
     ("session_counts", hosts.session_counts, hosts.SESSION_COUNTS_SQL),
     ("latest_metric", telemetry.latest_metric, telemetry.LATEST_METRIC_SQL),
     ("preview", telemetry.preview, telemetry.PREVIEW_SQL),
+    ("log_metric", telemetry.log_metric, telemetry.LOG_METRIC_SQL),
+    ("max_over_time", telemetry.max_over_time, telemetry.MAX_OVER_TIME_SQL),
+    ("first_over_time", telemetry.first_over_time, telemetry.FIRST_OVER_TIME_SQL),
 ]
 
 
