@@ -8,7 +8,6 @@ boundaries.  The summaries grow with the time range, not the data volume.
 
 * :func:`with_neighbour` -- the previous (or next) row's values, like
   ``lag``/``lead`` over the whole series.
-* :func:`with_position` -- zero-based position of each row in its series.
 * :func:`threshold_chain` -- the chain that starts at a series' first element
   and repeatedly jumps to the first element more than ``gap`` later; this is
   both the 20 ms debounce and the 60 s reading window of a pulse meter.
@@ -89,24 +88,6 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
           .otherwise(F.col(f"__n_{v}")).alias(prefix + v) for v in values])
 
 
-def with_position(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-                  chunk: str, name: str = "position") -> DataFrame:
-    """Add the zero-based position of each row in its series' ``order``.
-
-    Positions within a chunk come from ``row_number``; chunk offsets are a
-    running sum of per-chunk counts, computed on the small summary.
-    """
-    keys = list(keys)
-    within = Window.partitionBy(*keys, chunk).orderBy(*_as_cols(order))
-    counts = df.groupBy(*keys, chunk).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, chunk,
-                            F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset"))
-    ranked = df.withColumn("__rn", F.row_number().over(within))
-    return (ranked.join(offsets, on=[*keys, chunk], how="left")
-            .select(*df.columns, (F.col("__offset") + F.col("__rn") - 1).cast("long").alias(name)))
-
-
 # ---------------------------------------------------------------------------
 # Threshold chains
 # ---------------------------------------------------------------------------

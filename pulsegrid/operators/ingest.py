@@ -143,26 +143,6 @@ def quarantine_summary(rejects: DataFrame) -> DataFrame:
                  F.countDistinct("message_id").alias("messages")))
 
 
-def candidates(messages: DataFrame) -> DataFrame:
-    """Storable items as telemetry rows, with their arrival order.
-
-    Columns: ``table_name, event_date, data_type, data, metrics, event_day``
-    and ``arrival`` (received_at, message_id, table_pos, item_pos).
-    """
-    it = items(messages)
-    ok = it.filter(item_reject_reason(F.col("table_name"), F.col("data_type"),
-                                      F.col("event_data"), F.col("event_date")).isNull())
-    event_date = resolve_event_time(F.col("event_date"), F.col("received_at"))
-    return ok.select(
-        store_table_name(F.col("table_name")).alias("table_name"),
-        event_date.alias("event_date"),
-        "data_type",
-        F.to_json(F.col("event_data")).alias("data"),
-        normalised_metrics(F.col("event_data"), None).alias("metrics"),
-        F.to_date(event_date).alias("event_day"),
-        F.struct("received_at", "message_id", "table_pos", "item_pos").alias("arrival"))
-
-
 KEY = ("table_name", "event_date", "data_type")
 
 
@@ -228,6 +208,6 @@ def candidates_of(staged: DataFrame) -> DataFrame:
 def ingest_rows(messages: DataFrame, existing: DataFrame) -> DataFrame:
     """New telemetry rows from ``messages``: valid, first arrival per key,
     and not already in ``existing``."""
-    firsts = first_per_key(candidates(messages))
+    firsts = first_per_key(candidates_of(staged_items(messages)))
     return new_keys_only(firsts, existing).select(
         "table_name", "event_date", "data_type", "data", "metrics", "event_day")

@@ -28,11 +28,6 @@ def falling_edges(edges: DataFrame) -> DataFrame:
     return edges.filter(F.col("level") != 1)
 
 
-def distinct_edges(edges: DataFrame) -> DataFrame:
-    """One row per meter and edge time; equal times keep the lowest level."""
-    return edges.groupBy("meter_id", "edge_ns").agg(F.min("level").alias("level"))
-
-
 def debounce(edges: DataFrame, window_ns: int = DEBOUNCE_NS,
              chunk_ns: int = NANOS_PER_HOUR) -> DataFrame:
     """Accepted edges: the first edge of a meter, then every edge at least
