@@ -52,10 +52,9 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     ``chunk`` a column that never decreases along it.  Rows are ordered
     within ``(keys, chunk)``; the first row of a chunk takes the last row of
     the nearest earlier chunk that has rows (symmetrically for ``'next'``).
-    ``distinct`` drops exact repeated rows first, inside the same
-    partitioning, since repeats share their series and chunk.
+    ``distinct`` drops exact repeated rows first.
 
-    The rows are shuffled once, by ``(keys, chunk)``.  Each chunk's border
+    The rows are clustered by ``(keys, chunk)`` once.  Each chunk's border
     row comes from a ``max_by``/``min_by`` aggregate over the input, which
     combines before its shuffle, so only one row per chunk and task moves.
     """
@@ -64,9 +63,9 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     forward = direction == "prev"
     if not forward and direction != "next":
         raise ValueError("direction must be 'prev' or 'next'")
-    rows = df.repartition(*keys, chunk)
-    if distinct:
-        rows = rows.dropDuplicates()
+    # Repeats are dropped before clustering: the partial aggregate removes
+    # copies on the map side, so a large group of copies never reaches one task.
+    rows = (df.dropDuplicates() if distinct else df).repartition(*keys, chunk)
     within = Window.partitionBy(*keys, chunk).orderBy(*order_cols)
     step = F.lag if forward else F.lead
     head = (F.row_number().over(within) == 1) if forward else F.lead(F.lit(1)).over(within).isNull()
@@ -198,8 +197,10 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     ``prev_t``/``prev_rank`` of the chain element before it (NULL for the
     first element of the series).
 
-    Rows are hash-partitioned by (keys, chunk) once and sorted; passes 1
-    and 3 stream over the sorted partitions with ``mapInPandas``.
+    Exact repeats are dropped first with a partial aggregate (copies
+    collapse before any shuffle); rows are then hash-partitioned by (keys,
+    chunk) and sorted, and passes 1 and 3 stream over the sorted partitions
+    with ``mapInPandas``.
     """
     keys = list(keys)
     payload = list(payload)
@@ -220,7 +221,8 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     base = df.filter(present).select(
         *keys, F.col(time_col).cast("long").alias("__t"), *payload,
         chunk_of_long(F.col(time_col).cast("long"), width).alias("__chunk")) \
-        .filter(F.col("__chunk").isNotNull())
+        .filter(F.col("__chunk").isNotNull()) \
+        .dropDuplicates()
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = base.repartition(n_parts, *group_cols)
 
