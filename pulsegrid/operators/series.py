@@ -174,21 +174,30 @@ def pulse_log_view(telemetry: DataFrame) -> DataFrame:
                     F.col("span").cast("long").alias("time_span")))
 
 
-def envelope_encode(telemetry: DataFrame) -> DataFrame:
-    """Pack stored rows back into wire envelopes, one message per table,
-    series and day, items in time order.
+ENVELOPE_BATCH_KEY = ("table_name", "data_type", "event_day")
 
-    A series-day is bounded by the device's sample rate, so the collected
-    group stays small however large the store grows.
+
+def envelope_encode(telemetry: DataFrame, batch_key=ENVELOPE_BATCH_KEY) -> DataFrame:
+    """Pack stored rows back into wire envelopes, one message per
+    ``batch_key`` group (by default table, series and day), items in time
+    order.
+
+    The batch key must bound the group size: a series-day is bounded by the
+    device's sample rate, so the collected group stays small however large
+    the store grows.  ``batch_key`` must include ``table_name`` and
+    ``data_type``; the message is keyed by table name.
     """
+    batch_key = list(batch_key)
+    if "table_name" not in batch_key or "data_type" not in batch_key:
+        raise ValueError("batch_key must include table_name and data_type")
     row = F.struct(F.col("event_date").alias("k"), F.col("data").alias("data"))
-    grouped = (telemetry.groupBy("table_name", "data_type", "event_day")
+    grouped = (telemetry.groupBy(*batch_key)
                .agg(F.array_sort(F.collect_list(row)).alias("items")))
     arr = F.transform(F.col("items"), lambda x: F.struct(
         F.date_format(x["k"], "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("event_date"),
         F.col("data_type").alias("event_type"),
         F.try_parse_json(x["data"]).alias("event_data")))
-    return grouped.select("table_name", "data_type", "event_day",
+    return grouped.select(*batch_key,
                           F.size("items").cast("long").alias("n_items"),
                           F.to_json(F.create_map(F.col("table_name"), arr),
                                     {"ignoreNullFields": "false"}).alias("body"))

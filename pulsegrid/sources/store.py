@@ -273,11 +273,23 @@ def rewrite_store(spark: SparkSession, rows: DataFrame, out_root: str,
     rename(spark, staging, out_root)
 
 
-def compact(spark: SparkSession, root: str, out_root: str) -> DataFrame:
+def compact(spark: SparkSession, root: str, out_root: str, table: str | None = None,
+            days: list | None = None) -> DataFrame:
     """Rewrite a store's partitions into few large time-sorted files at
-    ``out_root``; report rows, files and bytes per partition."""
-    before = file_sizes(spark, root).withColumnRenamed("bytes", "bytes_before").drop("files")
-    src = read_store(spark, root)
+    ``out_root``; report rows, files and bytes per partition.
+
+    ``table`` and ``days`` limit the rewrite to those partitions (their
+    folders in ``out_root`` then replace the same folders of the store).
+    """
+    def chosen(df: DataFrame) -> DataFrame:
+        if table is not None:
+            df = df.filter(F.col("table_name") == table)
+        if days is not None:
+            df = df.filter(F.col("event_day").isin(*[F.lit(d).cast("date") for d in days]))
+        return df
+
+    before = chosen(file_sizes(spark, root)).withColumnRenamed("bytes", "bytes_before").drop("files")
+    src = chosen(read_store(spark, root))
     rewrite_store(spark, src, out_root)
     after = file_sizes(spark, out_root).withColumnRenamed("bytes", "bytes_after") \
         .withColumnRenamed("files", "files_after")

@@ -91,3 +91,13 @@ def test_event_time_zone_and_precision(spark):
     msgs = spark.createDataFrame([(1, RECEIVED, body)], "message_id long, received_at timestamp, body string")
     got = sorted(r.event_time for r in I.event_time(msgs, tz="Europe/Berlin", precision="second").collect())
     assert got == [dt.datetime(2024, 7, 1, 8, 0, 0), dt.datetime(2024, 7, 1, 10, 0, 0)]
+
+
+def test_encode_batch_key(spark):
+    tel = spark.createDataFrame(
+        [("lab", dt.datetime(2024, 1, 1, 10), "a", '{"x": 1}'), ("lab", dt.datetime(2024, 1, 2, 10), "a", '{"x": 2}')],
+        "table_name string, event_date timestamp, data_type string, data string") \
+        .withColumn("event_day", F.to_date("event_date"))
+    assert S.envelope_encode(tel).count() == 2
+    whole = S.envelope_encode(tel, batch_key=("table_name", "data_type")).collect()
+    assert len(whole) == 1 and whole[0].n_items == 2

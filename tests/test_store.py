@@ -94,3 +94,10 @@ def test_retention_log_hides_expired_rows(spark):
     live = ST.read_live(spark, path)
     assert live.count() == 4 and ST.read_store(spark, path).count() == 5
     assert I.KEY == ("table_name", "event_date", "data_type")
+
+
+def test_compact_selected_partitions(spark):
+    base = work_dir(spark, "t-compact-some")
+    ST.write_rows(ST.to_store_rows(telemetry(spark)).repartition(4), base + "/store")
+    report = ST.compact(spark, base + "/store", base + "/part", table="events", days=[D.date()])
+    assert [(r.table_name, r.event_day, r.rows) for r in report.collect()] == [("events", D.date(), 1)]
