@@ -1,6 +1,10 @@
 """Live power history from a stream of pulse-log readings.
 
-Two streaming aggregations run side by side:
+The per-meter stateful version is
+:func:`pulsegrid.streaming.stateful.live_history_stream`, which tracks
+lateness per meter; :func:`live_view` turns its changelog into watts.  The
+two aggregations below do the same with Spark's stream-wide watermark, for
+streams whose devices share one clock:
 
 * 10-minute buckets per meter: pulse and span sums, kept in Spark's state
   until the watermark passes them, emitted in update mode as they change;
@@ -40,10 +44,18 @@ def current_updates(readings: DataFrame) -> DataFrame:
                     F.col("r.time_span").alias("time_span")))
 
 
-def live_view(buckets: DataFrame, current: DataFrame,
+def live_view(buckets: DataFrame, current: DataFrame | None = None,
               pulses_per_kwh: int = U.PULSES_PER_KWH) -> DataFrame:
-    """The live view from the latest bucket and current rows:
-    ``meter_id, kind, bucket_start, watts`` with watts rounded to 2 decimals."""
+    """The live view ``meter_id, kind, bucket_start, watts`` (2 decimals).
+
+    Either the latest rows of the stateful changelog (``kind, pulses,
+    span_ns`` per key) alone, or the latest bucket rows and current rows of
+    the two aggregations.
+    """
+    if current is None:
+        return buckets.select("meter_id", "kind", "bucket_start",
+                              U.round_half_even(U.mean_watts(F.col("pulses"), F.col("span_ns"),
+                                                             pulses_per_kwh), 2).alias("watts"))
     b = buckets.select("meter_id", F.lit("bucket").alias("kind"), "bucket_start",
                        U.round_half_even(U.mean_watts(F.col("pulses"), F.col("span_ns"),
                                                       pulses_per_kwh), 2).alias("watts"))

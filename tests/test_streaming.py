@@ -87,7 +87,26 @@ def test_silence_alerts_stream(spark):
 
 def test_live_history(spark):
     chunks = [[reading(0, 64), reading(599, 32)], [reading(600, 192), reading(3600, 0)],
-              [reading(300, 5)]]  # late into an earlier bucket
+              [reading(300, 5), reading(3600, 0)],  # late into an earlier bucket, a repeat
+              [reading(3600 * 30, 7)],              # closes the early buckets
+              [reading(10, 1)]]                     # too late: its bucket has closed
+
+    def start(stream, base):
+        updates = SF.live_history_stream(stream, lateness_seconds=3600 * 24)
+        return SK.start_changelog(updates, base + "/live", base + "/ckpt", output_mode="append")
+    base = feed(spark, "pulse_log", chunks, start)
+    view = HI.live_view(SK.read_changelog(spark, base + "/live", SF.LIVE_KEYS))
+    log = spark.createDataFrame([r for c in chunks[:-1] for r in c], TABLES["pulse_log"])
+    want = P.history(log, "10min").select("meter_id", F.lit("bucket").alias("kind"), "bucket_start", "watts") \
+        .unionByName(P.current_power(log, D + dt.timedelta(days=2)).select(
+            "meter_id", F.lit("current").alias("kind"), F.col("ts").alias("bucket_start"), "watts"))
+    cols = ["meter_id", "kind", "bucket_start", "watts"]
+    assert rows_of(view, cols) == rows_of(want, cols)
+
+
+def test_live_history_aggregations(spark):
+    chunks = [[reading(0, 64), reading(599, 32)], [reading(600, 192), reading(3600, 0)],
+              [reading(300, 5)]]
 
     def start(stream, base):
         q = SK.start_changelog(HI.bucket_updates(stream, lateness="1 day"), base + "/b", base + "/cb")
