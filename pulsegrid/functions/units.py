@@ -22,14 +22,17 @@ NS_PER_SECOND = 1e9
 
 
 def joules_per_pulse(pulses_per_kwh: int = PULSES_PER_KWH) -> float:
+    """Energy of one pulse in joules."""
     return 3_600_000.0 / pulses_per_kwh
 
 
 def wh_per_pulse(pulses_per_kwh: int = PULSES_PER_KWH) -> float:
+    """Energy of one pulse in watt-hours."""
     return 1000.0 / pulses_per_kwh
 
 
 def span_seconds(span_ns: Column) -> Column:
+    """A nanosecond span in seconds."""
     return span_ns / F.lit(NS_PER_SECOND)
 
 
@@ -57,6 +60,7 @@ def mean_watts(pulse_sum: Column, span_ns_sum: Column,
 
 
 def round_half_even(col: Column, digits: int) -> Column:
+    """Round half to even (banker's rounding) to ``digits`` decimals."""
     return F.bround(col, digits)
 
 

@@ -13,6 +13,7 @@ from pulsegrid.sources.tables import read_table
 
 
 def counter_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Network (bits/s) and disk (bytes/s) rates per host sample, resets flagged."""
     return H.counter_rates(read_table(spark, root, "host_counters"))
 
 
@@ -37,6 +38,7 @@ FROM e
 
 
 def session_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Total, active, playing and transcoding session counts per media-server poll."""
     return H.session_counts(read_table(spark, root, "session_polls"))
 
 
@@ -66,6 +68,7 @@ FROM playing
 
 
 def nic_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes/s in and out per Windows host poll over non-loopback interfaces."""
     return H.nic_totals(read_table(spark, root, "nic_samples"))
 
 
@@ -79,6 +82,7 @@ GROUP BY host, sampled_at
 
 
 def gpu_totals(spark: SparkSession, root: str) -> DataFrame:
+    """GPU utilisation per Windows host poll, summed by tracked engine type."""
     return H.gpu_totals(read_table(spark, root, "gpu_samples"))
 
 
@@ -97,6 +101,7 @@ GROUP BY ALL
 
 
 def instance_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Tracked GPU instances added and removed between consecutive host polls."""
     return H.instance_churn(read_table(spark, root, "gpu_samples"),
                             read_table(spark, root, "perf_samples"))
 
@@ -122,11 +127,13 @@ WHERE NOT EXISTS (SELECT 1 FROM tr t WHERE t.host = p.host AND t.sampled_at = p.
 
 
 def host_monitor_events(spark: SparkSession, root: str) -> DataFrame:
+    """The Linux collector's events rows: counter rates and session counts."""
     return H.host_monitor_events(read_table(spark, root, "host_counters"),
                                  read_table(spark, root, "session_polls"))
 
 
 def host_snapshot_events(spark: SparkSession, root: str) -> DataFrame:
+    """The Windows agent's server_stats rows: gauges, network and GPU totals per poll."""
     return H.host_snapshot_events(read_table(spark, root, "perf_samples"),
                                   read_table(spark, root, "nic_samples"),
                                   read_table(spark, root, "gpu_samples"))

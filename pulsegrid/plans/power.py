@@ -69,6 +69,7 @@ FROM pulse_log GROUP BY ALL
 
 
 def history_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Duration-weighted mean power per meter and hour (2 decimals)."""
     return P.history(_pulse_log(spark, root), "hourly")
 
 
@@ -76,6 +77,7 @@ HISTORY_HOURLY_SQL = _history_sql("date_trunc('hour', ts)")
 
 
 def history_10min(spark: SparkSession, root: str) -> DataFrame:
+    """Duration-weighted mean power per meter and 10-minute bucket (2 decimals)."""
     return P.history(_pulse_log(spark, root), "10min")
 
 
@@ -83,6 +85,7 @@ HISTORY_10MIN_SQL = _history_sql("time_bucket(INTERVAL 10 MINUTE, ts)")
 
 
 def history_1min(spark: SparkSession, root: str) -> DataFrame:
+    """Mean power per meter and second label of reading time (2 decimals)."""
     return P.history(_pulse_log(spark, root), "1min")
 
 
@@ -90,6 +93,7 @@ HISTORY_1MIN_SQL = _history_sql("date_trunc('second', ts)")
 
 
 def time_range(spark: SparkSession, root: str) -> DataFrame:
+    """Pulse-log rows in the half-open range of RANGE_MINUTES from RANGE_START."""
     return P.time_range(_pulse_log(spark, root), RANGE_MINUTES, start=RANGE_START)
 
 
@@ -101,6 +105,7 @@ WHERE ts >= date_trunc('minute', TIMESTAMPTZ '{RANGE_START}+00')
 
 
 def power_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds per pulse, watts and Wh of each reading after SINCE."""
     return P.power_detail(_pulse_log(spark, root), SINCE)
 
 
@@ -113,6 +118,7 @@ FROM (SELECT *, CASE WHEN pulse_count <> 0 THEN time_span / 1e9 / pulse_count EN
 
 
 def energy_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly history priced at the history-page tariff."""
     return P.energy_cost(P.history(_pulse_log(spark, root), "hourly"), "watts", U.PRICE_PER_KWH)
 
 
@@ -123,6 +129,7 @@ FROM ({HISTORY_HOURLY_SQL})
 
 
 def current_power(spark: SparkSession, root: str) -> DataFrame:
+    """Each meter's latest reading at AS_OF: watts, age and staleness."""
     return P.current_power(_pulse_log(spark, root), AS_OF)
 
 
@@ -150,6 +157,7 @@ FROM aged
 
 
 def threshold_band(spark: SparkSession, root: str) -> DataFrame:
+    """Current power per meter classified into gauge bands."""
     current = P.current_power(_pulse_log(spark, root), AS_OF)
     return P.threshold_band(current.select("meter_id", "watts"), "watts")
 
@@ -163,6 +171,7 @@ FROM ({CURRENT_POWER_SQL})
 
 
 def peak_power(spark: SparkSession, root: str) -> DataFrame:
+    """Each meter's highest per-reading watts, truncated, plus one."""
     return P.peak_power(_pulse_log(spark, root))
 
 
@@ -173,6 +182,7 @@ FROM pulse_log WHERE pulse_count <> 0 GROUP BY meter_id
 
 
 def coverage_report(spark: SparkSession, root: str) -> DataFrame:
+    """Readings, pulses, covered time and span range per meter and day."""
     return P.coverage_report(_pulse_log(spark, root))
 
 
@@ -186,6 +196,7 @@ FROM pulse_log GROUP BY ALL
 
 
 def bucket_energy(spark: SparkSession, root: str) -> DataFrame:
+    """Metered energy per meter and hour: the sum of per-reading Wh."""
     return P.bucket_energy(_pulse_log(spark, root), "hourly")
 
 
@@ -198,6 +209,7 @@ FROM pulse_log GROUP BY ALL
 
 
 def bucket_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Pulse and span sums, seconds per pulse, watts and Wh per 10 minutes after SINCE."""
     return P.bucket_detail(_pulse_log(spark, root), SINCE, "10min")
 
 
@@ -215,6 +227,7 @@ FROM b
 
 
 def share_of_peak(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly power as a share of each meter's largest hour."""
     return P.share_of_peak(P.history(_pulse_log(spark, root), "hourly"))
 
 
@@ -243,6 +256,7 @@ WHERE h.bucket_start >= a.anchor - INTERVAL 12 HOUR AND h.bucket_start < a.ancho
 
 
 def energy_measure_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted mean power, metered energy and unweighted mean per meter and hour."""
     return P.energy_measure_comparison(_pulse_log(spark, root))
 
 
@@ -257,6 +271,7 @@ FROM pulse_log GROUP BY ALL
 
 
 def approx_power_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 95th percentile of reading power per meter and day."""
     return P.approx_power_percentiles(_pulse_log(spark, root))
 
 
@@ -285,6 +300,7 @@ FROM h
 
 
 def power_events(spark: SparkSession, root: str) -> DataFrame:
+    """power_usage events (ws, pc, ts) built from pulse-log readings."""
     return P.power_events(_pulse_log(spark, root))
 
 

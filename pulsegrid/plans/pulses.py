@@ -20,6 +20,7 @@ def _edges(spark, root):
 
 
 def falling_edges(spark: SparkSession, root: str) -> DataFrame:
+    """Edges whose level reads low (real falling edges)."""
     return PU.falling_edges(_edges(spark, root))
 
 
@@ -27,14 +28,17 @@ FALLING_EDGES_SQL = "SELECT * FROM edges WHERE level <> 1"
 
 
 def debounce(spark: SparkSession, root: str) -> DataFrame:
+    """Edges accepted after the 20 ms debounce, per meter."""
     return PU.debounce(_edges(spark, root))
 
 
 def pulse_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Readings closed by falling edges under the 60 s window rule."""
     return PU.pulse_windows(_edges(spark, root))
 
 
 def pulse_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Pulse number and seconds since the previous pulse, per meter."""
     return PU.pulse_intervals(_edges(spark, root))
 
 
@@ -47,6 +51,7 @@ WINDOW w AS (PARTITION BY meter_id ORDER BY edge_ns)
 
 
 def level_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Pin samples whose level differs from the sample before."""
     return PU.level_changes(_edges(spark, root))
 
 
@@ -59,6 +64,7 @@ WHERE level <> coalesce(prev, 0)
 
 
 def silence_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches longer than 90 s without a reading, up to AS_OF."""
     return PU.silence_alerts(read_table(spark, root, "pulse_log"), AS_OF)
 
 

@@ -47,14 +47,17 @@ def _telemetry(spark, root):
 # -- envelopes ---------------------------------------------------------------
 
 def envelope_decode(spark: SparkSession, root: str) -> DataFrame:
+    """One row per envelope item with its raw text fields."""
     return I.envelope_decode(_messages(spark, root))
 
 
 def event_time(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved event time of each envelope item."""
     return I.event_time(_messages(spark, root))
 
 
 def payload_normalise(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric payload values of each item, rounded to 4 decimals."""
     return I.payload_normalise(_messages(spark, root), digits=4)
 
 
@@ -69,10 +72,12 @@ def validate_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected bodies and items per receipt day and reason."""
     return I.quarantine_summary(I.validate_events(_messages(spark, root)))
 
 
 def envelope_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Stored telemetry packed into envelopes per table, series and day."""
     return S.envelope_encode(_telemetry(spark, root))
 
 
@@ -96,6 +101,7 @@ def routed_write(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_scan(spark: SparkSession, root: str) -> DataFrame:
+    """One stored table over a time range, pruned by day."""
     return ST.scan_telemetry_table(_telemetry(spark, root), SCAN_TABLE, SCAN_LO, SCAN_HI)
 
 
@@ -130,6 +136,7 @@ def climate_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retention(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows kept by the retention policy at AS_OF."""
     return ST.retention(_telemetry(spark, root), read_table(spark, root, "retention_policy"), AS_OF)
 
 
@@ -159,6 +166,7 @@ def compact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pulse_log_view(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy pulse log read back from stored power_usage events."""
     return S.pulse_log_view(_telemetry(spark, root))
 
 
@@ -174,6 +182,7 @@ WHERE pc IS NOT NULL AND span IS NOT NULL
 # -- dashboard series ----------------------------------------------------------
 
 def metric_series(spark: SparkSession, root: str) -> DataFrame:
+    """Payload keys of one table as numeric series, in time order."""
     return S.metric_series(_telemetry(spark, root), SERIES_TABLE, SERIES_KEYS, SERIES_LO, SERIES_HI)
 
 
@@ -186,6 +195,7 @@ WHERE table_name = '{SERIES_TABLE}'
 
 
 def hourly_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Unweighted mean energy rate per meter series and hour, in watts."""
     return S.hourly_usage(_telemetry(spark, root))
 
 
@@ -199,6 +209,7 @@ WHERE ws IS NOT NULL GROUP BY ALL
 
 
 def hourly_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Unweighted hourly usage priced at the dashboard tariff."""
     return S.hourly_cost(S.hourly_usage(_telemetry(spark, root)))
 
 
@@ -208,6 +219,7 @@ SELECT data_type, bucket_start, usage / 1000 * 0.2547 AS cost FROM ({HOURLY_USAG
 
 
 def pivot_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Narrow climate rows folded back to one row per sensor and time."""
     return S.pivot_readings(S.narrow_readings(read_table(spark, root, "climate_samples")))
 
 
@@ -225,6 +237,7 @@ FROM n GROUP BY ALL
 
 
 def latest_metric(spark: SparkSession, root: str) -> DataFrame:
+    """Gauge values from each table's newest stored row."""
     return S.latest_metric(_telemetry(spark, root))
 
 
@@ -242,10 +255,12 @@ FROM gauges g LEFT JOIN newest n ON n.table_name = g.g_table
 
 
 def latest_per_series(spark: SparkSession, root: str) -> DataFrame:
+    """Newest stored row of every series, with its age at AS_OF."""
     return S.latest_per_series(_telemetry(spark, root), AS_OF)
 
 
 def preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first rows of a table's first series with one payload key."""
     return S.preview(_telemetry(spark, root), PREVIEW_TABLE, PREVIEW_KEY, PREVIEW_ROWS)
 
 
@@ -261,12 +276,14 @@ FROM (SELECT *, CASE WHEN json_valid(data) AND json_type(data) = 'OBJECT' THEN d
 
 
 def approx_active_series(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct series and exact rows per table and day."""
     return S.approx_active_series(_telemetry(spark, root))
 
 
 # -- logs --------------------------------------------------------------------
 
 def log_metric(spark: SparkSession, root: str) -> DataFrame:
+    """The numeric cpu field of monitor log lines."""
     return L.log_metric(read_table(spark, root, "log_lines"))
 
 
@@ -302,8 +319,10 @@ SELECT interval_end, max(first) AS value FROM s GROUP BY 1
 
 
 def max_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Highest cpu value per minute across monitor streams."""
     return L.max_over_time(L.log_metric(read_table(spark, root, "log_lines")))
 
 
 def first_over_time(spark: SparkSession, root: str) -> DataFrame:
+    """Largest of the streams' earliest cpu values per minute."""
     return L.first_over_time(L.log_metric(read_table(spark, root, "log_lines")))

@@ -38,6 +38,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -199,6 +200,7 @@ def record_retention(spark: SparkSession, root: str, cuts: DataFrame) -> None:
 
 
 def retention_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """The store's retention log, or None when none was recorded."""
     path = root + "/_retention"
     if not path_exists(spark, path):
         return None
@@ -240,6 +242,7 @@ def retention(telemetry: DataFrame, policy: DataFrame, as_of, default_days: int
 
 
 def cutoffs(policy: DataFrame, as_of) -> DataFrame:
+    """Cutoff time per table: ``as_of`` minus the table's keep days."""
     as_of_c = F.to_timestamp(F.lit(as_of)) if isinstance(as_of, str) else F.lit(as_of)
     return policy.select("table_name", (as_of_c - F.make_dt_interval(F.col("keep_days"))).alias("cutoff"))
 
