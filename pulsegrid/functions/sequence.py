@@ -183,7 +183,8 @@ def sorted_groups(batches: Iterator[pd.DataFrame], key_cols: Sequence[str]
 
 def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
                     strict: bool = True, chunk_width: int = NANOS_PER_HOUR,
-                    payload: Sequence[str] = (), keep_lowest: str | None = None) -> DataFrame:
+                    payload: Sequence[str] = (), keep_lowest: str | None = None,
+                    distinct_input: bool = False) -> DataFrame:
     """Elements of each series' threshold chain.
 
     ``df`` holds one row per ``(keys, time_col)``, or several when
@@ -198,7 +199,8 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     first element of the series).
 
     Exact repeats are dropped first with a partial aggregate (copies
-    collapse before any shuffle); rows are then hash-partitioned by (keys,
+    collapse before any shuffle; skipped when ``distinct_input`` says the
+    rows are already distinct); rows are then hash-partitioned by (keys,
     chunk) and sorted, and passes 1 and 3 stream over the sorted partitions
     with ``mapInPandas``.
     """
@@ -221,8 +223,9 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     base = df.filter(present).select(
         *keys, F.col(time_col).cast("long").alias("__t"), *payload,
         chunk_of_long(F.col(time_col).cast("long"), width).alias("__chunk")) \
-        .filter(F.col("__chunk").isNotNull()) \
-        .dropDuplicates()
+        .filter(F.col("__chunk").isNotNull())
+    if not distinct_input:
+        base = base.dropDuplicates()
     n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keyed = base.repartition(n_parts, *group_cols)
 

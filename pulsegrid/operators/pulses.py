@@ -46,7 +46,7 @@ def pulses(edges: DataFrame) -> DataFrame:
 
 
 def windows(pulse_times: DataFrame, min_span_ns: int = WINDOW_NS, counting: str = "reference",
-            chunk_ns: int = NANOS_PER_HOUR) -> DataFrame:
+            chunk_ns: int = NANOS_PER_HOUR, distinct_input: bool = False) -> DataFrame:
     """Readings closed by pulses: ``close_ns, pulse_count, time_span``.
 
     A reading closes on the first pulse strictly more than ``min_span_ns``
@@ -54,11 +54,12 @@ def windows(pulse_times: DataFrame, min_span_ns: int = WINDOW_NS, counting: str
     window is never emitted.  ``counting='exact'`` counts the pulse
     intervals of the window; ``'reference'`` counts as the original logger
     did: the first reading of a meter says one more, later ones one less.
+    ``distinct_input`` skips removing repeated times (for debounced edges).
     """
     if counting not in ("reference", "exact"):
         raise ValueError("counting must be 'reference' or 'exact'")
     chain = threshold_chain(pulse_times, ["meter_id"], "edge_ns", min_span_ns, strict=True,
-                            chunk_width=chunk_ns)
+                            chunk_width=chunk_ns, distinct_input=distinct_input)
     closes = chain.filter(F.col("prev_t").isNotNull())
     intervals = F.col("rank") - F.col("prev_rank")
     if counting == "exact":
@@ -135,7 +136,8 @@ def capture_readings(edges: DataFrame, debounce_ns: int = DEBOUNCE_NS,
                      pulses_per_kwh: int = U.PULSES_PER_KWH) -> DataFrame:
     """Debounce, keep falling edges, window: readings from raw edges."""
     accepted = debounce(edges, debounce_ns)
-    return readings_from_windows(windows(pulses(accepted), min_span_ns, counting), pulses_per_kwh)
+    return readings_from_windows(windows(pulses(accepted), min_span_ns, counting,
+                                         distinct_input=True), pulses_per_kwh)
 
 
 def pulse_capture(edges: DataFrame, pulse_log: DataFrame, **kwargs) -> DataFrame:
