@@ -45,19 +45,19 @@ def pulses(edges: DataFrame) -> DataFrame:
     return edges.filter(F.col("level") == 0).select("meter_id", "edge_ns")
 
 
-def windows(pulse_times: DataFrame, min_span_ns: int = WINDOW_NS, counting: str = "reference",
+def windows(pulse_times: DataFrame, min_span_ns: int = WINDOW_NS, counting: str = "logger",
             chunk_ns: int = NANOS_PER_HOUR, distinct_input: bool = False) -> DataFrame:
     """Readings closed by pulses: ``close_ns, pulse_count, time_span``.
 
     A reading closes on the first pulse strictly more than ``min_span_ns``
     after the window opened, and that pulse opens the next window.  The open
     window is never emitted.  ``counting='exact'`` counts the pulse
-    intervals of the window; ``'reference'`` counts as the original logger
+    intervals of the window; ``'logger'`` counts as the original logger
     did: the first reading of a meter says one more, later ones one less.
     ``distinct_input`` skips removing repeated times (for debounced edges).
     """
-    if counting not in ("reference", "exact"):
-        raise ValueError("counting must be 'reference' or 'exact'")
+    if counting not in ("logger", "exact"):
+        raise ValueError("counting must be 'logger' or 'exact'")
     chain = threshold_chain(pulse_times, ["meter_id"], "edge_ns", min_span_ns, strict=True,
                             chunk_width=chunk_ns, distinct_input=distinct_input)
     closes = chain.filter(F.col("prev_t").isNotNull())
@@ -71,7 +71,7 @@ def windows(pulse_times: DataFrame, min_span_ns: int = WINDOW_NS, counting: str
                          (F.col("edge_ns") - F.col("prev_t")).alias("time_span"))
 
 
-def pulse_windows(edges: DataFrame, min_span_s: int = 60, counting: str = "reference") -> DataFrame:
+def pulse_windows(edges: DataFrame, min_span_s: int = 60, counting: str = "logger") -> DataFrame:
     """Readings from the falling edges of ``edges`` (no debounce)."""
     return windows(pulses(edges), int(min_span_s) * 1_000_000_000, counting)
 
@@ -132,7 +132,7 @@ def readings_from_windows(win: DataFrame, pulses_per_kwh: int = U.PULSES_PER_KWH
 
 
 def capture_readings(edges: DataFrame, debounce_ns: int = DEBOUNCE_NS,
-                     min_span_ns: int = WINDOW_NS, counting: str = "reference",
+                     min_span_ns: int = WINDOW_NS, counting: str = "logger",
                      pulses_per_kwh: int = U.PULSES_PER_KWH) -> DataFrame:
     """Debounce, keep falling edges, window: readings from raw edges."""
     accepted = debounce(edges, debounce_ns)

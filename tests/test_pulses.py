@@ -16,7 +16,7 @@ def edges_df(spark, rows):
     return spark.createDataFrame(rows, "meter_id string, edge_ns long, level int")
 
 
-def test_windows_reference_and_exact(spark):
+def test_windows_logger_and_exact(spark):
     rows = [("m", t * S, 0) for t in range(0, 211, 10)]
     # An odd meter: a level-1 edge and a repeated edge must not change counts.
     rows += [("m", 5 * S, 1), ("m", 10 * S, 0)]
