@@ -132,3 +132,25 @@ def test_normalised_payloads(spark, odd):
         assert set(metrics) == set(numeric)
         for k, v in numeric.items():
             assert math.isclose(metrics[k], v, abs_tol=5.1e-5, rel_tol=1e-12), (k, v, metrics[k])
+
+
+def test_ingest_first_arrival_wins(spark, odd):
+    _, items = python_items(odd)
+    stored = {(r["table_name"], naive(r["event_date"]), r["data_type"])
+              for r in pq.read_table(os.path.join(odd, "telemetry.parquet")).to_pylist()}
+    first = {}
+    for m, name, pos, item in items:
+        if reason(name, item):
+            continue
+        text = item.get("event_date")
+        when = naive(m["received_at"]) if text is None or text.strip() == "" else parse_time(text)
+        key = (re.sub(r"\.sqlite$", "", name), when, item["event_type"])
+        order = (naive(m["received_at"]), m["message_id"], pos)
+        if key not in stored and (key not in first or order < first[key][0]):
+            first[key] = (order, item["event_data"])
+    existing = read_table(spark, odd, "telemetry")
+    got = {(r.table_name, r.event_date, r.data_type): r.metrics
+           for r in I.ingest_rows(read_table(spark, odd, "messages"), existing).collect()}
+    assert set(got) == set(first)
+    for key, (_, data) in first.items():
+        assert got[key] == {k: float(v) for k, v in data.items() if is_number(v)}

@@ -104,3 +104,24 @@ def test_chain_matches_brute_force(spark, sf001, chunk_ns):
     assert got_deb == want_deb
     got_win = {tuple(r) for r in PU.windows(PU.pulses(edges), chunk_ns=chunk_ns).collect()}
     assert got_win == want_win
+
+
+def test_capture_matches_brute_force_on_odd_edges(spark):
+    import os
+
+    from tests.conftest import DATA_ROOT
+    if not DATA_ROOT:
+        pytest.skip("TEST_DATA_DIR is not set")
+    edges = read_table(spark, os.path.join(DATA_ROOT, "odd"), "edges")
+    pdf = edges.toPandas()
+    dedup = pdf.groupby(["meter_id", "edge_ns"], as_index=False)["level"].min()
+    want = set()
+    for meter, g in dedup.sort_values("edge_ns").groupby("meter_id"):
+        levels = dict(zip(g["edge_ns"], g["level"]))
+        accepted = brute_debounce(g["edge_ns"].tolist(), 20 * MS)
+        pulses = [t for t in accepted if levels[t] == 0]
+        for close, count, span in brute_windows(pulses, 60 * S):
+            want.add((meter, close // S, count, span))
+    got = {(r.meter_id, int(r.ts.replace(tzinfo=dt.timezone.utc).timestamp()), r.pulse_count, r.time_span)
+           for r in PU.capture_readings(edges).collect()}
+    assert got == want
