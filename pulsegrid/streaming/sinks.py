@@ -32,9 +32,19 @@ def start_append(df: DataFrame, path: str, checkpoint: str, name: str | None = N
 
 def start_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
                     available_now: bool = True) -> StreamingQuery:
-    """Write each micro-batch's rows to ``path/batch_id=<n>``, idempotently."""
+    """Write each micro-batch's rows to ``path/batch_id=<n>``, idempotently.
+
+    A replayed batch whose folder is complete is skipped; an incomplete
+    folder left by a failed attempt of the same batch is written again.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        folder = f"{path}/batch_id={batch_id}"
+        jvm = batch.sparkSession.sparkContext._jvm
+        conf = batch.sparkSession.sparkContext._jsc.hadoopConfiguration()
+        done = jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")
+        if done.getFileSystem(conf).exists(done):
+            return
+        batch.write.mode("overwrite").parquet(folder)
 
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint))
