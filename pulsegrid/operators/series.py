@@ -97,8 +97,8 @@ def pivot_readings(narrow: DataFrame, keys: Sequence[str] = ("t", "rh"),
 def latest_rows(telemetry: DataFrame, by: Sequence[str]) -> DataFrame:
     """The newest row per group ``by``; ties go to the smallest ``data_type``.
 
-    A ``max_by`` aggregate with partial aggregation: a busy table or series
-    is reduced before the shuffle.
+    A ``min_by`` aggregate over (-time, data_type) with partial aggregation:
+    a busy table or series is reduced before the shuffle.
     """
     value_cols = [c for c in ("table_name", "event_date", "data_type", "data") if c not in by]
     # Newest first, then the smallest data_type: the minimum of (-time, type).
