@@ -150,47 +150,15 @@ def _entry_schema(keys: Sequence[str], key_types: dict[str, T.DataType]) -> T.St
          T.StructField("offset", T.LongType())])
 
 
-def sorted_groups(batches: Iterator[pd.DataFrame], key_cols: Sequence[str]
-                  ) -> Iterator[pd.DataFrame]:
-    """Consecutive groups of rows with equal ``key_cols`` from a stream of
-    Arrow batches sorted by those keys.  A group may span batches; only one
-    group is held at a time, so memory is bounded by the largest group."""
-    pieces: list[pd.DataFrame] = []
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pdf = pdf.reset_index(drop=True)
-        keys = pdf[list(key_cols)]
-        change = np.zeros(len(pdf), dtype=bool)
-        change[0] = True
-        for c in key_cols:
-            col = keys[c].to_numpy()
-            change[1:] |= col[1:] != col[:-1]
-        if pieces:
-            prev = pieces[-1].iloc[-1]
-            change[0] = any(prev[c] != pdf[c].iloc[0] for c in key_cols)
-        starts = np.flatnonzero(change).tolist() + [len(pdf)]
-        if starts[0] > 0:  # the batch opens with the rest of the pending group
-            pieces.append(pdf.iloc[:starts[0]])
-        for s, e in zip(starts[:-1], starts[1:]):
-            if pieces:
-                yield pd.concat(pieces, ignore_index=True)
-                pieces = []
-            pieces.append(pdf.iloc[s:e])
-    if pieces:
-        yield pd.concat(pieces, ignore_index=True)
-
-
 def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
                     strict: bool = True, chunk_width: int = NANOS_PER_HOUR,
-                    payload: Sequence[str] = (), keep_lowest: str | None = None,
-                    distinct_input: bool = False) -> DataFrame:
+                    payload: Sequence[str] = (), keep_lowest: str | None = None) -> DataFrame:
     """Elements of each series' threshold chain.
 
-    ``df`` holds one row per ``(keys, time_col)``, or several when
-    ``keep_lowest`` names a payload column: then rows with equal times count
-    once, keeping the lowest value of that column.  ``time_col`` is an
-    integer time.  The chain starts at the first element; from element
+    ``df`` holds rows of ``(keys, time_col, payload)``; repeated rows count
+    once, and when ``keep_lowest`` names a payload column, rows with equal
+    times count once with the lowest value of that column.  ``time_col`` is
+    an integer time.  The chain starts at the first element; from element
     ``s`` it moves to the first element ``p`` with ``p - s > gap`` (or
     ``>= gap`` when ``strict`` is false).  Returns one row per chain element:
     the keys, ``time_col``, ``payload`` columns, ``rank`` (zero-based
@@ -198,11 +166,10 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     ``prev_t``/``prev_rank`` of the chain element before it (NULL for the
     first element of the series).
 
-    Exact repeats are dropped first with a partial aggregate (copies
-    collapse before any shuffle; skipped when ``distinct_input`` says the
-    rows are already distinct); rows are then hash-partitioned by (keys,
-    chunk) and sorted, and passes 1 and 3 stream over the sorted partitions
-    with ``mapInPandas``.
+    Each (series, chunk) is gathered into one row with ``collect_set``: the
+    aggregate combines on the map side, so repeated rows collapse before the
+    shuffle, and a chunk's size is bounded by its time width.  Passes 1 and
+    3 then work on whole chunks.
     """
     keys = list(keys)
     payload = list(payload)
@@ -213,66 +180,66 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     key_types = {f.name: f.dataType for f in df.schema.fields}
     t_type = key_types[time_col]
     group_cols = [*keys, "__chunk"]
-    order_cols = [*group_cols, "__t"] + ([keep_lowest] if keep_lowest else [])
+    # Elements sort by time, then by keep_lowest, so the first of equal
+    # times is the one to keep.
+    fields = ["__t"] + ([keep_lowest] if keep_lowest else []) + [p for p in payload if p != keep_lowest]
 
-    # Rows without a key or time cannot be placed; stating that here keeps
-    # both uses of the shuffled rows identical, so Spark shuffles them once.
     present = F.col(time_col).isNotNull()
     for k in keys:
         present = present & F.col(k).isNotNull()
-    base = df.filter(present).select(
-        *keys, F.col(time_col).cast("long").alias("__t"), *payload,
-        chunk_of_long(F.col(time_col).cast("long"), width).alias("__chunk")) \
-        .filter(F.col("__chunk").isNotNull())
-    if not distinct_input:
-        base = base.dropDuplicates()
-    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = base.repartition(n_parts, *group_cols)
-
-    def distinct_sorted(g: pd.DataFrame) -> pd.DataFrame:
-        # Input is sorted by time (and by keep_lowest), so the first row of
-        # equal times is the one to keep.
-        t = g["__t"].to_numpy(dtype=np.int64)
-        if len(t) > 1 and (t[1:] == t[:-1]).any():
-            keep = np.ones(len(t), dtype=bool)
-            keep[1:] = t[1:] != t[:-1]
-            g = g.loc[keep].reset_index(drop=True)
-        return g
+    t = F.col(time_col).cast("long")
+    chunks = (df.filter(present)
+              .groupBy(*keys, chunk_of_long(t, width).alias("__chunk"))
+              .agg(F.array_sort(F.collect_set(F.struct(t.alias("__t"), *[F.col(c) for c in fields[1:]])))
+                   .alias("__rows")))
+    def field(name: str):
+        return lambda r: r[name]
+
+    chunks = chunks.select(*group_cols, *[F.transform("__rows", field(c)).alias(f"__a_{c}")
+                                          for c in fields])
+
+    def distinct_arrays(row) -> tuple[np.ndarray, np.ndarray]:
+        tt = np.asarray(row["__a___t"], dtype=np.int64)
+        keep = np.ones(len(tt), dtype=bool)
+        if len(tt) > 1:
+            keep[1:] = tt[1:] != tt[:-1]
+        return tt[keep], keep
 
     summary_schema = _summary_schema(keys, key_types)
 
     # Pass 1: per chunk, where does the chain leave the chunk for each entry?
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for g in sorted_groups(batches, group_cols):
-            g = distinct_sorted(g)
-            t = g["__t"].to_numpy(dtype=np.int64)
-            n = len(t)
-            chunk = int(g["__chunk"].iloc[0])
-            nxt = _next_index(t, eff_gap)
-            exits = _exit_index(nxt)
-            # Any earlier chain element lies before the chunk start, so only
-            # elements up to the first one past (chunk start - 1 + gap) can
-            # be the first chain element inside this chunk.
-            last_cand = min(int(np.searchsorted(t, chunk * width - 1 + eff_gap, side="right")), n - 1)
-            idx = np.arange(last_cand + 1)
-            ex = exits[idx]
-            # Chains entered at neighbouring candidates usually merge; keep one
-            # row per run of equal exits, keyed by the run's last candidate
-            # time (the lookup in pass 2 finds the first run whose key passes).
-            last_of_run = np.append(ex[1:] != ex[:-1], True)
-            idx, ex = idx[last_of_run], ex[last_of_run]
-            out = pd.DataFrame({k: [g[k].iloc[0]] * len(idx) for k in keys})
-            out["__chunk"] = chunk
-            out["cand_idx"] = idx
-            out["cand_t"] = t[idx]
-            out["exit_idx"] = ex
-            out["exit_t"] = t[ex]
-            out["n"] = n
-            yield out
-
-    summary = (keyed.select(*group_cols, "__t", *([keep_lowest] if keep_lowest else []))
-               .sortWithinPartitions(*order_cols)
-               .mapInPandas(summarise, summary_schema))
+        for pdf in batches:
+            parts = []
+            for _, row in pdf.iterrows():
+                tt, _ = distinct_arrays(row)
+                n = len(tt)
+                chunk = int(row["__chunk"])
+                nxt = _next_index(tt, eff_gap)
+                exits = _exit_index(nxt)
+                # Any earlier chain element lies before the chunk start, so
+                # only elements up to the first one past (chunk start - 1 +
+                # gap) can be the first chain element inside this chunk.
+                last_cand = min(int(np.searchsorted(tt, chunk * width - 1 + eff_gap, side="right")), n - 1)
+                idx = np.arange(last_cand + 1)
+                ex = exits[idx]
+                # Chains entered at neighbouring candidates usually merge;
+                # keep one row per run of equal exits, keyed by the run's
+                # last candidate time (pass 2 finds the first run that passes).
+                last_of_run = np.append(ex[1:] != ex[:-1], True)
+                idx, ex = idx[last_of_run], ex[last_of_run]
+                out = pd.DataFrame({k: [row[k]] * len(idx) for k in keys})
+                out["__chunk"] = chunk
+                out["cand_idx"] = idx
+                out["cand_t"] = tt[idx]
+                out["exit_idx"] = ex
+                out["exit_t"] = tt[ex]
+                out["n"] = n
+                parts.append(out)
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    summary = chunks.select(*group_cols, "__a___t").mapInPandas(summarise, summary_schema)
 
     # Pass 2: walk each series' chunks in order over the small summary.
     def resolve(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -314,38 +281,40 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     out_cols = [f.name for f in out_schema.fields]
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for g in sorted_groups(batches, group_cols):
-            g = distinct_sorted(g)
-            t = g["__t"].to_numpy(dtype=np.int64)
-            n = len(t)
-            nxt = _next_index(t, eff_gap)
-            offset = int(g["offset"].iloc[0])
-            if bool(g["has_entry"].iloc[0]):
-                prev_t, prev_rank = int(g["entry_t"].iloc[0]), int(g["entry_rank"].iloc[0])
-                i = int(np.searchsorted(t, prev_t + eff_gap, side="right"))
-            else:
-                prev_t, prev_rank, i = None, None, 0
-            picked = _walk_members(nxt, i, n)
-            m = len(picked)
-            prev_ts = np.zeros(m, dtype=np.int64)
-            prev_ranks = np.zeros(m, dtype=np.int64)
-            missing = np.zeros(m, dtype=bool)
-            if m:
-                prev_ts[1:] = t[picked[:-1]]
-                prev_ranks[1:] = picked[:-1] + offset
-                if prev_t is None:
-                    missing[0] = True
+        for pdf in batches:
+            parts = []
+            for _, row in pdf.iterrows():
+                tt, keep = distinct_arrays(row)
+                n = len(tt)
+                nxt = _next_index(tt, eff_gap)
+                offset = int(row["offset"])
+                if bool(row["has_entry"]):
+                    prev_t, prev_rank = int(row["entry_t"]), int(row["entry_rank"])
+                    i = int(np.searchsorted(tt, prev_t + eff_gap, side="right"))
                 else:
-                    prev_ts[0], prev_ranks[0] = prev_t, prev_rank
-            out = g.iloc[picked][[*keys, "__t", *payload]].rename(columns={"__t": time_col})
-            out = out.reset_index(drop=True)
-            out["rank"] = np.asarray(picked, dtype=np.int64) + offset
-            out["prev_t"] = pd.arrays.IntegerArray(prev_ts, missing.copy())
-            out["prev_rank"] = pd.arrays.IntegerArray(prev_ranks, missing.copy())
-            yield out[out_cols].reset_index(drop=True)
-
-    # The entries are one row per (series, chunk); shuffled to the same
-    # partitioning as the rows, so the rows are not shuffled again.
-    joined = keyed.join(entries.repartition(n_parts, *group_cols), on=group_cols, how="inner")
-    return (joined.sortWithinPartitions(*order_cols)
-            .mapInPandas(walk, out_schema))
+                    prev_t, prev_rank, i = None, None, 0
+                picked = _walk_members(nxt, i, n)
+                m = len(picked)
+                prev_ts = np.zeros(m, dtype=np.int64)
+                prev_ranks = np.zeros(m, dtype=np.int64)
+                missing = np.zeros(m, dtype=bool)
+                if m:
+                    prev_ts[1:] = tt[picked[:-1]]
+                    prev_ranks[1:] = picked[:-1] + offset
+                    if prev_t is None:
+                        missing[0] = True
+                    else:
+                        prev_ts[0], prev_ranks[0] = prev_t, prev_rank
+                out = pd.DataFrame({k: [row[k]] * m for k in keys})
+                out[time_col] = tt[picked]
+                for p in payload:
+                    out[p] = np.asarray(row[f"__a_{p}"])[keep][picked]
+                out["rank"] = picked.astype(np.int64) + offset
+                out["prev_t"] = pd.arrays.IntegerArray(prev_ts, missing.copy())
+                out["prev_rank"] = pd.arrays.IntegerArray(prev_ranks, missing.copy())
+                parts.append(out[out_cols])
+            if parts:
+                yield pd.concat(parts, ignore_index=True)
+
+    joined = chunks.join(entries, on=group_cols, how="inner")
+    return joined.mapInPandas(walk, out_schema)
