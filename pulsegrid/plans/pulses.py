@@ -79,21 +79,19 @@ WHERE (epoch_us(coalesce(nxt, TIMESTAMPTZ '{AS_OF}+00')) - epoch_us(ts)) / 1e6 >
 
 
 def pulse_capture(spark: SparkSession, root: str) -> DataFrame:
-    """Readings from raw edges appended to a pulse log and a power store.
+    """Readings from raw edges that the pulse log lacks, appended to this
+    run's pulse-log segment and, as power_usage events, to its store.
 
-    The pulse log and store written here are new folders of this run that
-    start as copies of the given pulse log; new readings are appended to
-    both, keyed by meter and closing second.
+    New readings are checked against the given pulse log (same meter and
+    closing second); the segment and store folders hold what this run adds.
     """
     base = work_dir(spark, "pulse-capture")
-    log_path, store_path = base + "/pulse_log", base + "/store"
     existing = read_table(spark, root, "pulse_log")
-    existing.write.parquet(log_path)
-    new = PU.pulse_capture(_edges(spark, root), spark.read.schema(PULSE_LOG).parquet(log_path))
+    new = PU.pulse_capture(_edges(spark, root), existing)
     batch_path = base + "/batch-0"
     new.write.parquet(batch_path)
     batch = spark.read.parquet(batch_path)
-    batch.select(*[f.name for f in PULSE_LOG.fields]).write.mode("append").parquet(log_path)
-    events = ST.to_store_rows(P.power_events(batch.select(*[f.name for f in PULSE_LOG.fields])))
-    ST.write_rows(events, store_path)
+    readings = batch.select(*[f.name for f in PULSE_LOG.fields])
+    readings.write.mode("append").parquet(base + "/pulse_log")
+    ST.write_rows(ST.to_store_rows(P.power_events(readings)), base + "/store")
     return batch.select("meter_id", "ts", "pulse_count", "time_span", "ws")
