@@ -9,7 +9,6 @@ DuckDB SQL over a view named ``pulse_log``; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulsegrid.functions import units as U
 from pulsegrid.operators import power as P
