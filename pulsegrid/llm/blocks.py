@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that a task holds at once, unless one text alone is longer.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 
 _MIX = tuple(np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -35,6 +35,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
             if start < batch.num_rows or size >= limit:
                 yield pa.Table.from_batches(held)
                 held, size = [], 0
+                pa.default_memory_pool().release_unused()
     if held:
         yield pa.Table.from_batches(held)
 
