@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.llm.blocks import buffer_of, column_of
 from pulsegrid.llm.encoding import distinct_words, encode_words, join_words, read_ranks, tokenizer_path
-from pulsegrid.llm.lookup import look_up_words
+from pulsegrid.llm.lookup import with_answers, word_answers
 from pulsegrid.llm.stages import read_corpus
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -30,12 +30,15 @@ def encode_documents(docs: DataFrame, vocabulary: str, text: str = "text", key:
     ``docs`` gives one row, also with a null or repeated key.
     """
     kind = docs.schema[key].dataType.simpleString()
-    return look_up_words(
-        docs, [key], text,
-        split=lambda block: (*distinct_words(column_of(block, text)), []),
-        answer=lambda words, numbers, along: encode_words(words, vocabulary),
-        finish=lambda keys, numbers, sizes, ids: [*keys, join_words(ids, numbers, sizes).cast(pa.binary())],
-        schema=f"`{key}` {kind}, ids binary")
+
+    def split(block: pa.Table):
+        return *distinct_words(column_of(block, text)), []
+
+    ids = word_answers(docs, [key], text, split, lambda words, numbers, along: encode_words(words, vocabulary))
+    return with_answers(
+        docs, ids, [key], text, split,
+        lambda keys, numbers, sizes, known: [*keys, join_words(known, numbers, sizes).cast(pa.binary())],
+        f"`{key}` {kind}, ids binary")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str, ids: str = "ids") -> DataFrame:

@@ -22,7 +22,7 @@ from pulsegrid.llm.blocks import hash_words, text_blocks
 #: Words, the texts as word numbers, words per text, and columns to send along with the words.
 Split = tuple[pa.Array, np.ndarray, np.ndarray, list[pa.Array]]
 
-_ROWS = "block binary, bucket int, payload binary"
+_ROWS = "block binary, bucket int, payload binary, facts array<long>"
 
 
 def pack(arrays: list[pa.Array]) -> bytes:
@@ -39,64 +39,78 @@ def unpack(payload: bytes) -> list[pa.Array]:
     return pa.ipc.open_stream(payload).read_next_batch().columns
 
 
-def distinct_answers(payloads: list[bytes], answer: Callable[[pa.Array, np.ndarray, list], pa.Array]) -> list[pa.Array]:
-    """Answer each distinct word of all payloads once; return one array per payload."""
-    asked = [unpack(payload) for payload in payloads]
-    words = pa.concat_arrays([columns[0] for columns in asked]).dictionary_encode()
-    along = [pa.concat_arrays(column) for column in list(zip(*asked))[1:]]
-    answers = answer(words.dictionary, words.indices.to_numpy(), along).take(words.indices)
-    ends = np.cumsum([len(columns[0]) for columns in asked])
-    return [answers.slice(end - len(columns[0]), len(columns[0])) for end, columns in zip(ends.tolist(), asked)]
+def _blocks(batches: Iterable[pa.RecordBatch], text: str, keys: list[str], split: Callable[[pa.Table], Split],
+            buckets: int, bodies: bool) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts, named by their content: as word numbers, or the words to ask for."""
+    for table in text_blocks(batches, text):
+        table = table.combine_chunks()
+        name = xxhash.xxh3_128_digest(memoryview(table.to_batches()[0].serialize()))
+        words, codes, sizes, along = split(table)
+        bucket = (hash_words(words) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        if bodies:
+            place = np.empty(len(order), np.uint32)
+            place[order] = np.arange(len(order), dtype=np.uint32)
+            numbers = pa.LargeListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)]), pa.array(place[codes]))
+            rows = [(-1, pack([*(table.column(k).combine_chunks() for k in keys), numbers]))]
+        else:
+            ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            rows = [(b, pack([column.take(pa.array(order[ends[b]:ends[b + 1]])) for column in (words, *along)]))
+                    for b in range(buckets) if not b or ends[b] < ends[b + 1]]
+        for b, payload in rows:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name], pa.binary()), pa.array([b], pa.int32()), pa.array([payload], pa.binary()),
+                 pa.array([None], pa.list_(pa.int64()))], names=["block", "bucket", "payload", "facts"])
 
 
-def look_up_words(docs: DataFrame, keys: list[str], text: str, split: Callable[[pa.Table], Split],
-                  answer: Callable[[pa.Array, np.ndarray, list], pa.Array],
-                  finish: Callable[[list[pa.Array], np.ndarray, np.ndarray, pa.Array], list[pa.Array]],
-                  schema: str) -> DataFrame:
-    """Give ``finish`` each block of texts together with the answers for its words.
+def word_answers(docs: DataFrame, keys: list[str], text: str, split: Callable[[pa.Table], Split],
+                 answer: Callable[[pa.Array, np.ndarray, list], pa.Array],
+                 facts: Callable[[pa.Array], list[int]] = lambda answers: []) -> DataFrame:
+    """Answers for the words of every block of ``docs``, for :func:`with_answers`.
 
-    ``split`` cuts a block into words; ``answer`` gets distinct words, the word
+    ``split`` cuts a block into words.  ``answer`` gets distinct words, the word
     number of each request and the columns sent along, and returns one value per
-    distinct word; ``finish`` gets the ``keys`` columns, the texts as word
-    numbers, words per text and the answers by word number, and returns the
-    columns of ``schema``.  ``docs`` is read twice and must hold the same rows
-    both times, as files do; a block whose answers are missing is an error.
+    distinct word.  ``facts`` are numbers about those values; they stand in one
+    row per bucket.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    names = [part.split()[0].strip("`") for part in schema.split(",")]
-
-    def blocks(batches: Iterable[pa.RecordBatch], bodies: bool) -> Iterator[pa.RecordBatch]:
-        for table in text_blocks(batches, text):
-            table = table.combine_chunks()
-            name = xxhash.xxh3_128_digest(memoryview(table.to_batches()[0].serialize()))
-            words, codes, sizes, along = split(table)
-            bucket = (hash_words(words) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            if bodies:
-                place = np.empty(len(order), np.uint32)
-                place[order] = np.arange(len(order), dtype=np.uint32)
-                ends = pa.array(np.r_[0, np.cumsum(sizes)])
-                numbers = pa.LargeListArray.from_arrays(ends, pa.array(place[codes]))
-                rows = [(-1, pack([*(table.column(k).combine_chunks() for k in keys), numbers]))]
-            else:
-                ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                rows = [(b, pack([column.take(pa.array(order[ends[b]:ends[b + 1]])) for column in (words, *along)]))
-                        for b in range(buckets) if not b or ends[b] < ends[b + 1]]
-            for b, payload in rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name], pa.binary()), pa.array([b], pa.int32()), pa.array([payload], pa.binary())],
-                    names=["block", "bucket", "payload"])
 
     def reply(asked: pa.Table) -> pa.Table:
-        answers = distinct_answers(asked.column("payload").to_pylist(), answer)
-        return asked.select(["block", "bucket"]).append_column("payload", pa.array([pack([a]) for a in answers], pa.binary()))
+        payloads = [unpack(payload) for payload in asked.column("payload").to_pylist()]
+        words = pa.concat_arrays([columns[0] for columns in payloads]).dictionary_encode()
+        along = [pa.concat_arrays(column) for column in list(zip(*payloads))[1:]]
+        values = answer(words.dictionary, words.indices.to_numpy(), along)
+        ends = np.cumsum([0, *(len(columns[0]) for columns in payloads)]).tolist()
+        answers = [pack([values.take(words.indices.slice(a, b - a))]) for a, b in zip(ends[:-1], ends[1:])]
+        return pa.table([asked.column("block"), asked.column("bucket"), pa.array(answers, pa.binary()),
+                         pa.array([facts(values)] + [None] * (len(answers) - 1), pa.list_(pa.int64()))],
+                        names=["block", "bucket", "payload", "facts"])
+
+    return (docs.select(*dict.fromkeys([*keys, text]))
+            .mapInArrow(lambda batches: _blocks(batches, text, keys, split, buckets, False), _ROWS)
+            .groupBy("bucket").applyInArrow(reply, _ROWS))
+
+
+def with_answers(docs: DataFrame, answers: DataFrame, keys: list[str], text: str,
+                 split: Callable[[pa.Table], Split],
+                 finish: Callable[[list[pa.Array], np.ndarray, np.ndarray, pa.Array], list[pa.Array]],
+                 schema: str) -> DataFrame:
+    """Give ``finish`` each block of texts together with the answers for its words.
+
+    It gets the ``keys`` columns, the texts as word numbers, words per text and
+    the answers by word number, and returns the columns of ``schema``.  ``docs``
+    is read again and must hold the same rows as before, as files do; a block
+    whose answers are missing is an error.
+    """
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    names = [part.split()[0].strip("`") for part in schema.split(",")]
 
     def complete(block: pa.Table) -> pa.Table:
         rows = sorted(zip(block.column("bucket").to_pylist(), block.column("payload").to_pylist()), key=lambda r: r[0])
-        answers = {b: payload for b, payload in rows if b >= 0}
-        if not answers or rows[0][0] >= 0:
+        found = {b: payload for b, payload in rows if b >= 0}
+        if not found or rows[0][0] >= 0:
             raise RuntimeError("the documents changed between two reads of them")
-        known = pa.concat_arrays([unpack(payload)[0] for payload in answers.values()])
+        known = pa.concat_arrays([unpack(payload)[0] for payload in found.values()])
         done = []
         for b, payload in rows:
             if b < 0:
@@ -105,8 +119,6 @@ def look_up_words(docs: DataFrame, keys: list[str], text: str, split: Callable[[
                 done.append(pa.Table.from_arrays(finish(columns, numbers.flatten().to_numpy(), sizes, known), names=names))
         return pa.concat_tables(done)
 
-    columns = docs.select(*dict.fromkeys([*keys, text]))
-    asked = columns.mapInArrow(lambda batches: blocks(batches, False), _ROWS)
-    replies = asked.groupBy("bucket").applyInArrow(reply, _ROWS)
-    bodies = columns.mapInArrow(lambda batches: blocks(batches, True), _ROWS)
-    return bodies.unionByName(replies).groupBy("block").applyInArrow(complete, schema)
+    bodies = docs.select(*dict.fromkeys([*keys, text])).mapInArrow(
+        lambda batches: _blocks(batches, text, keys, split, buckets, True), _ROWS)
+    return bodies.unionByName(answers).groupBy("block").applyInArrow(complete, schema)

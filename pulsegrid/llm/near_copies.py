@@ -223,3 +223,15 @@ def near_copy_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents by near copies of their texts."""
     return near_copy_groups(read_corpus(spark, sf_dir, "documents"))
+
+
+def one_of_each_group(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
+    """``docs`` with one document of each group of near copies, columns unchanged.
+
+    The one with the smallest key stays; documents without words all stay, but
+    of rows with equal key and text only one does.
+    """
+    named = docs.withColumn("_row", F.named_struct(F.lit("key"), F.col(key), F.lit("digest"), F.md5(text)))
+    groups = near_copy_groups(named, text, "_row")
+    kept = groups.filter(F.col("_row").eqNullSafe(F.col("component_id"))).select("_row").distinct()
+    return named.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
