@@ -8,8 +8,9 @@ meet in the lists of their rarest shared shingles, overlaps are counted per
 fragment, and the counts are summed per pair.
 
 Identical sets are one set from the start.  In a list of thousands of near
-copies the members are first compared with the most typical one; pairs that
-already belong to one group need no comparison, all others get one.
+copies the members are first compared with the most typical one, then those left
+over with one member of the main group per list; pairs that by then belong to
+one group need no comparison, all others get one.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from pulsegrid.llm.stages import read_corpus, written
 SHINGLE_WORDS = 5
 #: Two sets link when their intersection is at least this percentage of their union.
 MIN_PERCENT = 80
+#: Rounds in which a set outside its lists' usual group is compared with one member in each list.
+TRIALS = 2
 #: Parts of the shingle order in which the overlap of a pair is counted separately.
 OVERLAP_PARTS = 4
 
@@ -166,8 +169,10 @@ def linked_sets(docs: DataFrame, text: str = "text") -> DataFrame:
     members = (parts.groupBy("set", "n_shingles", "n_shared").agg(
         F.sort_array(F.flatten(F.collect_list(F.arrays_zip("holders", "shared")))).alias("order"),
         (F.sum(F.aggregate("holders", F.lit(0).cast("long"), lambda a, b: a + b)) / F.col("n_shingles")).alias("typical"))
-        .select("set", "n_shingles", "typical", F.explode(F.slice(
-            "order", F.lit(1), (F.col("n_shared") - needed + 1).cast("int"))["shared"]).alias("shingle")))
+        .select("set", "n_shingles", "typical", "n_shared", F.posexplode(F.slice(
+            "order", F.lit(1), (F.col("n_shared") - needed + 1).cast("int"))["shared"]).alias("at", "shingle"))
+        .withColumn("early", F.col("at") <= F.col("n_shared") - F.ceil(
+            F.col("n_shingles") * (2 * MIN_PERCENT) / (100 + MIN_PERCENT))).drop("at", "n_shared"))
     members = written(members, "rare-shingles")
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -183,24 +188,40 @@ def linked_sets(docs: DataFrame, text: str = "text") -> DataFrame:
     one = members.select("shingle", F.col("set").alias("a"), F.col("n_shingles").alias("n_a"))
     typical = members.groupBy("shingle").agg(F.max_by(
         F.struct(F.col("set").alias("b"), F.col("n_shingles").alias("n_b")), F.struct("typical", "set")).alias("t"))
-    first = written(links(one.join(typical.select("shingle", "t.*"), "shingle").filter((F.col("a") != F.col("b")) & close)
+    known = written(links(one.join(typical.select("shingle", "t.*"), "shingle").filter((F.col("a") != F.col("b")) & close)
                           .drop("shingle").distinct()), "links")
-    groups = written(connected(first, "groups"), "groups")
-
-    labelled = members.join(groups, members["set"] == groups["member"], "left").select(
-        "shingle", "set", "n_shingles", F.coalesce("label", "set").alias("label"))
-    usual = (labelled.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("shingle").agg(F.max_by("label", F.struct("n", "label")).alias("usual"), F.count(F.lit(1)).alias("labels"))
-             .filter("labels > 1").drop("labels"))
-    mixed = written(labelled.join(usual, "shingle"), "open-lists")
-    other = mixed.filter("label != usual").select("shingle", F.col("set").alias("a"), F.col("n_shingles").alias("n_a"),
-                                                  F.col("label").alias("label_a"))
-    rest = (mixed.select("shingle", F.col("set").alias("b"), F.col("n_shingles").alias("n_b"), F.col("label").alias("label_b"))
-            .join(other, "shingle").filter((F.col("label_a") != F.col("label_b")) & close)
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-                    F.when(F.col("a") < F.col("b"), F.col("n_a")).otherwise(F.col("n_b")).alias("n_a"),
-                    F.when(F.col("a") < F.col("b"), F.col("n_b")).otherwise(F.col("n_a")).alias("n_b")).distinct())
-    return connected(first.unionByName(links(rest)), "groups")
+
+    def open_lists() -> DataFrame:
+        """Lists whose members are not all in one group yet, with their usual group."""
+        groups = connected(known, "groups")
+        labelled = members.join(groups, members["set"] == groups["member"], "left").select(
+            "shingle", "set", "n_shingles", "early", F.coalesce("label", "set").alias("label"))
+        usual = (labelled.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"))
+                 .groupBy("shingle").agg(F.max_by("label", F.struct("n", "label")).alias("usual"),
+                                         F.count(F.lit(1)).alias("labels")).filter("labels > 1").drop("labels"))
+        return written(labelled.join(usual, "shingle"), "open-lists")
+
+    outside = F.col("label") != F.col("usual")
+    for seed in range(TRIALS):
+        lists = open_lists()
+        trial = lists.filter(~outside).groupBy("shingle").agg(F.min_by(
+            F.struct(F.col("set").alias("b"), F.col("n_shingles").alias("n_b")),
+            F.xxhash64("shingle", "set", F.lit(seed))).alias("t"))
+        pairs = (lists.filter(outside).select("shingle", F.col("set").alias("a"), F.col("n_shingles").alias("n_a"))
+                 .join(trial, "shingle").select("a", "n_a", "t.*").filter(close).distinct())
+        known = written(known.unionByName(links(pairs)), "links")
+
+    lists = open_lists()
+    side = lambda end: [F.col(c).alias(f"{name}_{end}") for c, name in
+                        (("set", "set"), ("n_shingles", "n"), ("early", "early"), ("label", "label"))]
+    smaller = F.struct("n_a", "set_a") < F.struct("n_b", "set_b")
+    rest = (lists.select("shingle", *side("b")).join(lists.filter(outside).select("shingle", *side("a")), "shingle")
+            .filter((F.col("label_a") != F.col("label_b")) & close
+                    & F.when(smaller, F.col("early_a")).otherwise(F.col("early_b")))
+            .select(F.when(smaller, F.struct(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "n_a", "n_b"))
+                    .otherwise(F.struct(F.col("set_b").alias("a"), F.col("set_a").alias("b"), F.col("n_b").alias("n_a"),
+                                        F.col("n_a").alias("n_b"))).alias("pair")).distinct().select("pair.*"))
+    return connected(known.unionByName(links(rest)), "groups")
 
 
 def near_copy_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
