@@ -40,13 +40,13 @@ def reading_watts(pulse_count: Column, span_ns: Column,
                   pulses_per_kwh: int = PULSES_PER_KWH) -> Column:
     """Power of one reading; NULL when it holds no pulses."""
     return F.when(pulse_count != 0,
-                  F.lit(joules_per_pulse(pulses_per_kwh)) * pulse_count / span_seconds(span_ns))
+                  F.try_divide(F.lit(joules_per_pulse(pulses_per_kwh)) * pulse_count, span_seconds(span_ns)))
 
 
 def energy_rate_ws(pulse_count: Column, span_ns: Column,
                    pulses_per_kwh: int = PULSES_PER_KWH) -> Column:
     """Energy rate of one reading in Wh per second; 0 for no pulses."""
-    return F.lit(wh_per_pulse(pulses_per_kwh)) * pulse_count / span_seconds(span_ns)
+    return F.try_divide(F.lit(wh_per_pulse(pulses_per_kwh)) * pulse_count, span_seconds(span_ns))
 
 
 def mean_watts(pulse_sum: Column, span_ns_sum: Column,
@@ -56,7 +56,7 @@ def mean_watts(pulse_sum: Column, span_ns_sum: Column,
     ``span_ns_sum`` is an exact integer sum, divided once.
     """
     return F.when(pulse_sum != 0,
-                  F.lit(joules_per_pulse(pulses_per_kwh)) * pulse_sum / span_seconds(span_ns_sum))
+                  F.try_divide(F.lit(joules_per_pulse(pulses_per_kwh)) * pulse_sum, span_seconds(span_ns_sum)))
 
 
 def round_half_even(col: Column, digits: int) -> Column:

@@ -16,7 +16,7 @@ from pulsegrid.functions import payload as J
 from pulsegrid.functions.timeparse import is_blank, parse_event_date, resolve_event_time
 
 MAX_TYPE_LENGTH = 256
-TABLE_NAME_PATTERN = r"^[A-Za-z0-9_-]+$"
+TABLE_NAME_PATTERN = r"^[A-Za-z0-9_-]+\z"
 #: Suffix that names the same table in the file-per-table layout.
 TABLE_FILE_SUFFIX = ".sqlite"
 
@@ -107,7 +107,7 @@ def payload_normalise(messages: DataFrame, digits: int | None = 4) -> DataFrame:
 
 def store_table_name(table_name: Column) -> Column:
     """The stored table name: one trailing ``.sqlite`` removed."""
-    return F.regexp_replace(table_name, r"\.sqlite$", "")
+    return F.regexp_replace(table_name, r"\.sqlite\z", "")
 
 
 def item_reject_reason(table_name: Column, data_type: Column, event_data: Column,
@@ -188,8 +188,8 @@ def staged_items(messages: DataFrame) -> DataFrame:
         F.to_json(F.col("event_data")).alias("data"),
         normalised_metrics(F.col("event_data"), None).alias("metrics"),
         F.to_date(event_date).alias("event_day"),
-        F.struct("received_at", "message_id", F.col("table_pos").cast("int").alias("table_pos"),
-                 "item_pos").alias("arrival"))
+        F.struct("received_at", "message_id", "item_pos",
+                 F.col("table_pos").cast("int").alias("table_pos")).alias("arrival"))
 
 
 def rejects_of(staged: DataFrame) -> DataFrame:

@@ -44,9 +44,9 @@ def csv_import(spark: SparkSession, path: str, pulses_per_kwh: int = U.PULSES_PE
         .option("header", "false").option("mode", "PERMISSIVE").csv(path)
     ok = (raw.filter(F.col("extra").isNull() & F.col("t").rlike(_TIME)
                      & F.col("pulses").rlike(_INT) & F.col("span").rlike(_INT))
-          .select("meter_id", F.to_timestamp("t", CSV_TIME).alias("event_date"),
-                  F.col("pulses").cast("long").alias("pulses"), F.col("span").cast("long").alias("span")))
-    return ok.filter(F.col("event_date").isNotNull()).select(
+          .select("meter_id", F.try_to_timestamp("t", F.lit(CSV_TIME)).alias("event_date"),
+                  F.col("pulses").try_cast("long").alias("pulses"), F.col("span").try_cast("long").alias("span")))
+    return ok.dropna(subset=["event_date", "pulses", "span"]).select(
         "meter_id", "event_date", F.lit("ws").alias("data_type"),
         U.energy_rate_ws(F.col("pulses"), F.col("span"), pulses_per_kwh).alias("value"))
 

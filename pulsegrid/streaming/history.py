@@ -1,8 +1,8 @@
 """Live power history from a stream of pulse-log readings.
 
-The per-meter stateful version is
-:func:`pulsegrid.streaming.stateful.live_history_stream`, which tracks
-lateness per meter; :func:`live_view` turns its changelog into watts.  The
+The version without a lateness limit is
+:func:`pulsegrid.streaming.stateful.live_history_stream`; :func:`live_view`
+turns its changelog into watts.  The
 two aggregations below do the same with Spark's stream-wide watermark, for
 streams whose devices share one clock:
 

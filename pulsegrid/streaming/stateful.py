@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -207,63 +208,26 @@ def silence_alerts_stream(readings: DataFrame, lateness_seconds: float = 4 * 86_
 
 # -- live history -------------------------------------------------------------
 
-LIVE_SCHEMA = ("meter_id string, kind string, slot timestamp, bucket_start timestamp, "
-               "pulses long, span_ns long")
 #: Changelog key: a bucket's slot is its start; the current reading has no slot.
 LIVE_KEYS = ("meter_id", "kind", "slot")
 
 
-def live_history_stream(readings: DataFrame, lateness_seconds: float = 4 * 86_400.0,
-                        bucket_seconds: int = 600) -> DataFrame:
-    """Updated 10-minute bucket sums and current reading per meter.
+def live_history_stream(readings: DataFrame, bucket_seconds: int = 600) -> DataFrame:
+    """Updated 10-minute bucket sums and current reading per meter, in update mode.
 
-    State per meter holds the sums of buckets that can still change (those
-    ending less than ``lateness`` before the meter's newest reading) and the
-    current reading (newest time; ties: more pulses, then shorter span).
-    Each micro-batch emits the buckets and current reading it changed, with
-    their full values, so the latest row per :data:`LIVE_KEYS` is the live
-    view; ``kind`` is ``bucket`` or ``current`` (whose ``bucket_start`` is
-    the reading's time).
+    No reading is ever too late: the state is one row per meter and bucket, and
+    one with the meter's current reading (newest time; ties: more pulses, then
+    shorter span).  Each micro-batch emits the rows it changed, with their full
+    values, so the latest row per :data:`LIVE_KEYS` is the live view.  ``kind``
+    is ``bucket`` or ``current`` (whose ``bucket_start`` is the reading's time).
     """
-    lateness = int(lateness_seconds * 1_000_000)
-    width = int(bucket_seconds) * 1_000_000
-
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        st = _load(state, {"buckets": {}, "max": None, "current": None})
-        buckets = {int(k): v for k, v in st["buckets"].items()}
-        top, current = st["max"], st["current"]
-        changed, current_changed = set(), False
-        for pdf in pdfs:
-            t = _micros(pdf["ts"]).tolist()
-            pc = pdf["pulse_count"].astype("int64").tolist()
-            span = pdf["time_span"].astype("int64").tolist()
-            for ti, p, s in zip(t, pc, span):
-                start = ti - ti % width
-                if top is not None and start + width <= top - lateness and start not in buckets:
-                    continue  # its bucket is closed
-                sums = buckets.setdefault(start, [0, 0])
-                sums[0] += p
-                sums[1] += s
-                changed.add(start)
-                top = ti if top is None else max(top, ti)
-                cand = [ti, p, s]
-                if current is None or (ti, p, -s) > (current[0], current[1], -current[2]):
-                    current, current_changed = cand, True
-        out = [("bucket", b, buckets[b][0], buckets[b][1]) for b in sorted(changed)]
-        if current_changed:
-            out.append(("current", current[0], current[1], current[2]))
-        # Buckets that can no longer receive rows leave the state.
-        if top is not None:
-            buckets = {b: v for b, v in buckets.items() if b + width > top - lateness}
-        _save(state, {"buckets": {str(b): v for b, v in buckets.items()}, "max": top,
-                      "current": current})
-        if out:
-            frame = pd.DataFrame(out, columns=["kind", "b", "pulses", "span_ns"])
-            starts = _stamp(frame.pop("b").tolist())
-            frame.insert(1, "bucket_start", starts)
-            frame.insert(1, "slot", starts.where(frame["kind"] == "bucket"))
-            frame.insert(0, "meter_id", key[0])
-            yield frame
-
-    return readings.groupBy("meter_id").applyInPandasWithState(
-        step, LIVE_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout)
+    start = F.window("ts", f"{int(bucket_seconds)} seconds")["start"]
+    newest = F.max(F.struct("ts", "pulse_count", (-F.col("time_span")).alias("short")))
+    is_bucket = F.col("kind") == "bucket"
+    return (readings.select("meter_id", "ts", "pulse_count", "time_span", start.alias("start"))
+            .withColumn("kind", F.explode(F.array(F.lit("bucket"), F.lit("current"))))
+            .groupBy("meter_id", "kind", F.when(is_bucket, F.col("start")).alias("slot"))
+            .agg(F.sum("pulse_count").alias("pulses"), F.sum("time_span").alias("span_ns"), newest.alias("r"))
+            .select("meter_id", "kind", "slot", F.coalesce("slot", "r.ts").alias("bucket_start"),
+                    F.when(is_bucket, F.col("pulses")).otherwise(F.col("r.pulse_count")).alias("pulses"),
+                    F.when(is_bucket, F.col("span_ns")).otherwise(-F.col("r.short")).alias("span_ns")))

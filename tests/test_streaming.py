@@ -88,15 +88,15 @@ def test_silence_alerts_stream(spark):
 def test_live_history(spark):
     chunks = [[reading(0, 64), reading(599, 32)], [reading(600, 192), reading(3600, 0)],
               [reading(300, 5), reading(3600, 0)],  # late into an earlier bucket, a repeat
-              [reading(3600 * 30, 7)],              # closes the early buckets
-              [reading(10, 1)]]                     # too late: its bucket has closed
+              [reading(3600 * 30, 7)],
+              [reading(10, 1)]]                     # a day late, and still counted
 
     def start(stream, base):
-        updates = SF.live_history_stream(stream, lateness_seconds=3600 * 24)
-        return SK.start_changelog(updates, base + "/live", base + "/ckpt", output_mode="append")
+        updates = SF.live_history_stream(stream)
+        return SK.start_changelog(updates, base + "/live", base + "/ckpt")
     base = feed(spark, "pulse_log", chunks, start)
     view = HI.live_view(SK.read_changelog(spark, base + "/live", SF.LIVE_KEYS))
-    log = spark.createDataFrame([r for c in chunks[:-1] for r in c], TABLES["pulse_log"])
+    log = spark.createDataFrame([r for c in chunks for r in c], TABLES["pulse_log"])
     want = P.history(log, "10min").select("meter_id", F.lit("bucket").alias("kind"), "bucket_start", "watts") \
         .unionByName(P.current_power(log, D + dt.timedelta(days=2)).select(
             "meter_id", F.lit("current").alias("kind"), F.col("ts").alias("bucket_start"), "watts"))
@@ -122,3 +122,17 @@ def test_live_history_aggregations(spark):
             "meter_id", F.lit("current").alias("kind"), F.col("ts").alias("bucket_start"), "watts"))
     cols = ["meter_id", "kind", "bucket_start", "watts"]
     assert rows_of(view, cols) == rows_of(want, cols)
+
+
+def test_live_history_keeps_rows_of_any_age_in_one_batch(spark, tmp_path):
+    # Made-up readings half a year apart, in one micro-batch and then one more.
+    rows = [("m", dt.datetime(2025, 6, 1, 0, 0), 9, 60), ("m", dt.datetime(2025, 1, 1, 0, 0), 5, 60)]
+    schema = "meter_id string, ts timestamp, pulse_count long, time_span long"
+    source = str(tmp_path / "in")
+    for batch in (rows, [("m", dt.datetime(2025, 1, 1, 0, 5), 2, 30)]):
+        spark.createDataFrame(batch, schema).write.mode("append").parquet(source)
+        updates = SF.live_history_stream(spark.readStream.schema(schema).parquet(source))
+        SK.start_changelog(updates, str(tmp_path / "out"), str(tmp_path / "ckpt")).awaitTermination()
+    live = SK.read_changelog(spark, str(tmp_path / "out"), SF.LIVE_KEYS).collect()
+    assert sorted((r.kind, r.bucket_start.month, r.pulses, r.span_ns) for r in live) == [
+        ("bucket", 1, 7, 90), ("bucket", 6, 9, 60), ("current", 6, 9, 60)]
