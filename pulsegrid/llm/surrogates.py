@@ -19,14 +19,17 @@ _NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
 
 #: Kinds of personal data, each with its pattern; the first that fits decides.
 PATTERNS = {
-    "email": r"(?<![\w.+-])[\w.+-]{1,64}@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}",
+    "email": r"(?<![\w\p{L}.+-])[\w\p{L}.+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}",
     "secret": r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<!\d)[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)",
     "person": rf"(?<!\p{{L}})(?:{_MALE}|{_FEMALE})\.? {_NAME}(?: {_NAME})?",
 }
-ANY = "|".join(PATTERNS.values())
+#: Any kind.  Cheap tests of the first character come first, as most positions of a text start nothing.
+ANY = (rf"(?:(?<![a-z])|(?=[0-9]))(?:{PATTERNS['email']}"
+       rf"|(?=[0-9a-f+(])(?:{'|'.join(PATTERNS[k] for k in ('secret', 'address', 'card', 'phone'))})"
+       rf"|(?=[\p{{Lu}}гκ]){PATTERNS['person']})")
 
 #: Syllables of invented names by script, and given-name endings by gender.
 _SYLLABLES = {"latin": "ba de fi go lu ma ne ri so ta ve wi ha ke no zu".split(),
@@ -128,33 +131,37 @@ def distinct_surrogates(values: DataFrame, secret: str) -> DataFrame:
     return done if done is not None else waiting.withColumn("surrogate", F.col("value"))
 
 
-def replace_personal_data(docs: DataFrame, secret: str, text: str = "text", key: str = "doc_id") -> DataFrame:
+def replace_personal_data(docs: DataFrame, secret: str, text: str = "text") -> DataFrame:
     """``docs`` with personal data in ``text`` replaced, and ``n_replaced``.
 
     Null and empty texts stay as they are, as does all text around the matches.
-    Long numbers whose check sum is not that of a card are left alone.
-    Equal rows get equal results.
+    Long numbers whose check sum is not that of a card are left alone.  Repeated
+    rows all stay and get equal results; a column ``n_replaced`` of ``docs`` is
+    overwritten.
     """
-    row = F.named_struct(F.lit("key"), F.col(key), F.lit("digest"), F.md5(text))
-    has_any = F.coalesce(F.col(text).rlike(ANY), F.lit(False))
-    matches = written(docs.filter(has_any).select(row.alias("_row"), F.posexplode(
-        F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).alias("_at", "surface")), "personal-data")
+    found = F.coalesce(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), F.array().cast("array<string>"))
+    rows = written(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"),
+                               found.alias("found")), "personal-data")
+    matches = rows.select("row", F.posexplode("found").alias("at", "surface"))
     surfaces = (matches.select("surface").distinct().withColumn("as", _kind(F.col("surface")))
-                .filter((F.col("as") != "card") | (_luhn(F.regexp_replace("surface", r"\D", "")) == 0))
-                .select("surface", "as", F.posexplode(_parts(F.col("as"), F.col("surface"))).alias("n", "part"))
-                .select("surface", "as", "n", "part.*"))
-    found = distinct_surrogates(surfaces, secret)
-    replaced = (surfaces.join(found, ["kind", "value"]).groupBy("surface", "as")
+                .filter((F.col("as") != "card") | (_luhn(F.regexp_replace("surface", r"\D", "")) == 0)))
+    surfaces = written(surfaces.select("surface", "as", F.posexplode(_parts(F.col("as"), F.col("surface"))).alias("n", "part"))
+                       .select("surface", "as", "n", "part.*"), "personal-surfaces")
+    replaced = (surfaces.join(distinct_surrogates(surfaces, secret), ["kind", "value"]).groupBy("surface", "as")
                 .agg(F.sort_array(F.collect_list(F.struct("n", "surrogate")))["surrogate"].alias("parts"))
                 .select("surface", _written_as(F.col("as"), F.col("surface"), F.col("parts")).alias("new")))
-    by_row = (matches.join(replaced, "surface", "left")
-              .select("_row", "_at", F.coalesce("new", "surface").alias("new"), F.col("new").isNotNull().alias("changed"))
-              .groupBy("_row").agg(F.sort_array(F.collect_set(F.struct("_at", "new", "changed"))).alias("_new")))
-    pieces = F.split(text, ANY)
-    joined = F.array_join(F.flatten(F.zip_with(pieces, "_new", lambda a, b: F.array(a, b["new"]))), "")
-    changed = (docs.filter(has_any).withColumn("_row", row).join(by_row, "_row")
-               .withColumns({text: joined, "n_replaced": F.size(F.filter("_new", lambda m: m["changed"]))}).select(*docs.columns, "n_replaced"))
-    return docs.filter(~has_any).withColumn("n_replaced", F.lit(0)).unionByName(changed)
+    by_row = (matches.join(replaced, "surface").groupBy("row")
+              .agg(F.map_from_entries(F.collect_list(F.struct("at", "new"))).alias("new")))
+    between = F.split(F.col("doc")[text], ANY)
+    joined = F.array_join(F.flatten(F.zip_with(between, F.transform("found", lambda old, at: F.coalesce(
+        F.col("new")[at], old)), lambda before, new: F.array(before, new))), "")
+    others = [c for c in docs.columns if c != "n_replaced"]
+    result = lambda part, new, n: part.select(*(
+        (new if c == text else F.col("doc")[c]).alias(c) for c in others), n.cast("int").alias("n_replaced"))
+    has_any = F.size("found") > 0
+    return result(rows.filter(~has_any), F.col("doc")[text], F.lit(0)).unionByName(
+        result(rows.filter(has_any).join(by_row, "row", "left"), F.when(F.col("new").isNull(), F.col("doc")[text])
+               .otherwise(joined), F.coalesce(F.size("new"), F.lit(0))))
 
 
 def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
