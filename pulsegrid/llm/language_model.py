@@ -86,7 +86,7 @@ def pair_filter(docs: DataFrame, text: str = "text", filter_bytes: int = FILTER_
     filled = docs.select(text).mapInArrow(count, "segment int, payload binary").groupBy("segment").applyInArrow(
         fill, "segment int, bits binary")
     found = np.zeros(filter_bytes, np.uint8)
-    for segment, bits in filled.toLocalIterator():
+    for segment, bits in written(filled, "pair-filter").toLocalIterator():
         found[segment * span:(segment + 1) * span] = np.frombuffer(bits, np.uint8)
     return found
 
