@@ -142,5 +142,4 @@ def pulse_capture(edges: DataFrame, pulse_log: DataFrame, **kwargs) -> DataFrame
     """Readings from raw edges that are not yet in the pulse log
     (same meter and closing second)."""
     new = capture_readings(edges, **kwargs)
-    return new.join(pulse_log.select("meter_id", "ts").distinct(), on=["meter_id", "ts"],
-                    how="left_anti")
+    return new.join(pulse_log, on=["meter_id", "ts"], how="left_anti")

@@ -124,7 +124,7 @@ def keyed_append(spark: SparkSession, root: str) -> DataFrame:
 def climate_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Climate samples as environment rows appended to the store."""
     store = work_dir(spark, "climate-ingest") + "/store"
-    samples = read_table(spark, root, "climate_samples").dropna(subset=["temperature", "humidity"])
+    samples = read_table(spark, root, "climate_samples").filter("temperature IS NOT NULL AND humidity IS NOT NULL")
     rows = samples.select(
         F.lit("environment").alias("table_name"), F.col("sampled_at").alias("event_date"),
         F.col("sensor_id").alias("data_type"),
