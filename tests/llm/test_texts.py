@@ -134,6 +134,16 @@ def test_surrogates_keep_format_and_identity(spark):
     assert got[4, 0] in (None, "") and got[None, 1].endswith(". or 1.2.3")
 
 
+def test_surrogates_with_repeated_rows_and_clashing_columns(spark):
+    # The address is made up for the test.
+    rows = [("öäü.é7@mail.example.com!", 5, "x", 9)] * 2 + [("plain", 6, "y", 9)]
+    got = surrogates.replace_personal_data(spark.createDataFrame(
+        rows, "text string, row int, found string, n_replaced int"), "key").collect()
+    assert sorted((r.row, r.found, r.n_replaced) for r in got) == [(5, "x", 1), (5, "x", 1), (6, "y", 0)]
+    changed = {r.text for r in got if r.row == 5}
+    assert len(changed) == 1 and re.fullmatch(r"[a-z]{3}\.[a-z]\d@[a-z]{4}\.[a-z]{7}\.com!", changed.pop())
+
+
 def test_empty_tables(docs, vocabulary):
     none = docs.limit(0)
     assert near_copies.near_copy_groups(none).isEmpty()
