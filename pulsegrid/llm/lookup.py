@@ -39,12 +39,17 @@ def unpack(payload: bytes) -> list[pa.Array]:
     return pa.ipc.open_stream(payload).read_next_batch().columns
 
 
+def named_blocks(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[tuple[bytes, pa.Table]]:
+    """Blocks of texts, each with a name made from its content."""
+    for table in text_blocks(batches, text):
+        table = table.combine_chunks()
+        yield xxhash.xxh3_128_digest(memoryview(table.to_batches()[0].serialize())), table
+
+
 def _blocks(batches: Iterable[pa.RecordBatch], text: str, keys: list[str], split: Callable[[pa.Table], Split],
             buckets: int, bodies: bool) -> Iterator[pa.RecordBatch]:
     """Blocks of texts, named by their content: as word numbers, or the words to ask for."""
-    for table in text_blocks(batches, text):
-        table = table.combine_chunks()
-        name = xxhash.xxh3_128_digest(memoryview(table.to_batches()[0].serialize()))
+    for name, table in named_blocks(batches, text):
         words, codes, sizes, along = split(table)
         bucket = (hash_words(words) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
@@ -93,12 +98,13 @@ def word_answers(docs: DataFrame, keys: list[str], text: str, split: Callable[[p
 
 def with_answers(docs: DataFrame, answers: DataFrame, keys: list[str], text: str,
                  split: Callable[[pa.Table], Split],
-                 finish: Callable[[list[pa.Array], np.ndarray, np.ndarray, pa.Array], list[pa.Array]],
+                 finish: Callable[..., list[pa.Array]],
                  schema: str) -> DataFrame:
     """Give ``finish`` each block of texts together with the answers for its words.
 
     It gets the ``keys`` columns, the texts as word numbers, words per text and
-    the answers by word number, and returns the columns of ``schema``.  ``docs``
+    the answers by word number, and returns the columns of ``schema``.  Answers
+    in buckets after those of the words follow as one more argument.  ``docs``
     is read again and must hold the same rows as before, as files do; a block
     whose answers are missing is an error.
     """
@@ -110,13 +116,14 @@ def with_answers(docs: DataFrame, answers: DataFrame, keys: list[str], text: str
         found = {b: payload for b, payload in rows if b >= 0}
         if not found or rows[0][0] >= 0:
             raise RuntimeError("the documents changed between two reads of them")
-        known = pa.concat_arrays([unpack(payload)[0] for payload in found.values()])
+        known = [pa.concat_arrays(part) for part in (
+            [unpack(payload)[0] for b, payload in found.items() if (b < buckets) == of_words] for of_words in (True, False)) if part]
         done = []
         for b, payload in rows:
             if b < 0:
                 *columns, numbers = unpack(payload)
                 sizes = np.diff(numbers.offsets.to_numpy())
-                done.append(pa.Table.from_arrays(finish(columns, numbers.flatten().to_numpy(), sizes, known), names=names))
+                done.append(pa.Table.from_arrays(finish(columns, numbers.flatten().to_numpy(), sizes, *known), names=names))
         return pa.concat_tables(done)
 
     bodies = docs.select(*dict.fromkeys([*keys, text])).mapInArrow(

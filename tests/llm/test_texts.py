@@ -100,6 +100,22 @@ def test_scores_match_word_frequencies(docs):
         assert r.base_score - 0.61 < r.score <= 0
 
 
+def test_scores_do_not_depend_on_the_broadcast_bound(docs):
+    marked = docs.selectExpr("*", "coalesce(doc_id % 3 != 0, true) AS training")
+    scores = [sorted((r.doc_id or -1, r.n_tokens, r.n_known, round(r.score, 6)) for r in language_model.score_texts(
+        marked, "training", filter_bytes=size).collect()) for size in (1 << 20, 1 << 10)]
+    assert scores[0] == scores[1]
+
+
+def test_pair_filter_grows_with_its_pairs(spark):
+    for n in (2_000, 200_000):
+        stored = language_model.pair_filter(spark.range(20).selectExpr(
+            f"concat_ws(' ', transform(sequence(1, {n // 20}), i -> id * {n} + i)) AS text"))
+        held = language_model.held_filter(stored, 64)
+        unseen = language_model.mix(np.arange(100_000, dtype=np.uint64))
+        assert 0 < np.mean(language_model.pair_levels(unseen, *held) > 0) < 0.02
+
+
 def test_quality_measures(docs):
     got = {(r.doc_id, r.n_words): r for r in quality.judge(docs).collect()}
     for i, text in pairs(docs):
