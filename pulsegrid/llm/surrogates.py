@@ -20,7 +20,7 @@ _NAME = r"\p{Lu}[\p{L}'’-]{1,40}"
 #: Kinds of personal data, each with its pattern; the first that fits decides.
 PATTERNS = {
     "email": r"(?<![\w\p{L}.+-])[\w\p{L}.+-]{1,64}+@(?:[\w-]{1,63}\.){1,8}\p{L}{2,24}",
-    "secret": r"(?<![0-9A-Za-z])[0-9a-f]{32,64}(?![0-9A-Za-z])",
+    "secret": r"(?<![0-9A-Za-z])[0-9a-fA-F]{32,64}(?![0-9A-Za-z])",
     "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "card": r"(?<!\d)[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?!\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)",
@@ -28,7 +28,7 @@ PATTERNS = {
 }
 #: Any kind.  Cheap tests of the first character come first, as most positions of a text start nothing.
 ANY = (rf"(?:(?<![a-z])|(?=[0-9]))(?:{PATTERNS['email']}"
-       rf"|(?=[0-9a-f+(])(?:{'|'.join(PATTERNS[k] for k in ('secret', 'address', 'card', 'phone'))})"
+       rf"|(?=[0-9a-fA-F+(])(?:{'|'.join(PATTERNS[k] for k in ('secret', 'address', 'card', 'phone'))})"
        rf"|(?=[\p{{Lu}}гκ]){PATTERNS['person']})")
 
 #: Syllables of invented names by script, and given-name endings by gender.
@@ -104,6 +104,7 @@ def _written_as(kind: Column, surface: Column, parts: Column) -> Column:
     cased = F.array_join(F.transform(_characters(surface), lambda c, i: F.when(
         c.rlike(r"\p{Lu}"), F.upper(F.substring(parts[0], i + 1, F.lit(1)))).otherwise(F.substring(parts[0], i + 1, F.lit(1)))), "")
     return (F.when(kind.isin("phone", "card"), number).when(kind == "address", parts[0])
+            .when((kind == "secret") & (surface == F.upper(surface)) & (surface != F.lower(surface)), F.upper(parts[0]))
             .when(kind == "person", F.concat(F.regexp_extract(surface, r"^\S+ ", 0), F.array_join(parts, " ")))
             .otherwise(cased))
 

@@ -160,6 +160,16 @@ def test_surrogates_with_repeated_rows_and_clashing_columns(spark):
     assert len(changed) == 1 and re.fullmatch(r"[a-z]{3}\.[a-z]\d@[a-z]{4}\.[a-z]{7}\.com!", changed.pop())
 
 
+def test_surrogates_of_upper_case_tokens(spark):
+    # The token is made up for the test.
+    token = "9233A8EC" * 5
+    rows = [(1, f'TOKEN = "{token}"'), (2, f'TOKEN = "{token.lower()}"')]
+    got = {r.doc_id: r.text for r in surrogates.replace_personal_data(
+        spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    assert re.fullmatch(r'TOKEN = "[0-9A-F]{40}"', got[1]) and token not in got[1]
+    assert got[2][9:] == got[1][9:].lower()
+
+
 def test_empty_tables(docs, vocabulary):
     none = docs.limit(0)
     assert near_copies.near_copy_groups(none).isEmpty()
