@@ -24,8 +24,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take lines that many sites share out of all documents but the first."""
-    return _as_documents(lines.drop_boilerplate(docs), docs)
+    """Take lines that many sites share out of all documents but the first.
+
+    Documents that this empties are left out; their lines stay in the first
+    document that has them.
+    """
+    left = lines.drop_boilerplate(docs).filter((F.col("removed_lines") == 0) | F.col("text").rlike(r"\S"))
+    return _as_documents(left, docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

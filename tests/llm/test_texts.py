@@ -9,6 +9,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pulsegrid.llm import byte_pairs, language_model, lines, near_copies, packing, quality, surrogates
 from pulsegrid.llm.encoding import encoding_of, tokenizer_path
 
@@ -136,6 +137,13 @@ def test_shared_lines_stay_once(docs):
     assert kept[0, 0] is None
 
 
+def test_documents_of_shared_lines_alone_are_left_out(spark):
+    rows = [(i, "Menu\n\nHome", f"site{i}", 10) for i in range(6)] + [(6, "Menu\nown", "site6", 8), (7, "", "site7", 0), (8, None, "site8", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.without_boilerplate(spark, docs, "").collect()}
+    assert got == {0: "Menu\n\nHome", 6: "own", 7: "", 8: None}
+
+
 def test_surrogates_keep_format_and_identity(spark):
     # All names and numbers are made up for the test.
     rows = [(1, "Ann.Lee@Example.com, ann.lee@example.com and bob@example.com"), (2, "Mrs. Jane Doe met Mr. Doe"),
