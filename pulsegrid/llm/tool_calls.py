@@ -80,13 +80,14 @@ def chain_depths(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per call: its depth, result, what is wrong with it, and both as JSON.
+    """One row per call or unasked result: depth, result, what is wrong, and both as JSON.
 
     ``calls`` has ``conv_id, call_id, parent_id, turn, tool, arguments`` (JSON
     text), ``results`` has ``conv_id, call_id, turn, content``.  Of calls or
-    results with the same identifier the one of the earliest turn counts.  Calls
-    without identifier, and results that answer no call, are left out.  Sorting
-    a conversation by ``depth, turn, call_id`` puts every call after those it
+    results with the same identifier the one of the earliest turn counts.  Those
+    without identifier are left out.  A result that answers no call has a row
+    with the error ``call: missing`` and neither depth nor turn.  Sorting a
+    conversation by ``depth, turn, call_id`` puts every call after those it
     builds on.  ``errors`` is empty for a valid call with a result.
     """
     ids = ["conv_id", "call_id"]
@@ -94,13 +95,19 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         F.min(F.struct("turn", *names)).alias("first")).select(*ids, "first.*")
     calls = written(first(calls, ["parent_id", "tool", "arguments"]), "tool-calls")
     answers = first(results, ["content"]).select(*ids, F.col("turn").alias("result_turn"), F.col("content").alias("result"))
-    linked = (calls.join(answers.hint("shuffle_hash"), ids, "left").join(chain_depths(calls), ids)
-              .select("conv_id", "call_id", "depth", "turn", "parent_id", "tool", "arguments", "result_turn", "result"))
+    asked = calls.join(chain_depths(calls), ids).withColumn("called", F.lit(True))
+    linked = (asked.join(answers.hint("shuffle_hash"), ids, "full")
+              .select("conv_id", "call_id", "depth", "turn", "parent_id", "tool", "arguments", "result_turn", "result", "called"))
 
     def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             errors, texts = [], []
             for row in batch.to_pylist():
+                if not row["called"]:
+                    errors.append(["call: missing"])
+                    texts.append(canonical({"id": row["call_id"], "parent": None, "tool": None, "arguments": None,
+                                            "result": row["result"]}))
+                    continue
                 found = []
                 try:
                     arguments = json.loads(row["arguments"] or "", parse_constant=lambda name: name)

@@ -43,8 +43,9 @@ def test_tool_calls_in_order(spark):
     got = {r.call_id: r for r in tool_calls.link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, call_id string, parent_id string, turn long, tool string, arguments string"),
         spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"), schema).collect()}
-    assert {k: r.depth for k, r in got.items()} == {"a": 0, "b": 1, "c": 2, "x": None, "y": None}
+    assert {k: r.depth for k, r in got.items()} == {"a": 0, "b": 1, "c": 2, "x": None, "y": None, "z": None}
     assert got["a"].errors == [] and got["a"].json == '{"arguments":{"n":1},"id":"a","parent":null,"result":"first","tool":"f"}'
+    assert got["z"].errors == ["call: missing"] and json.loads(got["z"].json)["result"] == "no call"
     assert got["b"].errors == ["$.n: not of type number"]
     assert got["c"].errors == ["arguments: not JSON", "tool: unknown", "result: missing"]
     assert "parent: on a circle" in got["x"].errors and json.loads(got["x"].json)["arguments"] == {}
