@@ -60,8 +60,11 @@ def _luhn(digits: Column) -> Column:
         F.lit(0), lambda a, b: a + b) % 10
 
 
-def _spelled(kind: Column, value: Column, digest: Column) -> Column:
-    """A surrogate for a canonical value, from the bits of ``digest``."""
+def _spelled(kind: Column, value: Column, digest: Column, attempt: int) -> Column:
+    """A surrogate for a canonical value, from the bits of ``digest``.
+
+    Names get one more syllable with each attempt, so that they never run out.
+    """
     fixed = F.length(F.when(kind == "email", F.regexp_extract(value, r"\.\p{L}+$", 0)).otherwise(""))
     same = F.array_join(F.transform(_characters(value), lambda c, i: (
         F.when(i >= F.length(value) - fixed, c)
@@ -75,7 +78,7 @@ def _spelled(kind: Column, value: Column, digest: Column) -> Column:
     names = F.lit(None).cast("string")
     for script, syllables in _SYLLABLES.items():
         table = F.array(*map(F.lit, syllables))
-        stem = F.initcap(F.concat(*(F.get(table, _number(digest, F.lit(i)) % len(syllables)) for i in range(5))))
+        stem = F.initcap(F.concat(*(F.get(table, _number(digest, F.lit(i)) % len(syllables)) for i in range(5 + attempt))))
         male, female = _ENDINGS[script]
         name = F.concat(stem, F.when(kind.startswith("given_f"), female).when(kind.startswith("given_m"), male).otherwise(""))
         names = F.when(kind.endswith(script), name).otherwise(names)
@@ -119,7 +122,7 @@ def distinct_surrogates(values: DataFrame, secret: str) -> DataFrame:
     real, done, attempt = waiting, None, 0
     while not waiting.isEmpty():
         digest = F.sha2(F.concat_ws("\n", F.lit(secret), F.lit(str(attempt)), "kind", "value"), 256)
-        drawn = waiting.withColumn("surrogate", _spelled(F.col("kind"), F.col("value"), digest))
+        drawn = waiting.withColumn("surrogate", _spelled(F.col("kind"), F.col("value"), digest, attempt))
         drawn = written(drawn, "surrogate-draws")
         free = drawn.join(real.select("kind", F.col("value").alias("surrogate")), ["kind", "surrogate"], "left_anti")
         if done is not None:

@@ -178,6 +178,13 @@ def test_surrogates_of_upper_case_tokens(spark):
     assert got[2][9:] == got[1][9:].lower()
 
 
+def test_surnames_do_not_run_out(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "_SYLLABLES", {"latin": ["ba", "de"]})
+    names = spark.range(40).selectExpr("'surname_latin' AS kind", "concat('name', id) AS value")
+    got = surrogates.distinct_surrogates(names, "key").collect()
+    assert len({r.value for r in got}) == len({r.surrogate for r in got}) == 40
+
+
 def test_empty_tables(docs, vocabulary):
     none = docs.limit(0)
     assert near_copies.near_copy_groups(none).isEmpty()
