@@ -1,8 +1,9 @@
 """Derived records of a web archive: metadata and plain text of each response.
 
 Every derived record names the response it comes from (``refers_to``, with its
-address and date), keeps the source's headers, and carries the digest of its
-block, so that it can be traced and verified without the original archive.
+address and date), keeps the source's headers, and carries the digests of its
+block and of the source's payload, so that it can be traced and verified without
+the original archive.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 RECORDS = ("warc_type string, record_id string, refers_to string, target_uri string, warc_date string, "
            "content_type string, content_length long, block_digest string, "
-           "source_headers map<string,string>, block string")
+           "source_headers map<string,string>, source_digest string, block string")
 
 _HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.I | re.S)
 _BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|head|body)\b[^>]*>", re.I)
@@ -45,19 +46,24 @@ def page_fields(page: str) -> str:
     return "".join(f"{name}: {' '.join(value.split())}\r\n" for name, value in fields)
 
 
+def _digest(data: bytes) -> str:
+    return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+
+
 def _derived(kind: str, content_type: str, block: str, record: str | None, uri: str | None,
-             date: str | None, headers: list | None) -> tuple:
+             date: str | None, headers: list | None, source_digest: str | None) -> tuple:
     data = block.encode("utf-8", "replace")
     name = uuid.uuid5(uuid.NAMESPACE_URL, f"{kind} {record} {uri} {date}")
-    digest = "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
-    return kind, f"<urn:uuid:{name}>", record, uri, date, content_type, len(data), digest, headers, block
+    return (kind, f"<urn:uuid:{name}>", record, uri, date, content_type, len(data), _digest(data), headers,
+            source_digest, block)
 
 
 def derive_records(responses: DataFrame) -> DataFrame:
     """One metadata and one conversion record per response.
 
     ``responses`` has ``record_id``, ``target_uri``, ``warc_date``, ``headers``
-    (a map) and ``payload`` (HTML); other columns are ignored.  A response
+    (a map) and ``payload`` (HTML), and may have ``payload_digest``; other columns
+    are ignored.  A missing digest is taken from the payload in UTF-8.  A response
     without payload gives its metadata record alone, with an empty block.
     Repeated responses give equal records.
     """
@@ -65,17 +71,21 @@ def derive_records(responses: DataFrame) -> DataFrame:
     def derive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for record, uri, date, headers, payload in zip(*(column.to_pylist() for column in batch.columns)):
-                source = record, uri, date, headers
+            for record, uri, date, headers, payload, digest in zip(*(column.to_pylist() for column in batch.columns)):
+                if digest is None and payload is not None:
+                    digest = _digest(payload.encode("utf-8", "replace"))
+                source = record, uri, date, headers, digest
                 rows.append(_derived("metadata", "application/warc-fields", page_fields(payload or ""), *source))
                 if payload is not None:
                     rows.append(_derived("conversion", "text/plain; charset=utf-8", plain_text(payload), *source))
-            kinds = [pa.string()] * 6 + [pa.int64(), pa.string(), pa.map_(pa.string(), pa.string()), pa.string()]
+            kinds = [pa.string()] * 6 + [pa.int64(), pa.string(), pa.map_(pa.string(), pa.string()), pa.string(), pa.string()]
             columns = list(zip(*rows)) or [()] * len(kinds)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              names=[part.split()[0] for part in RECORDS.split(", ")])
 
-    return responses.select("record_id", "target_uri", "warc_date", "headers", "payload").mapInArrow(derive, RECORDS)
+    digest = F.col("payload_digest") if "payload_digest" in responses.columns else F.lit(None)
+    return responses.select("record_id", "target_uri", "warc_date", "headers", "payload",
+                            digest.cast("string").alias("payload_digest")).mapInArrow(derive, RECORDS)
 
 
 def record_text(records: DataFrame) -> DataFrame:
@@ -94,4 +104,5 @@ def record_text(records: DataFrame) -> DataFrame:
         header("WARC-Refers-To", F.col("refers_to")), header("WARC-Target-URI", F.col("target_uri")),
         header("WARC-Date", F.col("warc_date")), header("Content-Type", F.col("content_type")),
         header("WARC-Block-Digest", F.col("block_digest")), F.coalesce(source, F.lit("")),
+        header("X-Source-Payload-Digest", F.col("source_digest")),
         header("Content-Length", F.col("content_length")), F.lit("\r\n"), F.col("block")).alias("record"))

@@ -32,6 +32,11 @@ def test_derived_records(spark):
     assert text.block_digest == "sha1:" + base64.b32encode(hashlib.sha1(text.block.encode()).digest()).decode()
     assert by_kind["r1", "metadata"].block == "title: A & b\r\nlanguage: en\r\noutlink: /n\r\n"
     assert web_archive.record_text(got).count() == 3
+    source = "sha1:" + base64.b32encode(hashlib.sha1(page.encode()).digest()).decode()
+    assert [by_kind["r1", kind].source_digest for kind in ("metadata", "conversion")] == [source] * 2
+    given = web_archive.derive_records(spark.createDataFrame([(*rows[0], "sha1:GIVEN")], (
+        "record_id string, target_uri string, warc_date string, headers map<string,string>, payload string, payload_digest string")))
+    assert all("X-Source-Payload-Digest: sha1:GIVEN\r\n" in r.record for r in web_archive.record_text(given).collect())
 
 
 def test_tool_calls_in_order(spark):
