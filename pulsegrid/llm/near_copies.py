@@ -7,10 +7,8 @@ documents whose sets are shared widely enough to be in any link go on.  They
 meet in the lists of their rarest shared shingles, overlaps are counted per
 fragment, and the counts are summed per pair.
 
-Identical sets are one set from the start.  In a list of thousands of near
-copies the members are first compared with the most typical one, then those left
-over with one member of the main group per list; pairs that by then belong to
-one group need no comparison, all others get one.
+Identical sets are one set from the start.  Which pairs on a list are compared
+is decided in :mod:`pulsegrid.llm.linking`.
 """
 
 from __future__ import annotations
@@ -19,33 +17,33 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.blocks import column_of, hash_words, mix, text_blocks, visible_words
+from pulsegrid.llm.linking import SKETCH_WORDS, linked_groups, named_groups, parity_words
 from pulsegrid.llm.lookup import pack, unpack
-from pulsegrid.llm.stages import read_corpus, written
+from pulsegrid.llm.stages import read_corpus, unused_name, written
 
 SHINGLE_WORDS = 5
 #: Two sets link when their intersection is at least this percentage of their union.
 MIN_PERCENT = 80
-#: Rounds in which a set outside its lists' usual group is compared with one member in each list.
-TRIALS = 2
 #: Parts of the shingle order in which the overlap of a pair is counted separately.
 OVERLAP_PARTS = 4
 
 
-def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text number of every distinct shingle, ordered by hash.
+def shingles(texts: pa.Array, length: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of every distinct shingle of ``length`` words, ordered by hash.
 
-    A text of fewer than five words has its whole sequence as one shingle.
+    A text of fewer words has its whole sequence as one shingle.
     """
     words, sizes = visible_words(texts, lower=True)
     hashes = hash_words(words)
     starts = np.cumsum(sizes) - sizes
     found, owners = [], []
-    for width in range(1, SHINGLE_WORDS + 1):
-        chosen = np.flatnonzero(sizes == width if width < SHINGLE_WORDS else sizes >= width)
+    for width in range(1, length + 1):
+        chosen = np.flatnonzero(sizes == width if width < length else sizes >= width)
         counts = sizes[chosen] - width + 1
         at = np.arange(counts.sum()) + np.repeat(starts[chosen] - np.cumsum(counts) + counts, counts)
         value = np.full(len(at), width, np.uint64)
@@ -134,29 +132,6 @@ def shared_shingles(docs: DataFrame, text: str = "text") -> DataFrame:
             .applyInArrow(share, "set long, n_shingles long, part int, shared array<long>, holders array<long>"))
 
 
-def connected(links: DataFrame, job: str) -> DataFrame:
-    """``member`` and ``label`` (smallest member reachable) of all ends of ``links`` (a, b).
-
-    Each round points every member at the smallest one it knows, then passes
-    that on to its larger neighbours; rounds end when nothing changes.
-    """
-    edges = written(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), job)
-    while True:
-        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-        large = (both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-                 .filter("a > b").distinct())
-        low = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(low, "a").select(F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b")).alias("a"),
-                                             F.col("m").alias("b")).distinct())
-        after = written(small, job)
-        if after.exceptAll(edges).isEmpty() and edges.exceptAll(after).isEmpty():
-            break
-        edges = after
-    labels = edges.select(F.col("a").alias("member"), F.col("b").alias("label"))
-    return labels.unionByName(labels.select(F.col("label").alias("member"), "label").distinct())
-
-
 def linked_sets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``member`` and ``label`` of every shingle set that links to another one."""
     needed = F.ceil(F.col("n_shingles") * MIN_PERCENT / 100)
@@ -169,10 +144,10 @@ def linked_sets(docs: DataFrame, text: str = "text") -> DataFrame:
     members = (parts.groupBy("set", "n_shingles", "n_shared").agg(
         F.sort_array(F.flatten(F.collect_list(F.arrays_zip("holders", "shared")))).alias("order"),
         (F.sum(F.aggregate("holders", F.lit(0).cast("long"), lambda a, b: a + b)) / F.col("n_shingles")).alias("typical"))
-        .select("set", "n_shingles", "typical", "n_shared", F.posexplode(F.slice(
-            "order", F.lit(1), (F.col("n_shared") - needed + 1).cast("int"))["shared"]).alias("at", "shingle"))
+        .select("set", F.col("n_shingles").alias("n"), "typical", "n_shared", F.posexplode(F.slice(
+            "order", F.lit(1), (F.col("n_shared") - needed + 1).cast("int"))["shared"]).alias("at", "list"))
         .withColumn("early", F.col("at") <= F.col("n_shared") - F.ceil(
-            F.col("n_shingles") * (2 * MIN_PERCENT) / (100 + MIN_PERCENT))).drop("at", "n_shared"))
+            F.col("n") * (2 * MIN_PERCENT) / (100 + MIN_PERCENT))).drop("at", "n_shared"))
     members = written(members, "rare-shingles")
 
     def links(pairs: DataFrame) -> DataFrame:
@@ -184,44 +159,26 @@ def linked_sets(docs: DataFrame, text: str = "text") -> DataFrame:
                 .filter(100 * F.col("both") >= MIN_PERCENT * (F.col("n_a") + F.col("n_b") - F.col("both")))
                 .select("a", "b"))
 
-    close = 100 * F.least("n_a", "n_b") >= MIN_PERCENT * F.greatest("n_a", "n_b")
-    one = members.select("shingle", F.col("set").alias("a"), F.col("n_shingles").alias("n_a"))
-    typical = members.groupBy("shingle").agg(F.max_by(
-        F.struct(F.col("set").alias("b"), F.col("n_shingles").alias("n_b")), F.struct("typical", "set")).alias("t"))
-    known = written(links(one.join(typical.select("shingle", "t.*"), "shingle").filter((F.col("a") != F.col("b")) & close)
-                          .drop("shingle").distinct()), "links")
-
-    def open_lists() -> DataFrame:
-        """Lists whose members are not all in one group yet, with their usual group."""
-        groups = connected(known, "groups")
-        labelled = members.join(groups, members["set"] == groups["member"], "left").select(
-            "shingle", "set", "n_shingles", "early", F.coalesce("label", "set").alias("label"))
-        usual = (labelled.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("n"))
-                 .groupBy("shingle").agg(F.max_by("label", F.struct("n", "label")).alias("usual"),
-                                         F.count(F.lit(1)).alias("labels")).filter("labels > 1").drop("labels"))
-        return written(labelled.join(usual, "shingle"), "open-lists")
-
-    outside = F.col("label") != F.col("usual")
-    for seed in range(TRIALS):
-        lists = open_lists()
-        trial = lists.filter(~outside).groupBy("shingle").agg(F.min_by(
-            F.struct(F.col("set").alias("b"), F.col("n_shingles").alias("n_b")),
-            F.xxhash64("shingle", "set", F.lit(seed))).alias("t"))
-        pairs = (lists.filter(outside).select("shingle", F.col("set").alias("a"), F.col("n_shingles").alias("n_a"))
-                 .join(trial, "shingle").select("a", "n_a", "t.*").filter(close).distinct())
-        known = written(known.unionByName(links(pairs)), "links")
-
-    lists = open_lists()
-    side = lambda end: [F.col(c).alias(f"{name}_{end}") for c, name in
-                        (("set", "set"), ("n_shingles", "n"), ("early", "early"), ("label", "label"))]
-    smaller = F.struct("n_a", "set_a") < F.struct("n_b", "set_b")
-    rest = (lists.select("shingle", *side("b")).join(lists.filter(outside).select("shingle", *side("a")), "shingle")
-            .filter((F.col("label_a") != F.col("label_b")) & close
-                    & F.when(smaller, F.col("early_a")).otherwise(F.col("early_b")))
-            .select(F.when(smaller, F.struct(F.col("set_a").alias("a"), F.col("set_b").alias("b"), "n_a", "n_b"))
-                    .otherwise(F.struct(F.col("set_b").alias("a"), F.col("set_a").alias("b"), F.col("n_b").alias("n_a"),
-                                        F.col("n_a").alias("n_b"))).alias("pair")).distinct().select("pair.*"))
-    return connected(known.unionByName(links(rest)), "groups")
+    return linked_groups(members, written(shared_sketches(parts), "sketches"), links, MIN_PERCENT)
+
+
+def shared_sketches(parts: DataFrame) -> DataFrame:
+    """The parity sketch of each set, made from the shingles it shares."""
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shared = batch.column("shared")
+            words = parity_words(shared.flatten().to_numpy().view(np.uint64),
+                                 pc.list_parent_indices(shared).to_numpy(), batch.num_rows)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("set"), batch.column("alone"), *(pa.array(np.ascontiguousarray(w)) for w in words.T)],
+                names=["set", "alone", *names])
+
+    names = [f"w{i}" for i in range(SKETCH_WORDS)]
+    return (parts.select("set", (F.col("n_shingles") - F.col("n_shared")).alias("alone"), "shared")
+            .mapInArrow(sketch, "set long, alone long, " + ", ".join(f"{name} long" for name in names))
+            .groupBy("set", "alone").agg(*(F.bit_xor(name).alias(name) for name in names))
+            .select("set", F.struct("alone", *names).alias("sketch")))
 
 
 def near_copy_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -233,12 +190,7 @@ def near_copy_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     a null key never names a group that has another key.
     """
     sets = written(document_sets(docs, text, key), "document-sets")
-    groups = linked_sets(docs, text)
-    labelled = (sets.filter("n_shingles > 0").join(groups, sets["set"] == groups["member"], "left")
-                .select(key, "n_shingles", F.coalesce("label", "set").alias("label")))
-    names = labelled.groupBy("label").agg(F.min(key).alias("component_id"))
-    return labelled.join(names, "label").select(key, "n_shingles", "component_id").unionByName(
-        sets.filter("n_shingles = 0").select(key, "n_shingles", F.col(key).alias("component_id")))
+    return named_groups(sets, linked_sets(docs, text), key)
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -252,7 +204,8 @@ def one_of_each_group(docs: DataFrame, text: str = "text", key: str = "doc_id")
     The one with the smallest key stays; documents without words all stay, but
     of rows with equal key and text only one does.
     """
-    named = docs.withColumn("_row", F.named_struct(F.lit("key"), F.col(key), F.lit("digest"), F.md5(text)))
-    groups = near_copy_groups(named, text, "_row")
-    kept = groups.filter(F.col("_row").eqNullSafe(F.col("component_id"))).select("_row").distinct()
-    return named.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    row = unused_name(docs, "row")
+    named = docs.withColumn(row, F.named_struct(F.lit("key"), F.col(key), F.lit("digest"), F.md5(text)))
+    groups = near_copy_groups(named, text, row)
+    kept = groups.filter(F.col(row).eqNullSafe(F.col("component_id"))).select(row).distinct()
+    return named.join(kept, row, "left_semi").dropDuplicates([row]).select(*docs.columns)
