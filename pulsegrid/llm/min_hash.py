@@ -36,6 +36,8 @@ PLACES = BANDS * BAND_PLACES
 SEEDS = mix(np.arange(1, PLACES + 1, dtype=np.uint64))
 #: Elements that visit their places at the same time; each needs PLACES bytes.
 ELEMENTS = 1 << 18
+#: Base-2 logarithm of the bits in the filter that picks texts for exact comparison (16 MB).
+FILTER_BITS = 27
 
 
 def signatures(hashes: np.ndarray, owner: np.ndarray, sets: int) -> np.ndarray:
@@ -92,12 +94,27 @@ def signed_documents(docs: DataFrame, text: str, key: str) -> DataFrame:
             .mapInArrow(sign, f"key {kind}, digest long, set long, n_shingles long, bands array<long>, sketch {SKETCH_TYPE}"))
 
 
-def full_sets(docs: DataFrame, text: str) -> DataFrame:
-    """``set`` and ``shingles`` of every different set among ``docs``."""
+def marked_bits(digests: DataFrame) -> np.ndarray:
+    """One bit for every value that the low :data:`FILTER_BITS` bits of a digest take, in 64-bit words."""
+    slot = F.col("digest").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    marks = (digests.groupBy(F.shiftright(slot, 6).cast("int").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(digest & 63 AS int))")).alias("bits")).toArrow())
+    words = np.zeros(1 << (FILTER_BITS - 6), np.int64)
+    words[marks.column("word").to_numpy()] = marks.column("bits").to_numpy()
+    return words.view(np.uint64)
+
+
+def full_sets(docs: DataFrame, text: str, digests: DataFrame) -> DataFrame:
+    """``set`` and ``shingles`` of the texts named by ``digests``, and of few others.
+
+    Texts are picked by a filter of fixed size where they are read, so that they
+    need no shuffle.
+    """
+    marks = marked_bits(digests)
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, text):
-            hashes, owner = shingles(column_of(block, text), SHINGLE_WORDS)
+        for block in text_blocks(picked(batches), "text"):
+            hashes, owner = shingles(column_of(block, "text"), SHINGLE_WORDS)
             names, sizes = set_names(hashes, owner, block.num_rows)
             order = np.argsort(owner, kind="stable")
             whole = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)].astype(np.int32)),
@@ -107,7 +124,13 @@ def full_sets(docs: DataFrame, text: str) -> DataFrame:
                 some = pa.array(one_each[start:start + 1000])
                 yield pa.RecordBatch.from_arrays([pa.array(names).take(some), whole.take(some)], names=["set", "shingles"])
 
-    return docs.select(text).mapInArrow(cut, "set long, shingles array<long>").dropDuplicates(["set"])
+    def picked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slot = batch.column("digest").to_numpy().view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
+            yield batch.filter(pa.array((marks[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1))
+
+    return (docs.select(F.col(text).alias("text"), F.xxhash64(text).alias("digest"))
+            .mapInArrow(cut, "set long, shingles array<long>").dropDuplicates(["set"]))
 
 
 def near_copy_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -129,8 +152,7 @@ def near_copy_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -
     linkable = written(on_lists.groupBy("set", "digest").agg(F.sum("holders").alias("typical")), "linkable-sets")
     members = on_lists.join(linkable.select("set", "typical"), "set").select(
         "list", "set", "n", "typical", F.lit(True).alias("early"))
-    texts = docs.select(text).join(linkable.select("digest").distinct(), F.xxhash64(text) == F.col("digest"), "left_semi")
-    whole = written(full_sets(texts, text), "full-sets")
+    whole = written(full_sets(docs, text, linkable), "full-sets")
     sketches = signed.select("set", "sketch").join(linkable, "set", "left_semi").dropDuplicates(["set"])
 
     def links(pairs: DataFrame) -> DataFrame:
