@@ -101,7 +101,7 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
 # Pass 3 walks each chunk from its real entry and emits the chain elements.
 
 
-def _next_index(t: np.ndarray, gap: int) -> np.ndarray:
+def next_index(t: np.ndarray, gap: int) -> np.ndarray:
     return np.searchsorted(t, t + gap, side="right")
 
 
@@ -115,7 +115,7 @@ def _exit_index(nxt: np.ndarray) -> np.ndarray:
     return f
 
 
-def _walk_members(nxt: np.ndarray, start: int, n: int) -> np.ndarray:
+def chain_members(nxt: np.ndarray, start: int, n: int) -> np.ndarray:
     """Indexes of the chain entered at ``start``.
 
     Where consecutive elements each jump to the very next one, the whole run
@@ -215,7 +215,7 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
                 tt, _ = distinct_arrays(row)
                 n = len(tt)
                 chunk = int(row["__chunk"])
-                nxt = _next_index(tt, eff_gap)
+                nxt = next_index(tt, eff_gap)
                 exits = _exit_index(nxt)
                 # Any earlier chain element lies before the chunk start, so
                 # only elements up to the first one past (chunk start - 1 +
@@ -286,14 +286,14 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
             for _, row in pdf.iterrows():
                 tt, keep = distinct_arrays(row)
                 n = len(tt)
-                nxt = _next_index(tt, eff_gap)
+                nxt = next_index(tt, eff_gap)
                 offset = int(row["offset"])
                 if bool(row["has_entry"]):
                     prev_t, prev_rank = int(row["entry_t"]), int(row["entry_rank"])
                     i = int(np.searchsorted(tt, prev_t + eff_gap, side="right"))
                 else:
                     prev_t, prev_rank, i = None, None, 0
-                picked = _walk_members(nxt, i, n)
+                picked = chain_members(nxt, i, n)
                 m = len(picked)
                 prev_ts = np.zeros(m, dtype=np.int64)
                 prev_ranks = np.zeros(m, dtype=np.int64)

@@ -49,6 +49,12 @@ def counter_rates(host_counters: DataFrame, scales=COUNTER_SCALES,
     order = ["sampled_at", "bytes_recv", "bytes_sent", "read_bytes", "write_bytes"]
     rows = host_counters.withColumn("__chunk", chunk_of_timestamp(F.col("sampled_at")))
     prev = with_neighbour(rows, ["host"], order, "__chunk", ["sampled_at", *counters], distinct=True)
+    return rates_since_previous(prev, scales, keep_counters)
+
+
+def rates_since_previous(samples: DataFrame, scales=COUNTER_SCALES, keep_counters: bool = False) -> DataFrame:
+    """Rates from each sample and the ``prev_`` columns of the one before it,
+    as :func:`counter_rates` describes them."""
     elapsed = (_micros(F.col("sampled_at")) - _micros(F.col("prev_sampled_at"))) / F.lit(1e6)
     out = [F.col("host"), F.col("sampled_at"), F.col("cpu_pct").alias("c"),
            F.col("mem_pct").alias("vm")]
@@ -64,8 +70,8 @@ def counter_rates(host_counters: DataFrame, scales=COUNTER_SCALES,
         reset = reset | d
     out.append(F.coalesce(reset, F.lit(False)).alias("reset"))
     if keep_counters:
-        out.extend(F.col(c) for c in counters)
-    return prev.select(*out)
+        out.extend(F.col(counter) for _, counter, _ in scales)
+    return samples.select(*out)
 
 
 def _lad_active(session: Column, polled_at: Column, active_seconds: int) -> Column:

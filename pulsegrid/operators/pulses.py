@@ -11,6 +11,8 @@ into hourly chunks so no meter is processed in a single task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,13 +123,15 @@ def silence_alerts(pulse_log: DataFrame, as_of, threshold_s: int = SILENCE_SECON
     return closed.unionByName(open_).filter(F.col("gap_seconds") > F.lit(float(threshold_s)))
 
 
-def readings_from_windows(win: DataFrame, pulses_per_kwh: int = U.PULSES_PER_KWH) -> DataFrame:
+def readings_from_windows(win: DataFrame, pulses_per_kwh: int = U.PULSES_PER_KWH,
+                          keep: Sequence[str] = ()) -> DataFrame:
     """Pulse-log rows from closed windows: the closing second as a UTC
-    timestamp, counts, spans and the energy rate ``ws``."""
+    timestamp, counts, spans and the energy rate ``ws``.  ``keep`` names
+    columns of the windows to return as well."""
     ts = F.timestamp_seconds(F.floor(F.col("close_ns") / F.lit(1_000_000_000)))
     return win.select("meter_id", ts.alias("ts"), "pulse_count", "time_span",
                       U.energy_rate_ws(F.col("pulse_count"), F.col("time_span"),
-                                       pulses_per_kwh).alias("ws"))
+                                       pulses_per_kwh).alias("ws"), *keep)
 
 
 def capture_readings(edges: DataFrame, debounce_ns: int = DEBOUNCE_NS,

@@ -1,19 +1,4 @@
-"""Live power history from a stream of pulse-log readings.
-
-The version without a lateness limit is
-:func:`pulsegrid.streaming.stateful.live_history_stream`; :func:`live_view`
-turns its changelog into watts.  The
-two aggregations below do the same with Spark's stream-wide watermark, for
-streams whose devices share one clock:
-
-* 10-minute buckets per meter: pulse and span sums, kept in Spark's state
-  until the watermark passes them, emitted in update mode as they change;
-* the current reading per meter: a ``max_by`` over (time, pulses, -span).
-
-Both write changelog sinks (see :mod:`pulsegrid.streaming.sinks`); the
-latest row per key is the live view.  Sums are exact integers, so the view
-equals the batch history over the same rows.
-"""
+"""The live power view over the changelog of a stream of readings."""
 
 from __future__ import annotations
 
@@ -22,44 +7,9 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions import units as U
 
-BUCKET_KEYS = ("meter_id", "bucket_start")
-
-
-def bucket_updates(readings: DataFrame, lateness: str = "30 days", grain: str = "10 minutes"
-                   ) -> DataFrame:
-    """Per meter and bucket: pulse and span sums, updated as rows arrive."""
-    return (readings.withWatermark("ts", lateness)
-            .groupBy("meter_id", F.window("ts", grain).alias("w"))
-            .agg(F.sum("pulse_count").alias("pulses"), F.sum("time_span").alias("span_ns"))
-            .select("meter_id", F.col("w.start").alias("bucket_start"), "pulses", "span_ns"))
-
-
-def current_updates(readings: DataFrame) -> DataFrame:
-    """Per meter: the newest reading (ties: more pulses, then shorter span)."""
-    return (readings.groupBy("meter_id")
-            .agg(F.max_by(F.struct("ts", "pulse_count", "time_span"),
-                          F.struct(F.col("ts"), F.col("pulse_count"),
-                                   (-F.col("time_span")).alias("neg_span"))).alias("r"))
-            .select("meter_id", F.col("r.ts").alias("ts"), F.col("r.pulse_count").alias("pulse_count"),
-                    F.col("r.time_span").alias("time_span")))
-
-
-def live_view(buckets: DataFrame, current: DataFrame | None = None,
-              pulses_per_kwh: int = U.PULSES_PER_KWH) -> DataFrame:
-    """The live view ``meter_id, kind, bucket_start, watts`` (2 decimals).
 
-    Either the latest rows of the stateful changelog (``kind, pulses,
-    span_ns`` per key) alone, or the latest bucket rows and current rows of
-    the two aggregations.
-    """
-    if current is None:
-        return buckets.select("meter_id", "kind", "bucket_start",
-                              U.round_half_even(U.mean_watts(F.col("pulses"), F.col("span_ns"),
-                                                             pulses_per_kwh), 2).alias("watts"))
-    b = buckets.select("meter_id", F.lit("bucket").alias("kind"), "bucket_start",
-                       U.round_half_even(U.mean_watts(F.col("pulses"), F.col("span_ns"),
-                                                      pulses_per_kwh), 2).alias("watts"))
-    c = current.select("meter_id", F.lit("current").alias("kind"), F.col("ts").alias("bucket_start"),
-                       U.round_half_even(U.reading_watts(F.col("pulse_count"), F.col("time_span"),
-                                                         pulses_per_kwh), 2).alias("watts"))
-    return b.unionByName(c)
+def live_view(changes: DataFrame, pulses_per_kwh: int = U.PULSES_PER_KWH) -> DataFrame:
+    """``meter_id, kind, bucket_start, watts`` (2 decimals) from the latest rows that
+    :func:`pulsegrid.streaming.stateful.live_history_stream` gave per key."""
+    watts = U.round_half_even(U.mean_watts(F.col("pulses"), F.col("span_ns"), pulses_per_kwh), 2)
+    return changes.select("meter_id", "kind", "bucket_start", watts.alias("watts"))

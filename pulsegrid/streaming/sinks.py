@@ -12,7 +12,7 @@ Two sink shapes are used:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,11 +31,13 @@ def start_append(df: DataFrame, path: str, checkpoint: str, name: str | None = N
 
 
 def start_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
-                    available_now: bool = True) -> StreamingQuery:
+                    available_now: bool = True,
+                    prepare: Callable[[DataFrame, int], DataFrame] | None = None) -> StreamingQuery:
     """Write each micro-batch's rows to ``path/batch_id=<n>``, idempotently.
 
     A replayed batch whose folder is complete is skipped; an incomplete
     folder left by a failed attempt of the same batch is written again.
+    ``prepare`` gets each micro-batch and its number, and returns what to write.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         folder = f"{path}/batch_id={batch_id}"
@@ -44,7 +46,7 @@ def start_changelog(df: DataFrame, path: str, checkpoint: str, output_mode: str
         done = jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")
         if done.getFileSystem(conf).exists(done):
             return
-        batch.write.mode("overwrite").parquet(folder)
+        (prepare(batch, batch_id) if prepare else batch).write.mode("overwrite").parquet(folder)
 
     writer = (df.writeStream.outputMode(output_mode).foreachBatch(write)
               .option("checkpointLocation", checkpoint))

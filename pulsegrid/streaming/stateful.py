@@ -1,209 +1,87 @@
-"""Per-key stateful stream operators.
-
-Counter rates, pulse capture and silence alerts depend on the exact order of
-a device's rows, and rows arrive late.  Spark's watermark is one value for
-the whole stream, but devices report on their own clocks and backlogs, so
-lateness is tracked **per key** here: a key's row is final once that key
-has seen a row at least ``lateness`` later.  Final rows are processed in
-order, exactly as the batch operators do, and only final results are
-emitted, so every output row is emitted once.  Rows arriving after their
-place was finalised are dropped.
-
-State per key is small: the pending (not yet final) rows, which span at
-most ``lateness`` of that key's time, plus a few scalars carried from the
-last final row.  ``applyInPandasWithState`` keeps it in the checkpoint, so a
-restarted query resumes where it stopped.
+"""Stream operators over device rows that arrive in any order.
+
+Each gives what its batch counterpart gives on the rows read so far.  A late
+row, however late, corrects earlier results: outputs are changes, and the latest
+row per key counts (see :func:`pulsegrid.streaming.sinks.read_changelog`).
+State is kept per device in the query's checkpoint, so a restarted query
+resumes where it stopped.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulsegrid.functions import units as U
-from pulsegrid.operators.hosts import COUNTER_SCALES
-from pulsegrid.operators.pulses import DEBOUNCE_NS, SILENCE_SECONDS, WINDOW_NS
+from pulsegrid.functions.sequence import MICROS_PER_DAY, NANOS_PER_HOUR
+from pulsegrid.operators.hosts import COUNTER_SCALES, rates_since_previous
+from pulsegrid.operators.pulses import DEBOUNCE_NS, SILENCE_SECONDS, WINDOW_NS, readings_from_windows
+from pulsegrid.streaming.series import closed_windows_stream, with_neighbour_stream
 
-_STATE = T.StructType([T.StructField("blob", T.StringType())])
+# -- counter rates ------------------------------------------------------------
 
+_COUNTERS = ("bytes_recv", "bytes_sent", "read_bytes", "write_bytes")
+#: Changelog key: a distinct host sample.
+RATE_KEYS = ("host", "sampled_at", "c", "vm", *_COUNTERS)
 
-def _micros(series: pd.Series) -> np.ndarray:
-    s = pd.to_datetime(series)
-    if getattr(s.dt, "tz", None) is not None:
-        s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-    return s.astype("datetime64[us]").astype("int64").to_numpy()
 
+def counter_rates_stream(samples: DataFrame) -> DataFrame:
+    """Counter rates per host sample, equal to :func:`pulsegrid.operators.hosts.counter_rates`.
 
-def _stamp(micros: list[int]) -> pd.Series:
-    return pd.Series(np.asarray(micros, dtype="int64").astype("datetime64[us]"))
+    A late sample gets its own rates and changes those of the sample after it.
+    The raw counters are returned as part of the key, :data:`RATE_KEYS`.
+    """
+    rows = samples.withColumn("t", F.unix_micros("sampled_at"))
+    linked = with_neighbour_stream(rows, "host", ["t", *_COUNTERS, "cpu_pct", "mem_pct"], MICROS_PER_DAY)
+    return rates_since_previous(linked.withColumns({
+        "sampled_at": F.timestamp_micros("t"), "prev_sampled_at": F.timestamp_micros("prev_t")}), COUNTER_SCALES, True)
 
 
-def _load(state: GroupState, default: dict) -> dict:
-    return json.loads(state.get[0]) if state.exists else dict(default)
+def current_rates(changes: DataFrame) -> DataFrame:
+    """The columns of the batch operator from the latest row per sample."""
+    return changes.drop(*_COUNTERS)
 
 
-def _save(state: GroupState, value: dict) -> None:
-    state.update((json.dumps(value),))
+# -- pulse capture --------------------------------------------------------------
 
+#: Changelog key: the pulse that closes a reading.
+READING_KEYS = ("meter_id", "close_ns")
 
-# -- counter rates ------------------------------------------------------------
 
-COUNTER_RATE_SCHEMA = ("host string, sampled_at timestamp, c double, vm double, ni double, "
-                       "no double, dr double, dw double, reset boolean")
-
-
-def counter_rates_stream(samples: DataFrame, lateness_seconds: float = 86_400.0) -> DataFrame:
-    """Streaming counter rates per host, equal row for row to the batch
-    :func:`pulsegrid.operators.hosts.counter_rates` once rows are final."""
-    lateness = int(lateness_seconds * 1_000_000)
-    scales = [(c, s) for _, c, s in COUNTER_SCALES]
-
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        st = _load(state, {"last": None, "pending": [], "max": None})
-        pending = {tuple(r) for r in st["pending"]}
-        last = tuple(st["last"]) if st["last"] is not None else None
-        top = st["max"]
-        for pdf in pdfs:
-            t = _micros(pdf["sampled_at"])
-            cols = [pdf[c].astype("int64").to_numpy() for c, _ in scales]
-            for i in range(len(pdf)):
-                row = (int(t[i]), *[int(c[i]) for c in cols],
-                       float(pdf["cpu_pct"].iloc[i]), float(pdf["mem_pct"].iloc[i]))
-                if last is not None and row[:5] <= tuple(last[:5]):
-                    continue  # its place is already final
-                pending.add(row)
-                top = row[0] if top is None else max(top, row[0])
-        ready = sorted(r for r in pending if r[0] < top - lateness)
-        out = []
-        for row in ready:
-            if last is None:
-                rates, reset = [None] * 4, False
-            else:
-                elapsed = (row[0] - last[0]) / 1e6
-                diffs = [row[1 + i] - last[1 + i] for i in range(4)]
-                rates = [0.0 if elapsed == 0 else float(d) * scales[i][1] / elapsed
-                         for i, d in enumerate(diffs)]
-                reset = any(d < 0 for d in diffs)
-            out.append((row[0], row[5], row[6], *rates, reset))
-            last = row
-        pending -= set(ready)
-        _save(state, {"last": list(last) if last is not None else None,
-                      "pending": [list(r) for r in sorted(pending)], "max": top})
-        if out:
-            frame = pd.DataFrame(out, columns=["t", "c", "vm", "ni", "no", "dr", "dw", "reset"])
-            frame.insert(0, "sampled_at", _stamp(frame.pop("t").tolist()))
-            frame.insert(0, "host", key[0])
-            yield frame
-
-    return samples.groupBy("host").applyInPandasWithState(
-        step, COUNTER_RATE_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout)
+def pulse_capture_stream(edges: DataFrame, debounce_ns: int = DEBOUNCE_NS, min_span_ns: int = WINDOW_NS,
+                         pulses_per_kwh: int = U.PULSES_PER_KWH, chunk_ns: int = NANOS_PER_HOUR) -> DataFrame:
+    """Readings from raw edges, equal to :func:`pulsegrid.operators.pulses.capture_readings`.
 
+    A reading is given as soon as its closing pulse is read.  Late edges may
+    move windows; readings that no longer hold come again with ``removed`` true.
+    """
+    windows = closed_windows_stream(edges, debounce_ns, min_span_ns, chunk_ns)
+    return readings_from_windows(windows, pulses_per_kwh, keep=("close_ns", "removed"))
+
+
+def current_readings(changes: DataFrame) -> DataFrame:
+    """The readings that hold, from the latest row per closing pulse."""
+    return changes.filter(~F.col("removed")).drop("close_ns", "removed")
+
+
+# -- silences ---------------------------------------------------------------------
+
+#: Changelog key: the reading that ends a gap.
+GAP_KEYS = ("meter_id", "silent_until")
+
+
+def silence_alerts_stream(readings: DataFrame) -> DataFrame:
+    """The gap before each reading of a meter, given again when a late reading shortens it."""
+    times = readings.select("meter_id", F.unix_micros("ts").alias("t"))
+    return with_neighbour_stream(times, "meter_id", ["t"], MICROS_PER_DAY).select(
+        "meter_id", F.timestamp_micros("prev_t").alias("silent_from"), F.timestamp_micros("t").alias("silent_until"),
+        ((F.col("t") - F.col("prev_t")) / F.lit(1e6)).alias("gap_seconds"))
 
-# -- pulse capture --------------------------------------------------------------
 
-READING_SCHEMA = "meter_id string, ts timestamp, pulse_count long, time_span long, ws double"
-
-
-def pulse_capture_stream(edges: DataFrame, lateness_ns: int = 4 * 3_600_000_000_000,
-                         debounce_ns: int = DEBOUNCE_NS, min_span_ns: int = WINDOW_NS,
-                         pulses_per_kwh: int = U.PULSES_PER_KWH) -> DataFrame:
-    """Streaming readings from raw edges: the same debounce, level filter,
-    window rule and counting as :func:`pulsegrid.operators.pulses.capture_readings`.
-    A reading is emitted once its closing pulse is final; the open window is
-    kept in state."""
-    wh_per_pulse = U.wh_per_pulse(pulses_per_kwh)
-
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        st = _load(state, {"pending": {}, "max": None, "done": None, "acc": None,
-                           "start": None, "count": 0})
-        pending = {int(k): v for k, v in st["pending"].items()}
-        top, done = st["max"], st["done"]
-        for pdf in pdfs:
-            ns = pdf["edge_ns"].astype("int64").to_numpy()
-            lv = pdf["level"].astype("int64").to_numpy()
-            for e, level in zip(ns.tolist(), lv.tolist()):
-                if done is not None and e <= done:
-                    continue
-                pending[e] = min(level, pending.get(e, level))
-                top = e if top is None else max(top, e)
-        ready = sorted(e for e in pending if e < top - lateness_ns)
-        acc, start, count = st["acc"], st["start"], st["count"]
-        out = []
-        for e in ready:
-            level = pending.pop(e)
-            done = e
-            if acc is not None and e - acc < debounce_ns:
-                continue
-            acc = e
-            if level != 0:
-                continue
-            if start is None:
-                start, count = e, 2
-            elif e - start > min_span_ns:
-                span = e - start
-                out.append((e // 1_000_000_000 * 1_000_000, count, span,
-                            wh_per_pulse * count / (span / 1e9)))
-                start, count = e, 0
-            else:
-                count += 1
-        _save(state, {"pending": {str(k): v for k, v in pending.items()}, "max": top,
-                      "done": done, "acc": acc, "start": start, "count": count})
-        if out:
-            frame = pd.DataFrame(out, columns=["t", "pulse_count", "time_span", "ws"])
-            frame.insert(0, "ts", _stamp(frame.pop("t").tolist()))
-            frame.insert(0, "meter_id", key[0])
-            yield frame
-
-    return edges.groupBy("meter_id").applyInPandasWithState(
-        step, READING_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-# -- silence alerts ---------------------------------------------------------------
-
-GAP_SCHEMA = "meter_id string, silent_from timestamp, silent_until timestamp, gap_seconds double"
-
-
-def silence_alerts_stream(readings: DataFrame, lateness_seconds: float = 4 * 86_400.0,
-                          threshold_seconds: float = SILENCE_SECONDS) -> DataFrame:
-    """Closed silent stretches per meter (both ends final), equal to the
-    batch :func:`pulsegrid.operators.pulses.silence_alerts` rows that are
-    not open."""
-    lateness = int(lateness_seconds * 1_000_000)
-
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        st = _load(state, {"pending": [], "max": None, "last": None})
-        pending = set(st["pending"])
-        top, last = st["max"], st["last"]
-        for pdf in pdfs:
-            for t in _micros(pdf["ts"]).tolist():
-                if last is not None and t <= last:
-                    continue
-                pending.add(t)
-                top = t if top is None else max(top, t)
-        ready = sorted(t for t in pending if t < top - lateness)
-        out = []
-        for t in ready:
-            if last is not None and (t - last) / 1e6 > threshold_seconds:
-                out.append((last, t, (t - last) / 1e6))
-            last = t
-        pending -= set(ready)
-        _save(state, {"pending": sorted(pending), "max": top, "last": last})
-        if out:
-            frame = pd.DataFrame(out, columns=["a", "b", "gap_seconds"])
-            frame.insert(0, "silent_until", _stamp(frame.pop("b").tolist()))
-            frame.insert(0, "silent_from", _stamp(frame.pop("a").tolist()))
-            frame.insert(0, "meter_id", key[0])
-            yield frame
-
-    return readings.groupBy("meter_id").applyInPandasWithState(
-        step, GAP_SCHEMA, _STATE, "append", GroupStateTimeout.NoTimeout)
+def closed_silences(changes: DataFrame, threshold_seconds: float = SILENCE_SECONDS) -> DataFrame:
+    """Gaps longer than the threshold, from the latest row per reading; equal to the rows of
+    :func:`pulsegrid.operators.pulses.silence_alerts` that are not open."""
+    return changes.filter(F.col("gap_seconds") > float(threshold_seconds))
 
 
 # -- live history -------------------------------------------------------------
