@@ -9,6 +9,8 @@ either a candidate row or a reject with a reason.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -159,17 +161,25 @@ def first_per_key(rows: DataFrame, order: Column | str = "arrival") -> DataFrame
     return picked.select(*KEY, *[F.col(f"__v.{c}").alias(c) for c in value_cols])
 
 
-def new_keys_only(rows: DataFrame, existing: DataFrame) -> DataFrame:
+def touched_days(rows: DataFrame) -> Column | None:
+    """A condition that holds in the (table, day) partitions of ``rows`` only; None without rows.
+
+    The tables and days are literals, one list of days per table, so a scan of
+    the store lists no other partition.
+    """
+    touched = rows.groupBy("table_name").agg(F.collect_set("event_day").alias("days")).collect()
+    parts = [(F.col("table_name") == r.table_name) & F.col("event_day").isin(sorted(r.days)) for r in touched]
+    return reduce(Column.__or__, parts) if parts else None
+
+
+def new_keys_only(rows: DataFrame, existing: DataFrame, touched: Column | None = None) -> DataFrame:
     """Rows whose store key is not in ``existing``.
 
-    ``existing`` is first cut to the (table, day) partitions the new rows
-    touch; with a store partitioned by ``table_name, event_day`` that semi
-    join lets Spark skip untouched partitions at the scan.
+    ``touched`` (see :func:`touched_days`) limits the keys read from
+    ``existing`` to the partitions that the rows fall into.
     """
-    touched = rows.select("table_name", "event_day").distinct()
-    existing_keys = (existing.select(*KEY, "event_day")
-                     .join(touched, on=["table_name", "event_day"], how="left_semi"))
-    return rows.join(existing_keys, on=[*KEY, "event_day"], how="left_anti")
+    keys = existing.select(*KEY, "event_day")
+    return rows.join(keys if touched is None else keys.filter(touched), on=[*KEY, "event_day"], how="left_anti")
 
 
 def staged_items(messages: DataFrame) -> DataFrame:

@@ -7,8 +7,11 @@ after the tables; the tests compare the two.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulsegrid.operators import hosts as H
+from pulsegrid.session import work_dir
+from pulsegrid.sources import store as ST
 from pulsegrid.sources.tables import read_table
 
 
@@ -126,14 +129,21 @@ WHERE NOT EXISTS (SELECT 1 FROM tr t WHERE t.host = p.host AND t.sampled_at = p.
 """
 
 
+def _stored(spark: SparkSession, events: DataFrame, job: str) -> DataFrame:
+    """``events`` appended to this run's store and read back from it."""
+    store = work_dir(spark, job) + "/store"
+    ST.keyed_append(spark, events, None, store, store + "-batch-0", F.to_json("metrics"))
+    return ST.read_store(spark, store).select("table_name", "event_date", "data_type", "metrics")
+
+
 def host_monitor_events(spark: SparkSession, root: str) -> DataFrame:
-    """The Linux collector's events rows: counter rates and session counts."""
-    return H.host_monitor_events(read_table(spark, root, "host_counters"),
-                                 read_table(spark, root, "session_polls"))
+    """The Linux collector's events rows, as stored: counter rates and session counts."""
+    return _stored(spark, H.host_monitor_events(read_table(spark, root, "host_counters"),
+                                                read_table(spark, root, "session_polls")), "host-monitor")
 
 
 def host_snapshot_events(spark: SparkSession, root: str) -> DataFrame:
-    """The Windows agent's server_stats rows: gauges, network and GPU totals per poll."""
-    return H.host_snapshot_events(read_table(spark, root, "perf_samples"),
-                                  read_table(spark, root, "nic_samples"),
-                                  read_table(spark, root, "gpu_samples"))
+    """The Windows agent's server_stats rows, as stored: gauges, network and GPU totals per poll."""
+    return _stored(spark, H.host_snapshot_events(read_table(spark, root, "perf_samples"),
+                                                 read_table(spark, root, "nic_samples"),
+                                                 read_table(spark, root, "gpu_samples")), "host-snapshot")

@@ -148,12 +148,11 @@ WHERE p.keep_days IS NULL
 
 
 def retention_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """Expire rows by policy into a compact new store and report per table."""
+    """Expire stored rows by policy, compact the rest in place and report per table."""
     base = work_dir(spark, "retention-sweep")
     store = base + "/store"
     ST.write_rows(ST.to_store_rows(_telemetry(spark, root)), store)
-    return ST.retention_sweep(spark, store, read_table(spark, root, "retention_policy"), AS_OF,
-                              base + "/store-swept")
+    return ST.retention_sweep(spark, store, read_table(spark, root, "retention_policy"), AS_OF)
 
 
 def compact(spark: SparkSession, root: str) -> DataFrame:
@@ -162,7 +161,7 @@ def compact(spark: SparkSession, root: str) -> DataFrame:
     store = base + "/store"
     rows = ST.to_store_rows(_telemetry(spark, root))
     ST.write_rows(rows.repartition(8), store)
-    return ST.compact(spark, store, base + "/store-compacted")
+    return ST.compact(spark, store)
 
 
 def pulse_log_view(spark: SparkSession, root: str) -> DataFrame:

@@ -5,27 +5,32 @@ columns ``event_date, data_type, data, metrics``.  The layout gives partition
 pruning on table and day; files are written sorted by time so Parquet
 min/max statistics prune inside a day.
 
-Writes append new files.  Rewrites (compaction, retention sweeps) never touch
-the source store: they write a complete new store in a staging folder, and
-only when it is complete rename it to its final name.  Retiring the old
-store is left to the caller.
+Writes append new files.  Rewrites (compaction, expiry) write the new content
+of the partitions they change to a staging folder inside the store, and only
+when that is complete swap it in, partition by partition; whoever reads the
+store's path then reads the new files.  A swap that was interrupted is finished
+by the next write.  The old files are moved to ``_retired`` and left there for
+the store's keeper to delete.
+
+Expired rows leave the store's tables, but their keys stay in ``_expired_keys``,
+so a message that is delivered again after its rows expired is not stored again.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.payload import numeric_metrics
 from pulsegrid.operators import ingest as I
-from pulsegrid.operators.ingest import KEY, first_per_key, new_keys_only, store_table_name
+from pulsegrid.operators.ingest import KEY, first_per_key, new_keys_only, store_table_name, touched_days
 from pulsegrid.schemas import STORED_TELEMETRY
 
 PARTITIONS = ("table_name", "event_day")
-#: Largest policy table broadcast to every task (one row per table name).
-MAX_POLICY_ROWS = 100_000
 #: Rows per output file when rewriting a store.
 ROWS_PER_FILE = 2_000_000
 
@@ -44,9 +49,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename a folder this run wrote (the swap step of a staged rewrite)."""
+    """Rename a folder, making the folder that it moves to."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
+    fs.mkdirs(d.getParent())
     if not fs.rename(s, d):
         raise RuntimeError(f"could not rename {src} to {dst}")
 
@@ -69,9 +75,12 @@ def write_rows(df: DataFrame, root: str, mode: str = "append") -> None:
     partition is written by one task (or a few, for a large day) as sorted
     files, instead of every task writing a small file into every partition.
     """
-    # An explicit count keeps adaptive execution from folding a small batch
-    # that spans many days into one task that opens every file in turn.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit number of tasks keeps adaptive execution from folding a small
+    # batch that spans many days into one task that opens every file in turn.
+    rows = df.count()
+    few = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + rows // 1000)
+    n = max(few, -(-rows // ROWS_PER_FILE))
+    finish_swaps(df.sparkSession, root)
     (df.select(*[f.name for f in STORED_TELEMETRY.fields])
      .repartitionByRange(n, *PARTITIONS, "event_date")
      .sortWithinPartitions(*PARTITIONS, "event_date")
@@ -123,22 +132,37 @@ def append_new(spark: SparkSession, rows: DataFrame, root: str, batch_dir: str)
     return batch
 
 
-def keyed_append(spark: SparkSession, new: DataFrame, existing: DataFrame, root: str,
+def keyed_append(spark: SparkSession, new: DataFrame, existing: DataFrame | None, root: str,
                  batch_dir: str, order: Column) -> DataFrame:
     """Append ``new`` so each store key is stored once, first write winning.
 
-    Keys already in ``existing`` are skipped; among new rows sharing a key
+    Keys already in the store or in ``existing`` are skipped; among new rows sharing a key
     the smallest ``order`` wins.  Returns the rows appended.
     """
     shaped = to_store_rows(new, (order.alias("__order"),))
     firsts = first_per_key(shaped, "__order")
-    fresh = new_keys_only(firsts, existing.select(*KEY, "event_day"))
+    fresh = new_keys_only(firsts, known_keys(spark, root, existing), touched_days(shaped))
     return append_new(spark, fresh.select(*[f.name for f in STORED_TELEMETRY.fields]), root,
                       batch_dir)
 
 
+def known_keys(spark: SparkSession, root: str, existing: DataFrame | None = None) -> DataFrame:
+    """Keys of all rows that are or were in the store, and of ``existing``."""
+    keys = [spark.createDataFrame([], _KEY_SCHEMA)]
+    if path_exists(spark, root):
+        finish_swaps(spark, root)
+        keys.append(read_store(spark, root).select(*KEY, "event_day"))
+    if path_exists(spark, root + EXPIRED_KEYS):
+        keys.append(spark.read.schema(_KEY_SCHEMA).option("basePath", root + EXPIRED_KEYS).parquet(root + EXPIRED_KEYS)
+                    .select(*KEY, "event_day"))
+    if existing is not None:
+        keys.append(existing.select(*KEY, "event_day"))
+    return reduce(DataFrame.unionByName, keys)
+
+
 def ingest_batch(spark: SparkSession, messages: DataFrame, root: str, batch_dir: str,
-                 quarantine_dir: str, existing: DataFrame | None = None) -> DataFrame:
+                 quarantine_dir: str, existing: DataFrame | None = None,
+                 cutoffs_of: Callable[[DataFrame], dict[str, int]] | None = None) -> DataFrame:
     """Ingest one batch of messages into the store at ``root``.
 
     1. Parse every body once and write all items with their reject reason
@@ -156,72 +180,66 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, root: str, batch_dir:
     nothing is stored twice.  Returns the batch's new rows.
 
     ``existing`` adds rows stored elsewhere (for example an older store
-    that this one extends) to the keys checked.
+    that this one extends) to the keys checked.  ``cutoffs_of`` gets the parsed
+    items and returns the time per table (microseconds since 1970) before which rows are expired: new
+    rows older than that leave only their key.
     """
     items_dir, rows_dir = batch_dir + "/items", batch_dir + "/rows"
     fields = [f.name for f in STORED_TELEMETRY.fields]
-
-    def stored_keys() -> DataFrame | None:
-        parts = []
-        if path_exists(spark, root):
-            parts.append(read_store(spark, root).select(*KEY, "event_day"))
-        if existing is not None:
-            parts.append(existing.select(*KEY, "event_day"))
-        if not parts:
-            return None
-        out = parts[0]
-        for extra in parts[1:]:
-            out = out.unionByName(extra)
-        return out
-
-    if path_exists(spark, rows_dir + "/_SUCCESS"):
-        batch = spark.read.schema(STORED_TELEMETRY).parquet(rows_dir)
-        keys = stored_keys()
-        missing = new_keys_only(batch, keys) if keys is not None else batch
-        write_rows(missing.select(*fields), root)
-        return batch
-    I.staged_items(messages).write.mode("overwrite").parquet(items_dir)
+    replayed = path_exists(spark, rows_dir + "/_SUCCESS")
+    if not replayed:
+        I.staged_items(messages).write.mode("overwrite").parquet(items_dir)
     staged = spark.read.parquet(items_dir)
-    I.rejects_of(staged).write.mode("overwrite").partitionBy("reason").parquet(quarantine_dir)
-    firsts = first_per_key(I.candidates_of(staged))
-    keys = stored_keys()
-    fresh = new_keys_only(firsts, keys) if keys is not None else firsts
-    fresh.select(*fields).write.mode("overwrite").parquet(rows_dir)
+    if not replayed:
+        I.rejects_of(staged).write.mode("overwrite").partitionBy("reason").parquet(quarantine_dir)
+        candidates = I.candidates_of(staged)
+        fresh = new_keys_only(first_per_key(candidates), known_keys(spark, root, existing), touched_days(candidates))
+        fresh.select(*fields).write.mode("overwrite").parquet(rows_dir)
     batch = spark.read.schema(STORED_TELEMETRY).parquet(rows_dir)
-    write_rows(batch, root)
+    missing = new_keys_only(batch, known_keys(spark, root), touched_days(batch)) if replayed else batch
+    cutoffs = cutoffs_of(staged) if cutoffs_of else {}
+    if cutoffs:
+        _keep_keys(missing.filter(expired(cutoffs)), root)
+        missing = missing.filter(~expired(cutoffs))
+    write_rows(missing, root)
     return batch
 
 
-def record_retention(spark: SparkSession, root: str, cuts: DataFrame) -> None:
-    """Record retention cutoffs ``(table_name, cutoff, ran_at)`` in the
-    store's retention log; :func:`read_live` hides rows older than the
-    latest cutoff of their table, and a sweep removes them for good."""
-    cuts.select("table_name", "cutoff", "ran_at").write.mode("append").parquet(root + "/_retention")
+# -- expiry ---------------------------------------------------------------------
+
+EXPIRED_KEYS = "/_expired_keys"
+_KEY_SCHEMA = "table_name string, event_date timestamp, data_type string, event_day date"
+
+
+def expired(cutoffs: dict[str, int]) -> Column:
+    """True for rows before their table's cutoff; tables without one keep all rows.
 
+    The tables and days are literals, so a scan of the store skips all others.
+    """
+    gone = F.lit(False)
+    for table, cutoff in cutoffs.items():
+        at = F.timestamp_micros(F.lit(cutoff))
+        gone = gone | ((F.col("table_name") == table) & (F.col("event_day") <= F.to_date(at)) & (F.col("event_date") < at))
+    return gone
 
-def retention_log(spark: SparkSession, root: str) -> DataFrame | None:
-    """The store's retention log, or None when none was recorded."""
-    path = root + "/_retention"
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema("table_name string, cutoff timestamp, ran_at timestamp").parquet(path)
 
+def _keep_keys(rows: DataFrame, root: str) -> None:
+    rows.select(*KEY, "event_day").repartition(*PARTITIONS).write.mode("append").partitionBy(*PARTITIONS).parquet(root + EXPIRED_KEYS)
 
-def read_live(spark: SparkSession, root: str) -> DataFrame:
-    """The store without rows expired by recorded retention runs."""
-    rows = read_store(spark, root)
-    log = retention_log(spark, root)
-    if log is None:
-        return rows
-    latest = log.groupBy("table_name").agg(F.max("cutoff").alias("cutoff"))
-    joined = rows.join(_checked_broadcast(latest, MAX_POLICY_ROWS), on="table_name", how="left")
-    return joined.filter(F.col("cutoff").isNull() | (F.col("event_date") >= F.col("cutoff"))) \
-        .select(*rows.columns)
 
+def expire(spark: SparkSession, root: str, cutoffs: dict[str, int]) -> None:
+    """Take rows before their table's cutoff out of the store's files.
 
-def _checked_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    Days that are wholly expired go, the day of the cutoff is rewritten, and
+    nothing else is read or touched.  ``cutoffs`` are microseconds since 1970.
+    """
+    finish_swaps(spark, root)
+    old = read_store(spark, root).filter(expired(cutoffs))
+    days = touched_days(old)
+    if days is None:
+        return
+    _keep_keys(old, root)
+    swap_partitions(spark, root, days, read_store(spark, root).filter(days & ~expired(cutoffs)))
 
 
 def retention(telemetry: DataFrame, policy: DataFrame, as_of, default_days: int | None = None
@@ -229,14 +247,12 @@ def retention(telemetry: DataFrame, policy: DataFrame, as_of, default_days: int
     """Drop rows strictly older than ``as_of`` minus their table's keep days.
 
     Tables without a policy keep every row unless ``default_days`` is given.
-    The policy (one row per table) is broadcast after a size check.
     """
     as_of_c = F.to_timestamp(F.lit(as_of)) if isinstance(as_of, str) else F.lit(as_of)
-    pol = _checked_broadcast(policy.select("table_name", "keep_days"), MAX_POLICY_ROWS)
     days = F.col("keep_days") if default_days is None else F.coalesce(F.col("keep_days"),
                                                                       F.lit(default_days))
     cutoff = as_of_c - F.make_dt_interval(days)
-    joined = telemetry.join(pol, on="table_name", how="left")
+    joined = telemetry.join(policy.select("table_name", "keep_days"), on="table_name", how="left")
     kept = joined.filter(days.isNull() | (F.col("event_date") >= cutoff))
     return kept.select(*telemetry.columns)
 
@@ -247,6 +263,60 @@ def cutoffs(policy: DataFrame, as_of) -> DataFrame:
     return policy.select("table_name", (as_of_c - F.make_dt_interval(F.col("keep_days"))).alias("cutoff"))
 
 
+# -- rewriting partitions ---------------------------------------------------------
+
+STAGING, RETIRED = "/_staging", "/_retired"
+
+
+def _partition_folders(spark: SparkSession, root: str, chosen: Column | None = None) -> list[str]:
+    """Folders of the store's partitions, relative to ``root``."""
+    files = spark.read.schema(STORED_TELEMETRY).option("basePath", root).parquet(root)
+    folders = (files if chosen is None else files.filter(chosen)).select(
+        F.regexp_extract("_metadata.file_path", "(table_name=[^/]*/event_day=[^/]*)/[^/]*$", 1).alias("f")).distinct()
+    decode = spark.sparkContext._jvm.java.net.URI
+    return sorted(decode(row.f).getPath() for row in folders.collect())
+
+
+def swap_partitions(spark: SparkSession, root: str, chosen: Column, rows: DataFrame,
+                    rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Replace the content of the ``chosen`` partitions by ``rows``, which may be read from them.
+
+    ``rows`` are written in large files sorted by time.
+    """
+    run = f"/{uuid.uuid4().hex[:12]}"
+    staging = root + STAGING + run
+    tasks = max(1, -(-rows.count() // rows_per_file))
+    (rows.select(*[f.name for f in STORED_TELEMETRY.fields])
+     .repartitionByRange(tasks, *PARTITIONS, "event_date").sortWithinPartitions(*PARTITIONS, "event_date")
+     .write.option("maxRecordsPerFile", rows_per_file).partitionBy(*PARTITIONS).parquet(staging + "/rows"))
+    folders = _partition_folders(spark, root, chosen)
+    spark.createDataFrame([(f,) for f in folders], "folder string").coalesce(1).write.parquet(staging + "/folders")
+    _finish_swap(spark, root, run)
+
+
+def finish_swaps(spark: SparkSession, root: str) -> None:
+    """Finish swaps that were interrupted after their new files were complete."""
+    fs, staging = _fs(spark, root + STAGING)
+    if fs.exists(staging):
+        for status in fs.listStatus(staging):
+            run = "/" + status.getPath().getName()
+            if path_exists(spark, root + STAGING + run + "/folders/_SUCCESS") and not path_exists(spark, root + RETIRED + run + "/done"):
+                _finish_swap(spark, root, run)
+
+
+def _finish_swap(spark: SparkSession, root: str, run: str) -> None:
+    """Move each old partition away and its new files in; steps already done are skipped."""
+    staged, retired = root + STAGING + run + "/rows/", root + RETIRED + run + "/"
+    for row in spark.read.schema("folder string").parquet(root + STAGING + run + "/folders").collect():
+        if not path_exists(spark, retired + row.folder) and path_exists(spark, f"{root}/{row.folder}"):
+            rename(spark, f"{root}/{row.folder}", retired + row.folder)
+        if path_exists(spark, staged + row.folder):
+            rename(spark, staged + row.folder, f"{root}/{row.folder}")
+    fs, done = _fs(spark, retired + "done")
+    fs.create(done).close()
+    spark.catalog.refreshByPath(root)
+
+
 def file_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and files per stored partition, from Spark's file metadata."""
     files = (spark.read.schema(STORED_TELEMETRY).option("basePath", root).parquet(root)
@@ -256,70 +326,47 @@ def file_sizes(spark: SparkSession, root: str) -> DataFrame:
                                           F.count(F.lit(1)).cast("int").alias("files"))
 
 
-def rewrite_store(spark: SparkSession, rows: DataFrame, out_root: str,
-                  rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Write ``rows`` as a new compact store at ``out_root``.
+def compact(spark: SparkSession, root: str, table: str | None = None, days: list | None = None) -> DataFrame:
+    """Rewrite a store's partitions into few large time-sorted files, in place.
 
-    Rows are range-partitioned by table, day and time, so a large day is
-    split over several tasks while each task writes one sorted run; files
-    are capped at ``rows_per_file``.  The store is written to a staging
-    folder and renamed into place once complete.
+    ``table`` and ``days`` limit the rewrite to those partitions.  Reports rows,
+    files and bytes per partition.
     """
-    staging = out_root.rstrip("/") + f"-staging-{uuid.uuid4().hex[:8]}"
-    n_rows = rows.count()
-    n_parts = max(1, -(-n_rows // rows_per_file))
-    (rows.select(*[f.name for f in STORED_TELEMETRY.fields])
-     .repartitionByRange(n_parts, *PARTITIONS, "event_date")
-     .sortWithinPartitions(*PARTITIONS, "event_date")
-     .write.option("maxRecordsPerFile", rows_per_file)
-     .partitionBy(*PARTITIONS).parquet(staging))
-    rename(spark, staging, out_root)
-
-
-def compact(spark: SparkSession, root: str, out_root: str, table: str | None = None,
-            days: list | None = None) -> DataFrame:
-    """Rewrite a store's partitions into few large time-sorted files at
-    ``out_root``; report rows, files and bytes per partition.
-
-    ``table`` and ``days`` limit the rewrite to those partitions (their
-    folders in ``out_root`` then replace the same folders of the store).
-    """
-    def chosen(df: DataFrame) -> DataFrame:
-        if table is not None:
-            df = df.filter(F.col("table_name") == table)
-        if days is not None:
-            df = df.filter(F.col("event_day").isin(*[F.lit(d).cast("date") for d in days]))
-        return df
-
-    before = chosen(file_sizes(spark, root)).withColumnRenamed("bytes", "bytes_before").drop("files")
-    src = chosen(read_store(spark, root))
-    rewrite_store(spark, src, out_root)
-    after = file_sizes(spark, out_root).withColumnRenamed("bytes", "bytes_after") \
-        .withColumnRenamed("files", "files_after")
-    counts = read_store(spark, out_root).groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
+    chosen = F.lit(True)
+    if table is not None:
+        chosen = chosen & (F.col("table_name") == table)
+    if days is not None:
+        chosen = chosen & F.col("event_day").isin(*[F.lit(d).cast("date") for d in days])
+    finish_swaps(spark, root)
+    before = _measured(file_sizes(spark, root).filter(chosen)).withColumnRenamed("bytes", "bytes_before").drop("files")
+    swap_partitions(spark, root, chosen, read_store(spark, root).filter(chosen))
+    after = file_sizes(spark, root).filter(chosen).withColumnsRenamed({"bytes": "bytes_after", "files": "files_after"})
+    counts = read_store(spark, root).filter(chosen).groupBy(*PARTITIONS).agg(F.count(F.lit(1)).alias("rows"))
     return (counts.join(after, on=list(PARTITIONS)).join(before, on=list(PARTITIONS), how="left")
             .select(*PARTITIONS, "rows", "files_after", "bytes_before", "bytes_after"))
 
 
-def retention_sweep(spark: SparkSession, root: str, policy: DataFrame, as_of,
-                    out_root: str) -> DataFrame:
-    """Expire rows by policy and write what is left as a compact new store.
+def _measured(report: DataFrame) -> DataFrame:
+    """``report`` as it is now, kept while the files it describes are replaced."""
+    return report.sparkSession.createDataFrame(report.toArrow(), report.schema)
+
+
+def retention_sweep(spark: SparkSession, root: str, policy: DataFrame, as_of) -> DataFrame:
+    """Expire rows by policy and compact what is left, in place.
 
-    Fully expired days are simply absent from the new store, boundary days
-    are rewritten with their remaining rows, and the rest are compacted.
-    Reports rows and bytes before and after per table.
+    Wholly expired days go, boundary days are rewritten with their remaining
+    rows, and the rest are compacted.  Reports rows and bytes before and after
+    per table.
     """
-    src = read_store(spark, root)
-    kept = retention(src, policy, as_of)
-    before_rows = src.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_before"))
-    before_bytes = file_sizes(spark, root).groupBy("table_name").agg(F.sum("bytes").alias("bytes_before"))
-    rewrite_store(spark, kept, out_root)
-    out = read_store(spark, out_root)
-    after_rows = out.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows_after"))
-    after_bytes = file_sizes(spark, out_root).groupBy("table_name").agg(F.sum("bytes").alias("bytes_after"))
-    return (before_rows.join(before_bytes, "table_name", "left")
-            .join(after_rows, "table_name", "left").join(after_bytes, "table_name", "left")
-            .join(cutoffs(policy, as_of), "table_name", "left")
-            .select("table_name", "cutoff", "rows_before",
-                    F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"),
+    def sizes(when: str) -> DataFrame:
+        rows = read_store(spark, root).groupBy("table_name").agg(F.count(F.lit(1)).alias(f"rows_{when}"))
+        return rows.join(file_sizes(spark, root).groupBy("table_name").agg(F.sum("bytes").alias(f"bytes_{when}")), "table_name", "left")
+
+    finish_swaps(spark, root)
+    before = _measured(sizes("before"))
+    limits = cutoffs(policy, as_of)
+    expire(spark, root, {r.table_name: r.us for r in limits.select("table_name", F.unix_micros("cutoff").alias("us")).collect()})
+    swap_partitions(spark, root, F.lit(True), read_store(spark, root))
+    return (before.join(sizes("after"), "table_name", "left").join(limits, "table_name", "left")
+            .select("table_name", "cutoff", "rows_before", F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"),
                     "bytes_before", F.coalesce("bytes_after", F.lit(0)).cast("long").alias("bytes_after")))

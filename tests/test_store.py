@@ -1,12 +1,15 @@
 """The partitioned store: round trips, first-write-wins appends, rewrites."""
 
 import datetime as dt
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from pulsegrid.operators import ingest as I
 from pulsegrid.session import work_dir
 from pulsegrid.sources import store as ST
+from pulsegrid.streaming import ingest as IN
 
 D = dt.datetime(2024, 1, 1)
 COLS = ["table_name", "event_date", "data_type", "data"]
@@ -53,18 +56,71 @@ def test_keyed_append_first_write_wins_and_replay(spark):
     assert ST.read_store(spark, path).count() == 6
 
 
-def test_compact_and_sweep_keep_rows(spark):
-    base = work_dir(spark, "t-rewrite")
-    ST.write_rows(ST.to_store_rows(telemetry(spark)).repartition(4), base + "/store")
-    report = ST.compact(spark, base + "/store", base + "/compacted")
-    assert sum(r.rows for r in report.collect()) == 5
-    assert rows_of(ST.read_store(spark, base + "/compacted")) == rows_of(ST.read_store(spark, base + "/store"))
-    policy = spark.createDataFrame([("events", 14)], "table_name string, keep_days int")
-    sweep = {r.table_name: r for r in
-             ST.retention_sweep(spark, base + "/compacted", policy, D + dt.timedelta(days=1), base + "/swept").collect()}
-    assert (sweep["events"].rows_before, sweep["events"].rows_after) == (2, 1)
-    assert sweep["lab"].cutoff is None and sweep["lab"].rows_after == 2
-    assert ST.read_store(spark, base + "/swept").count() == 4
+def test_compact_and_sweep_in_place(spark):
+    path = work_dir(spark, "t-rewrite") + "/store"
+    for part in range(3):
+        ST.write_rows(ST.to_store_rows(telemetry(spark)), path)
+    rows = rows_of(ST.read_store(spark, path))
+    report = {(r.table_name, r.event_day): r for r in ST.compact(spark, path).collect()}
+    assert sum(r.rows for r in report.values()) == 15
+    assert all(r.files_after == 1 and r.bytes_after < r.bytes_before for r in report.values())
+    assert rows_of(ST.read_store(spark, path)) == rows
+    policy = spark.createDataFrame([("events", 14), ("unknown", 1)], "table_name string, keep_days int")
+    sweep = {r.table_name: r for r in ST.retention_sweep(spark, path, policy, D + dt.timedelta(days=1)).collect()}
+    assert (sweep["events"].rows_before, sweep["events"].rows_after) == (6, 3)
+    assert sweep["lab"].cutoff is None and sweep["lab"].rows_after == 6
+    assert ST.read_store(spark, path).count() == 12
+
+
+def test_interrupted_swap_is_finished_by_the_next_write(spark, monkeypatch):
+    path = work_dir(spark, "t-swap") + "/store"
+    ST.write_rows(ST.to_store_rows(telemetry(spark)), path)
+    renamed = []
+
+    def stop_after_one(spark, src, dst, real=ST.rename):
+        if renamed:
+            raise RuntimeError("stopped by the test")
+        renamed.append(src)
+        real(spark, src, dst)
+    monkeypatch.setattr(ST, "rename", stop_after_one)
+    with pytest.raises(RuntimeError, match="stopped by the test"):
+        ST.expire(spark, path, {"events": int(D.timestamp() * 1e6), "lab": int((D + dt.timedelta(hours=1)).timestamp() * 1e6)})
+    monkeypatch.undo()
+    ST.write_rows(ST.to_store_rows(telemetry(spark)).limit(0), path)
+    assert [r[:2] for r in rows_of(ST.read_store(spark, path))] == [
+        ("environment", D), ("events", D), ("lab", D + dt.timedelta(days=1))]
+
+
+def test_expired_keys_are_not_stored_again(spark):
+    path = work_dir(spark, "t-expire") + "/store"
+    ST.write_rows(ST.to_store_rows(telemetry(spark)), path)
+    ST.expire(spark, path, {"events": int(D.timestamp() * 1e6)})
+    assert ST.read_store(spark, path).filter("table_name = 'events'").count() == 1
+    again = ST.keyed_append(spark, telemetry(spark), None, path, path + "-b", F.lit(0))
+    assert again.isEmpty() and ST.read_store(spark, path).count() == 4
+
+
+def test_appends_read_only_the_partitions_they_touch(spark):
+    path = work_dir(spark, "t-pruned") + "/store"
+    ST.write_rows(ST.to_store_rows(telemetry(spark)), path)
+    new = ST.to_store_rows(telemetry(spark)).filter("table_name = 'events'")
+    fresh = I.new_keys_only(new, ST.known_keys(spark, path), I.touched_days(new))
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "PartitionFilters: [" in line]
+    assert scans and all(re.search(r"PartitionFilters: \[.*table_name#\d+ = events.*event_day#\d+ IN \(2023-12-02,2024-01-01\)", s) for s in scans)
+
+
+def test_retention_runs_once_a_day_of_receipt(spark):
+    policy = spark.createDataFrame([("a", 1), ("b", 2)], "table_name string, keep_days int")
+    hour = lambda n: D + dt.timedelta(hours=n)
+    last = spark.createDataFrame([], IN._RUNS)
+    seen = []
+    for times in ([0, 5, 24], [24.5, 30], [48, 49, 73.2]):
+        items = spark.createDataFrame([("a", hour(t)) for t in times] + [("c", hour(0))], "table_name string, received_at timestamp")
+        last = IN.due_runs(items, last.select("table_name", "ran_at", "cutoff"), policy)
+        seen += [(r.table_name, r.ran_at, r.cutoff) for r in last.collect()]
+    micros = lambda n: int(hour(n).timestamp() * 1e6)
+    assert seen == [("a", micros(0), micros(-24)), ("a", micros(24.5), micros(0.5)), ("a", micros(73.2), micros(49.2))]
 
 
 def test_ingest_batch_replay_adds_nothing(spark):
@@ -85,19 +141,10 @@ def test_ingest_batch_replay_adds_nothing(spark):
     assert ST.read_store(spark, store).count() == 6
 
 
-def test_retention_log_hides_expired_rows(spark):
-    path = work_dir(spark, "t-live") + "/store"
-    ST.write_rows(ST.to_store_rows(telemetry(spark)), path)
-    cuts = spark.createDataFrame([("events", D - dt.timedelta(days=1), D)],
-                                 "table_name string, cutoff timestamp, ran_at timestamp")
-    ST.record_retention(spark, path, cuts)
-    live = ST.read_live(spark, path)
-    assert live.count() == 4 and ST.read_store(spark, path).count() == 5
-    assert I.KEY == ("table_name", "event_date", "data_type")
-
-
 def test_compact_selected_partitions(spark):
-    base = work_dir(spark, "t-compact-some")
-    ST.write_rows(ST.to_store_rows(telemetry(spark)).repartition(4), base + "/store")
-    report = ST.compact(spark, base + "/store", base + "/part", table="events", days=[D.date()])
+    path = work_dir(spark, "t-compact-some") + "/store"
+    ST.write_rows(ST.to_store_rows(telemetry(spark)), path)
+    rows = rows_of(ST.read_store(spark, path))
+    report = ST.compact(spark, path, table="events", days=[D.date()])
     assert [(r.table_name, r.event_day, r.rows) for r in report.collect()] == [("events", D.date(), 1)]
+    assert rows_of(ST.read_store(spark, path)) == rows
