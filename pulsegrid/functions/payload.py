@@ -11,6 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+#: Session setting under which a repeated key keeps its last value instead of failing the whole text.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def whole_json(text: Column) -> Column:
+    """The VARIANT of a text that is one JSON value and nothing else; NULL for any other text.
+
+    Spark's parser stops after the first value.  Here the text is the first of
+    two elements of an array; text after it, or brackets that close the array
+    early, keep the second from being read.
+    """
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    last = (F.try_variant_get(both, "$[1]", "long") == mark) & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(last, F.try_variant_get(both, "$[0]", "variant"))
+
+
 _NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 

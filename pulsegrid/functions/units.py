@@ -46,7 +46,8 @@ def reading_watts(pulse_count: Column, span_ns: Column,
 def energy_rate_ws(pulse_count: Column, span_ns: Column,
                    pulses_per_kwh: int = PULSES_PER_KWH) -> Column:
     """Energy rate of one reading in Wh per second; 0 for no pulses."""
-    return F.try_divide(F.lit(wh_per_pulse(pulses_per_kwh)) * pulse_count, span_seconds(span_ns))
+    return F.when(pulse_count == 0, F.lit(0.0)).otherwise(
+        F.try_divide(F.lit(wh_per_pulse(pulses_per_kwh)) * pulse_count, span_seconds(span_ns)))
 
 
 def mean_watts(pulse_sum: Column, span_ns_sum: Column,

@@ -29,7 +29,8 @@ REASONS = ("bad_body", "bad_table", "missing_field", "long_type", "bad_date")
 def parse_bodies(messages: DataFrame) -> DataFrame:
     """Add ``tables``: the body as ``map<table, array<variant item>>``, NULL
     when the body is not a JSON object whose values are all arrays."""
-    as_map = F.try_variant_get(F.try_parse_json(F.col("body")), "$", "map<string,array<variant>>")
+    messages.sparkSession.conf.set(J.REPEATED_KEYS, "true")
+    as_map = F.try_variant_get(J.whole_json(F.col("body")), "$", "map<string,array<variant>>")
     ok = as_map.isNotNull() & ~F.exists(F.map_values(as_map), lambda items: items.isNull())
     return messages.withColumn("tables", F.when(ok, as_map))
 
@@ -145,6 +146,19 @@ def quarantine_summary(rejects: DataFrame) -> DataFrame:
                  F.countDistinct("message_id").alias("messages")))
 
 
+def item_lags(messages: DataFrame) -> DataFrame:
+    """How late each storable item came: ``table_name, received_at, lag`` in microseconds.
+
+    Items without a time of their own are left out.  Copies of a message count
+    once; a body sent again under another id counts again.
+    """
+    rows = _item_fields(_exploded(messages.dropDuplicates(["message_id"]))).filter(_reason().isNull())
+    sent = resolve_event_time(F.col("event_date"), F.col("received_at"))
+    return rows.filter(~is_blank(F.col("event_date"))).select(
+        store_table_name(F.col("table_name")).alias("table_name"), "received_at",
+        (F.unix_micros("received_at") - F.unix_micros(sent)).alias("lag"))
+
+
 KEY = ("table_name", "event_date", "data_type")
 
 

@@ -82,7 +82,7 @@ def power_detail(pulse_log: DataFrame, since=None,
     rows = pulse_log if since is None else pulse_log.filter(F.col("ts") > _ts_lit(since))
     s = U.span_seconds(F.col("time_span"))
     sec_per_pulse = F.when(F.col("pulse_count") != 0, s / F.col("pulse_count"))
-    watts = F.lit(U.joules_per_pulse(pulses_per_kwh)) / sec_per_pulse
+    watts = F.try_divide(F.lit(U.joules_per_pulse(pulses_per_kwh)), sec_per_pulse)
     return rows.select("meter_id", "ts", "pulse_count", "time_span",
                        sec_per_pulse.alias("sec_per_pulse"), watts.alias("watts"),
                        (s / F.lit(3600.0) * watts).alias("wh"))
@@ -204,7 +204,7 @@ def bucket_detail(pulse_log: DataFrame, since=None, grain: str = "10min", tz: st
            .agg(F.sum("pulse_count").alias("pulses"), F.sum("time_span").alias("span_ns")))
     span_s = U.span_seconds(F.col("span_ns"))
     sec_per_pulse = F.when(F.col("pulses") != 0, span_s / F.col("pulses"))
-    watts = F.lit(U.joules_per_pulse(pulses_per_kwh)) / sec_per_pulse
+    watts = F.try_divide(F.lit(U.joules_per_pulse(pulses_per_kwh)), sec_per_pulse)
     return agg.select("meter_id", "bucket_start", "pulses", span_s.alias("span_s"),
                       sec_per_pulse.alias("sec_per_pulse"), watts.alias("watts"),
                       (span_s / F.lit(3600.0) * watts).alias("wh"))

@@ -196,8 +196,45 @@ def envelope_encode(telemetry: DataFrame, batch_key=ENVELOPE_BATCH_KEY) -> DataF
     arr = F.transform(F.col("items"), lambda x: F.struct(
         F.date_format(x["k"], "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("event_date"),
         F.col("data_type").alias("event_type"),
-        F.try_parse_json(x["data"]).alias("event_data")))
+        J.whole_json(x["data"]).alias("event_data")))
     return grouped.select(*batch_key,
                           F.size("items").cast("long").alias("n_items"),
                           F.to_json(F.create_map(F.col("table_name"), arr),
                                     {"ignoreNullFields": "false"}).alias("body"))
+
+
+def _comparable(variant: Column) -> Column:
+    """A JSON value in a form that is equal for equal values: numbers as doubles, keys in order."""
+    def plain(value: Column) -> Column:
+        return F.struct(F.when(J.is_number(value), value.cast("double")).alias("number"),
+                        F.when(~J.is_number(value), F.to_json(value)).alias("text"))
+    fields = F.array_sort(F.transform(F.map_entries(J.as_object(variant)),
+                                      lambda e: F.struct(e["key"], plain(e["value"]).alias("value"))))
+    return F.when(variant.isNotNull() & ~F.is_variant_null(variant), F.struct(
+        fields.alias("fields"),
+        F.when(fields.isNull(), plain(variant)).alias("value")))
+
+
+def roundtrip_report(telemetry: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Per table and day, how stored rows came back from envelopes.
+
+    ``decoded`` are the items of the encoded rows, with ``event_date`` as sent.
+    ``same`` rows came back once with an equal payload, ``unreadable`` ones have
+    a payload that is not JSON and came back once without it, and ``broken``
+    counts all others, as well as items that match no row.
+    """
+    telemetry.sparkSession.conf.set(J.REPEATED_KEYS, "true")
+    key = ["table_name", "data_type", "event_date"]
+    payload = J.whole_json(F.col("data"))
+    rows = telemetry.select(*key, (F.col("data").isNotNull() & payload.isNull()).alias("unreadable"),
+                            _comparable(payload).alias("stored"), F.lit(1).alias("present"))
+    items = decoded.select("table_name", "data_type", F.to_timestamp("event_date", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("event_date"),
+                           _comparable(J.whole_json(F.col("event_data"))).alias("read"))
+    back = items.groupBy(*key).agg(F.count(F.lit(1)).alias("times"), F.first("read").alias("read"))
+    both = rows.join(back, key, "full")
+    once = F.col("present").isNotNull() & F.col("times").eqNullSafe(F.lit(1))
+    same = once & ~F.coalesce("unreadable", F.lit(False)) & F.col("stored").eqNullSafe(F.col("read"))
+    unreadable = once & F.coalesce("unreadable", F.lit(False)) & F.col("read").isNull()
+    return both.groupBy("table_name", F.to_date("event_date").alias("event_day")).agg(
+        F.count("present").alias("rows"), F.count_if(same).alias("same"), F.count_if(unreadable).alias("unreadable"),
+        F.sum(F.when(F.col("present").isNull(), F.col("times")).otherwise((~same & ~unreadable).cast("long"))).alias("broken"))

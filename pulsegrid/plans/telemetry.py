@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from pulsegrid.operators import ingest as I
 from pulsegrid.operators import logs as L
 from pulsegrid.operators import power as P
+from pulsegrid.operators import rollup as R
 from pulsegrid.operators import series as S
+from pulsegrid.operators.ranks import exact_percentiles
+from pulsegrid.schemas import TABLES
 from pulsegrid.session import work_dir
 from pulsegrid.sources import store as ST
 from pulsegrid.sources.tables import read_table
@@ -178,6 +181,34 @@ WHERE pc IS NOT NULL AND span IS NOT NULL
 """
 
 
+def ingest_lag(spark: SparkSession, root: str) -> DataFrame:
+    """How late items reached the collector, per table and day of receipt: exact median, 95th percentile and maximum."""
+    path = work_dir(spark, "ingest-lag") + "/lags"
+    I.item_lags(_messages(spark, root)).withColumn("day", F.to_date("received_at")).drop("received_at").write.parquet(path)
+    lags = spark.read.schema("table_name string, lag long, day date").parquet(path)
+    ranks = exact_percentiles(lags, ["table_name", "day"], "lag", [50, 95, 100])
+    return ranks.select("table_name", "day", F.col("n").alias("items"),
+                        *[(F.col(p) / F.lit(1e6)).alias(name) for p, name in (("p50", "p50_s"), ("p95", "p95_s"), ("p100", "max_s"))])
+
+
+def telemetry_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly summaries of all stored series, extended by what an ingest of the messages adds."""
+    base = work_dir(spark, "telemetry-rollup")
+    telemetry = _telemetry(spark, root)
+    R.append_summaries(ST.to_store_rows(telemetry), base + "/hourly")
+    added = ST.ingest_batch(spark, _messages(spark, root), base + "/store", base + "/batch-0", base + "/quarantine", existing=telemetry)
+    R.append_summaries(added, base + "/hourly")
+    return R.read_summaries(spark, base + "/hourly")
+
+
+def envelope_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every stored row comes back from the envelopes it is packed into."""
+    path = work_dir(spark, "envelope-roundtrip") + "/bodies"
+    S.envelope_encode(_telemetry(spark, root)).select(
+        F.lit(0).cast("long").alias("message_id"), F.lit(None).cast("timestamp").alias("received_at"), "body").write.parquet(path)
+    return S.roundtrip_report(_telemetry(spark, root), I.envelope_decode(spark.read.schema(TABLES["messages"]).parquet(path)))
+
+
 # -- dashboard series ----------------------------------------------------------
 
 def metric_series(spark: SparkSession, root: str) -> DataFrame:

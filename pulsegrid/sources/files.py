@@ -7,7 +7,7 @@ Readers take a declared schema; the meter comes back from the folder name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.functions import units as U
@@ -24,9 +24,18 @@ def csv_lines(pulse_log: DataFrame) -> DataFrame:
     return pulse_log.select("meter_id", line.alias("line"))
 
 
+def clustered(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` in ranges of ``order``, one after the other.
+
+    Each folder of a partitioned export is then written by one task, or by a few
+    if it is large, instead of by every task that holds some of its rows.
+    """
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def csv_export(pulse_log: DataFrame, path: str) -> None:
     """Headerless CSV of the pulse log, one folder per meter."""
-    csv_lines(pulse_log).write.mode("errorifexists").partitionBy("meter_id").text(path)
+    csv_lines(clustered(pulse_log, "meter_id", "ts")).write.mode("errorifexists").partitionBy("meter_id").text(path)
 
 
 def read_lines(spark: SparkSession, path: str, partitions: str = "meter_id string") -> DataFrame:
@@ -51,16 +60,29 @@ def csv_import(spark: SparkSession, path: str, pulses_per_kwh: int = U.PULSES_PE
         U.energy_rate_ws(F.col("pulses"), F.col("span"), pulses_per_kwh).alias("value"))
 
 
-def archive_lines(pulse_log: DataFrame) -> DataFrame:
-    """``meter_id, day, line``: tab-separated ns time, pulses and span."""
+def local_day(ts: Column, tz: str) -> Column:
+    """The calendar day of an instant in the zone ``tz``."""
+    return F.to_date(F.from_utc_timestamp(ts, tz))
+
+
+def archive_lines(pulse_log: DataFrame, tz: str = "UTC") -> DataFrame:
+    """``meter_id, day, line``: tab-separated ns time, pulses and span, by day in ``tz``."""
     ns = (F.unix_micros("ts") * F.lit(1000)).cast("string")
     line = F.concat_ws("\t", ns, F.col("pulse_count").cast("string"), F.col("time_span").cast("string"))
-    return pulse_log.select("meter_id", F.to_date("ts").alias("day"), line.alias("line"))
+    return pulse_log.select("meter_id", local_day(F.col("ts"), tz).alias("day"), line.alias("line"))
+
+
+def restore_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The pulse log back from an archive, with the ``day`` each line was filed under."""
+    part = F.split("value", "\t")
+    return read_lines(spark, path, "meter_id string, day date").select(
+        "meter_id", F.timestamp_micros(F.expr("cast(split(value, '\\t')[0] AS bigint) div 1000")).alias("ts"),
+        part[1].cast("long").alias("pulse_count"), part[2].cast("long").alias("time_span"), "day")
 
 
-def daily_archive(pulse_log: DataFrame, path: str) -> None:
-    """Append tab-separated archive lines split by meter and day."""
-    archive_lines(pulse_log).write.mode("append").partitionBy("meter_id", "day").text(path)
+def daily_archive(pulse_log: DataFrame, path: str, tz: str = "UTC") -> None:
+    """Append tab-separated archive lines split by meter and day in ``tz``."""
+    archive_lines(clustered(pulse_log, "meter_id", "ts"), tz).write.mode("append").partitionBy("meter_id", "day").text(path)
 
 
 def _json_scalar(col):
@@ -70,20 +92,21 @@ def _json_scalar(col):
 
 def report_lines(history: DataFrame, column: str = "watts") -> DataFrame:
     """History rows as a TSV line (3 decimals, 'NULL' when empty) and a
-    JSON ``[label, value]`` pair (label to the minute, 2 decimals; NULL
-    when the bucket has no power)."""
+    JSON ``[label, value]`` pair (label to the minute, 2 decimals; the value
+    is null when the bucket has no power)."""
     v = F.col(column)
     tsv = F.concat(F.date_format("bucket_start", CSV_TIME), F.lit("\t"),
                    F.when(v.isNotNull(), F.format_string("%.3f", F.bround(v, 3)))
                    .otherwise(F.lit("NULL")))
     label = F.date_format("bucket_start", "yyyy-MM-dd HH:mm")
-    json_pair = F.when(v.isNotNull(), F.concat(F.lit("["), _json_scalar(label), F.lit(","),
-                                               _json_scalar(F.bround(v, 2)), F.lit("]")))
+    json_pair = F.concat(F.lit("["), _json_scalar(label), F.lit(","),
+                         F.coalesce(F.nullif(_json_scalar(F.bround(v, 2)), F.lit("")), F.lit("null")), F.lit("]"))
     return history.select("meter_id", "bucket_start", tsv.alias("tsv_line"), json_pair.alias("json_pair"))
 
 
 def report_export(lines: DataFrame, path: str) -> None:
     """Write the TSV and JSON reports, one folder per meter."""
+    lines = clustered(lines, "meter_id", "bucket_start")
     lines.select("meter_id", F.col("tsv_line").alias("value")) \
         .write.mode("errorifexists").partitionBy("meter_id").text(path + "/tsv")
     lines.select("meter_id", F.col("json_pair").alias("value")) \

@@ -77,9 +77,7 @@ def write_rows(df: DataFrame, root: str, mode: str = "append") -> None:
     """
     # An explicit number of tasks keeps adaptive execution from folding a small
     # batch that spans many days into one task that opens every file in turn.
-    rows = df.count()
-    few = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + rows // 1000)
-    n = max(few, -(-rows // ROWS_PER_FILE))
+    n = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_FILE))
     finish_swaps(df.sparkSession, root)
     (df.select(*[f.name for f in STORED_TELEMETRY.fields])
      .repartitionByRange(n, *PARTITIONS, "event_date")
