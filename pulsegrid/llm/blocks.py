@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -11,9 +12,21 @@ import pyarrow.compute as pc
 #: Bytes of text that a task holds at once, unless one text alone is longer.
 BLOCK_BYTES = 12 << 20
 
+_LIBC = ctypes.CDLL(None)
 _MIX = tuple(np.uint64(c) for c in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
 
+def free_memory() -> None:
+    """Give memory that this process no longer uses back to the system.
+
+    Python workers outlive their tasks, and what they hold is missing to the
+    stages after them.
+    """
+    pa.default_memory_pool().release_unused()
+    if hasattr(_LIBC, "malloc_trim"):
+        _LIBC.malloc_trim(0)
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
                 limit: int = BLOCK_BYTES) -> Iterator[pa.Table]:
     """Regroup record batches so that each block holds about ``limit`` bytes of text."""
@@ -38,6 +51,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], column: str,
                 pa.default_memory_pool().release_unused()
     if held:
         yield pa.Table.from_batches(held)
+    held = []
+    free_memory()
 
 
 def mix(values: np.ndarray) -> np.ndarray:

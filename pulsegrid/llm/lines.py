@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.stages import read_corpus, written
+from pulsegrid.llm.stages import read_corpus, unused_name, written
 
 #: Distinct sites from which on a line counts as boilerplate.
 MIN_SITES = 5
@@ -54,19 +54,20 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, text: str = "t
     The document with the smallest key keeps its copy of the line, so that no
     text vanishes from the corpus.  All rows stay; a null text stays null, and a
     text of boilerplate alone becomes empty.  Rows with equal key and text get
-    equal results.
+    equal results.  A column ``removed_lines`` of ``docs`` is overwritten.
     """
     found = boilerplate_lines(docs, min_sites, text, site, key)
     name = F.named_struct(F.lit("key"), F.col(key), F.lit("digest"), F.md5(text))
+    row, drop = unused_name(docs, "row"), unused_name(docs, "drop")
     marks = (docs.select(name.alias("_row"), F.posexplode(F.split(text, "\n")).alias("_at", "_line"))
              .withColumn("line", _line_hash(F.col("_line"))).drop("_line")
              .join(found, "line").filter(~F.col("_row")["key"].eqNullSafe(F.col("first_doc")))
-             .groupBy("_row").agg(F.sort_array(F.collect_set("_at")).alias("_drop")))
-    kept = F.when(F.col("_drop").isNull(), F.col(text)).otherwise(
-        F.array_join(_without_positions(F.split(text, "\n"), F.col("_drop")), "\n"))
-    return (docs.withColumn("_row", name).join(marks, "_row", "left")
-            .withColumns({text: kept, "removed_lines": F.coalesce(F.size("_drop"), F.lit(0))})
-            .select(*docs.columns, "removed_lines"))
+             .groupBy(F.col("_row").alias(row)).agg(F.sort_array(F.collect_set("_at")).alias(drop)))
+    kept = F.when(F.col(drop).isNull(), F.col(text)).otherwise(
+        F.array_join(_without_positions(F.split(text, "\n"), F.col(drop)), "\n"))
+    return (docs.withColumn(row, name).join(marks, row, "left")
+            .withColumns({text: kept, "removed_lines": F.coalesce(F.size(drop), F.lit(0))})
+            .select(*(c for c in docs.columns if c != "removed_lines"), "removed_lines"))
 
 
 def _without_positions(lines: Column, drop: Column) -> Column:

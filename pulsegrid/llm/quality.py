@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.stages import read_corpus, written
+from pulsegrid.llm.stages import read_corpus, unused_name, written
 
 #: Documents of the sample on which costs and selectivities are estimated.
 SAMPLE_ROWS = 2000
@@ -132,11 +132,11 @@ def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A null or empty text is too short and goes.  Repeated rows share their fate.
     """
-    found = measures(F.col("_text"), F.col("_words"))
-    rules = {name: rule(found.__getitem__) for name, rule in (BASE_RULES | RULES).items()}
-    order = order_rules(sample_rows(docs, text), rules)
-    split = docs.withColumns({"_text": F.col(text), "_words": text_words(F.col(text))})
-    return split.filter(passes(rules, order)).select(*docs.columns)
+    rules_for = lambda text, words: {
+        name: rule(measures(F.col(text), F.col(words)).__getitem__) for name, rule in (BASE_RULES | RULES).items()}
+    order = order_rules(sample_rows(docs, text), rules_for("_text", "_words"))
+    words = unused_name(docs, "words")
+    return docs.withColumn(words, text_words(F.col(text))).filter(passes(rules_for(text, words), order)).select(*docs.columns)
 
 
 def judge(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:

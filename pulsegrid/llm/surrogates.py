@@ -63,7 +63,8 @@ def _luhn(digits: Column) -> Column:
 def _spelled(kind: Column, value: Column, digest: Column, attempt: int) -> Column:
     """A surrogate for a canonical value, from the bits of ``digest``.
 
-    Names get one more syllable with each attempt, so that they never run out.
+    Names get one more syllable with each attempt, and addresses of mail boxes one
+    more letter from the fourth on, so that they never run out.
     """
     fixed = F.length(F.when(kind == "email", F.regexp_extract(value, r"\.\p{L}+$", 0)).otherwise(""))
     same = F.array_join(F.transform(_characters(value), lambda c, i: (
@@ -82,7 +83,8 @@ def _spelled(kind: Column, value: Column, digest: Column, attempt: int) -> Colum
         male, female = _ENDINGS[script]
         name = F.concat(stem, F.when(kind.startswith("given_f"), female).when(kind.startswith("given_m"), male).otherwise(""))
         names = F.when(kind.endswith(script), name).otherwise(names)
-    return (F.when(kind == "address", address).when(kind == "card", card)
+    longer = F.concat(*(F.char(_number(digest, F.lit(i)) % 26 + 97) for i in range(attempt - 3)), same) if attempt > 3 else same
+    return (F.when(kind == "address", address).when(kind == "card", card).when(kind == "email", longer)
             .when(kind.startswith("given") | kind.startswith("surname"), names).otherwise(same))
 
 
@@ -108,6 +110,7 @@ def _written_as(kind: Column, surface: Column, parts: Column) -> Column:
         c.rlike(r"\p{Lu}"), F.upper(F.substring(parts[0], i + 1, F.lit(1)))).otherwise(F.substring(parts[0], i + 1, F.lit(1)))), "")
     return (F.when(kind.isin("phone", "card"), number).when(kind == "address", parts[0])
             .when((kind == "secret") & (surface == F.upper(surface)) & (surface != F.lower(surface)), F.upper(parts[0]))
+            .when((kind == "email") & (F.length(parts[0]) > F.length(surface)), parts[0])
             .when(kind == "person", F.concat(F.regexp_extract(surface, r"^\S+ ", 0), F.array_join(parts, " ")))
             .otherwise(cased))
 

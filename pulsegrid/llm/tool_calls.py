@@ -58,6 +58,14 @@ def canonical(value) -> str:
     return json.dumps(value, ensure_ascii=False, allow_nan=False)
 
 
+def parsed(text: str | None):
+    """The value of a JSON text; an error also for values that JSON cannot carry on:
+    numbers beyond all doubles, halves of character pairs, nesting too deep to follow."""
+    value = json.loads(text or "", parse_constant=lambda name: name)
+    canonical(value).encode()
+    return value
+
+
 def chain_depths(calls: DataFrame) -> DataFrame:
     """``depth`` of each call: how many calls it builds on, one after the other.
 
@@ -110,8 +118,8 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                     continue
                 found = []
                 try:
-                    arguments = json.loads(row["arguments"] or "", parse_constant=lambda name: name)
-                except ValueError:
+                    arguments = parsed(row["arguments"])
+                except (ValueError, RecursionError):
                     arguments, found = row["arguments"], ["arguments: not JSON"]
                 if row["tool"] not in schemas:
                     found.append("tool: unknown")

@@ -23,13 +23,14 @@ RECORDS = ("warc_type string, record_id string, refers_to string, target_uri str
            "content_type string, content_length long, block_digest string, "
            "source_headers map<string,string>, source_digest string, block string")
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.I | re.S)
-_BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|head|body)\b[^>]*>", re.I)
-_TAG = re.compile(r"<[/!?a-z][^>]*>", re.I)
+# What is not closed reaches to the end of the page, as in browsers; so each pattern passes over a page once.
+_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript)\b.*?(?:</\1\s*>|\Z)", re.I | re.S)
+_BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|article|section|nav|header|footer|title|head|body)\b[^>]*(?:>|\Z)", re.I)
+_TAG = re.compile(r"<[/!?a-z][^>]*(?:>|\Z)", re.I)
 _SPACES = re.compile(r"[ \t\r\f\v]+")
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title>", re.I | re.S)
-_LANGUAGE = re.compile(r"<html[^>]*\blang=[\"']?([\w-]+)", re.I)
-_LINK = re.compile(r"<a\b[^>]*\bhref=(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_TITLE = re.compile(r"<title[^<>]*>(.*?)(?:</title>|\Z)", re.I | re.S)
+_LANGUAGE = re.compile(r"<html[^<>]*\blang=[\"']?([\w-]+)", re.I)
+_LINK = re.compile(r"<a\b[^<>]*\bhref=(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
 def plain_text(page: str) -> str:

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import json
+import time
 
 from pulsegrid.llm import neighbours, tool_calls, web_archive
 
@@ -54,3 +55,26 @@ def test_tool_calls_in_order(spark):
     assert got["b"].errors == ["$.n: not of type number"]
     assert got["c"].errors == ["arguments: not JSON", "tool: unknown", "result: missing"]
     assert "parent: on a circle" in got["x"].errors and json.loads(got["x"].json)["arguments"] == {}
+
+
+def test_pages_with_unclosed_parts():
+    # Made-up pages: each part that is not closed reaches to the end, and long runs of them take no longer.
+    assert web_archive.plain_text("one<!-- two --> three <script>four") == "one three"
+    assert web_archive.plain_text("one <!-- two") == "one" and web_archive.plain_text("<p>one <b two") == "one"
+    for part in ("<!-- x", "<script>", "<a ", "<title", "<title>x", "<html ", "<p "):
+        began = time.perf_counter()
+        web_archive.plain_text(part * 100_000)
+        web_archive.page_fields(part * 100_000)
+        assert time.perf_counter() - began < 3, part
+
+
+def test_tool_calls_with_values_that_json_cannot_carry(spark):
+    # Made-up arguments: a number beyond all doubles, half a character pair, and very deep nesting.
+    odd = {"big": '{"n": 1e999}', "half": '{"n": "\\ud800"}', "deep": "[" * 100_000, "closed": "[" * 5000 + "]" * 5000, "good": "{}"}
+    calls = spark.createDataFrame([(1, k, None, 1, "f", v) for k, v in odd.items()],
+                                  "conv_id long, call_id string, parent_id string, turn long, tool string, arguments string")
+    results = spark.createDataFrame([], "conv_id long, call_id string, turn long, content string")
+    got = {r.call_id: r for r in tool_calls.link_tool_calls(calls, results, {"f": {}}).collect()}
+    assert {k for k, r in got.items() if "arguments: not JSON" in r.errors} == {"big", "half", "deep", "closed"}
+    assert json.loads(got["half"].json)["arguments"] == odd["half"]
+    assert tool_calls.link_tool_calls(calls.limit(0), results, {}).isEmpty()

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pulsegrid.llm import byte_pairs, language_model, lines, near_copies, packing, quality, surrogates
@@ -185,6 +186,28 @@ def test_surnames_do_not_run_out(spark, monkeypatch):
     assert len({r.value for r in got}) == len({r.surrogate for r in got}) == 40
 
 
+def test_short_addresses_do_not_run_out(spark):
+    # The addresses are made up for the test; only a hundred have this form.
+    values = spark.range(100).selectExpr("'email' AS kind", "concat(id div 10, '@', id % 10, '.com') AS value")
+    got = surrogates.distinct_surrogates(values, "key").collect()
+    assert len({r.surrogate for r in got}) == 100 and not {r.surrogate for r in got} & {r.value for r in got}
+    docs = spark.createDataFrame([(n, f"to {n // 10}@{n % 10}.com.") for n in range(100)], "doc_id long, text string")
+    texts = {r.text for r in surrogates.replace_personal_data(docs, "key").collect()}
+    assert len(texts) == 100 and all(re.fullmatch(r"to [a-z]*\d@\d\.com\.", t) for t in texts)
+
+
+def test_columns_with_the_names_of_working_columns(spark, docs):
+    names = ["_text", "_words", "words", "_row", "row", "drop", "_drop", "_line", "removed_lines"]
+    wide = docs.select("doc_id", "text", "source", *(F.lit(n).alias(n) for n in names))
+    good = quality.keep_good(wide)
+    assert good.columns == wide.columns and {tuple(r)[3:] for r in good.collect()} <= {tuple(names)}
+    assert good.count() == quality.keep_good(docs).count()
+    left = lines.drop_boilerplate(wide, min_sites=2)
+    assert left.columns == wide.columns and {tuple(r)[3:-1] for r in left.collect()} == {tuple(names[:-1])}
+    one = near_copies.one_of_each_group(wide)
+    assert one.columns == wide.columns and {tuple(r)[3:] for r in one.collect()} == {tuple(names)}
+
+
 def test_empty_tables(docs, vocabulary):
     none = docs.limit(0)
     assert near_copies.near_copy_groups(none).isEmpty()
