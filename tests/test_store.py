@@ -105,7 +105,9 @@ def test_appends_read_only_the_partitions_they_touch(spark):
     ST.write_rows(ST.to_store_rows(telemetry(spark)), path)
     new = ST.to_store_rows(telemetry(spark)).filter("table_name = 'events'")
     fresh = I.new_keys_only(new, ST.known_keys(spark, path), I.touched_days(new))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
     plan = fresh._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     scans = [line for line in plan.splitlines() if "PartitionFilters: [" in line]
     assert scans and all(re.search(r"PartitionFilters: \[.*table_name#\d+ = events.*event_day#\d+ IN \(2023-12-02,2024-01-01\)", s) for s in scans)
 
