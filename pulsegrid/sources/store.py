@@ -139,7 +139,9 @@ def keyed_append(spark: SparkSession, new: DataFrame, existing: DataFrame | None
     """
     shaped = to_store_rows(new, (order.alias("__order"),))
     firsts = first_per_key(shaped, "__order")
-    fresh = new_keys_only(firsts, known_keys(spark, root, existing), touched_days(shaped))
+    fresh = firsts
+    if existing is not None or path_exists(spark, root):  # a new store holds no key yet
+        fresh = new_keys_only(firsts, known_keys(spark, root, existing), touched_days(shaped))
     return append_new(spark, fresh.select(*[f.name for f in STORED_TELEMETRY.fields]), root,
                       batch_dir)
 
