@@ -2,11 +2,12 @@
 
 A pair seen ``c`` times is stored with the levels 1 to ``1 + log2(c)``; its
 quantised count is read back by probing one level after the other until one is
-missing.  The filter is built in segments by the tasks that count the pairs, each
-as large as its pairs need for a fixed rate of false positives, so it grows with
-the corpus.  A small filter is broadcast; of a larger one each segment answers
-for the pairs that fall to it.  The model takes the expected share of false
-counts off every pair's probability.
+missing.  The filter grows with the corpus, so no worker holds all of it: pairs
+are cut into segments by their keys, and the task of a segment counts its pairs,
+stores them and answers for every block of texts that asked.  A block sends each
+of its pairs once, for counting and asking alike.  Each segment is as large as its
+pairs need for a fixed rate of false positives; the model takes the expected share
+of false counts off every pair's probability.
 
 Each token's probability mixes that of the pair with the smoothed frequency of
 the word.  How far pairs are trusted depends on how many of the pairs just before
@@ -26,8 +27,10 @@ from pulsegrid.llm.blocks import column_of, hash_words, mix, text_blocks, visibl
 from pulsegrid.llm.lookup import named_blocks, pack, unpack, with_answers, word_answers
 from pulsegrid.llm.stages import read_corpus, written
 
-#: Largest filter that every worker holds; a larger one is probed segment by segment.
-FILTER_BYTES = 64 << 20
+#: Bytes of text for each segment of the filter.
+SEGMENT_BYTES = 64 << 20
+#: Bits of a pair's key.  Fewer are sent faster; keys that fall together are far rarer than false positives.
+KEY_BITS = 48
 #: Bits set for each level of a pair.
 PROBES = 4
 #: How often a level that is not stored seems to be.
@@ -46,146 +49,100 @@ def pair_keys(hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.nda
     ends = np.cumsum(sizes + 1) - 1
     tokens = np.insert(hashes, np.cumsum(sizes), _END)
     before = np.r_[_END, tokens[:-1]][:len(tokens)]
-    return mix(mix(before) + tokens), ends
+    return mix(mix(before) + tokens) >> np.uint64(64 - KEY_BITS), ends
 
 
-def _bits(keys: np.ndarray, level: int, span: np.ndarray | np.uint64) -> Iterator[np.ndarray]:
-    """The bits of a level in segments of ``span`` bits."""
+def _bits(keys: np.ndarray, level: int, span: int) -> Iterator[np.ndarray]:
+    """The bits of a level in a filter of ``span`` bits."""
     value = mix(keys + np.uint64(level * 2654435761))
     for _ in range(PROBES):
         value = mix(value + _END)
-        yield (value % span).astype(np.int64)
-
-
-def _segment_count(docs: DataFrame) -> int:
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return 1 << max(6, (tasks - 1).bit_length())
-
-
-def _segment_of(keys: np.ndarray, segments: int) -> np.ndarray:
-    """The segment of each key, named by its first bits."""
-    return (keys >> np.uint64(65 - segments.bit_length())).astype(np.int64)
-
-
-def _by_segment(keys: np.ndarray, segments: int, *along: np.ndarray) -> Iterator[tuple[int, bytes]]:
-    """Sorted keys and the columns along with them, packed for each segment that has any."""
-    ends = np.searchsorted(_segment_of(keys, segments), np.arange(segments + 1))
-    for segment, (a, b) in enumerate(zip(ends[:-1], ends[1:])):
-        if a < b:
-            yield segment, pack([pa.array(np.diff(keys[a:b], prepend=np.uint64(0))), *(pa.array(c[a:b]) for c in along)])
-
-
-def pair_filter(docs: DataFrame, text: str = "text") -> DataFrame:
-    """The filter of the pairs of all whole texts of ``docs``, one row per segment.
-
-    ``top`` is the highest level stored, ``size`` the number of bytes and
-    ``false_rate`` the rate of false positives.  Segments without pairs are left out.
-    """
-    segments = _segment_count(docs)
-    level_bits = PROBES / -np.log1p(-FALSE_RATE ** (1 / PROBES))
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, text):
-            words, sizes = visible_words(column_of(block, text), lower=True)
-            keys, counts = np.unique(pair_keys(hash_words(words), sizes)[0], return_counts=True)
-            numbers, payloads = zip(*_by_segment(keys, segments, counts.astype(np.uint32)))
-            yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array(payloads, pa.binary())],
-                                             names=["segment", "payload"])
-
-    def fill(rows: pa.Table) -> pa.Table:
-        parts = [unpack(payload) for payload in rows.column("payload").to_pylist()]
-        keys, place = np.unique(np.concatenate([np.cumsum(p[0].to_numpy(), dtype=np.uint64) for p in parts]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([p[1].to_numpy() for p in parts]), len(keys))
-        levels = 1 + np.log2(counts).astype(np.int64)
-        top, size = int(levels.max()), int(np.ceil(levels.sum() * level_bits / 8))
-        bits = np.zeros(size * 8, bool)
-        for level in range(1, top + 1):
-            for at in _bits(keys[levels >= level], level, np.uint64(size * 8)):
-                bits[at] = True
-        return pa.table({"segment": rows.column("segment")[:1], "top": pa.array([top], pa.int32()),
-                         "size": pa.array([size], pa.int64()), "false_rate": pa.array([float(bits.mean() ** PROBES)]),
-                         "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
-
-    return written(docs.select(text).mapInArrow(count, "segment int, payload binary").groupBy("segment").applyInArrow(
-        fill, "segment int, top int, size long, false_rate double, bits binary"), "pair-filter")
-
-
-def pair_levels(keys: np.ndarray, found: np.ndarray, starts: np.ndarray, sizes: np.ndarray, tops: np.ndarray) -> np.ndarray:
-    """The highest level stored of each of ``keys``; 0 if there is none.
-
-    ``starts`` and ``sizes`` say where in ``found`` each segment's bytes are, and
-    ``tops`` its highest level.  With one segment alone, all keys are in it.
-    """
-    levels = np.zeros(len(keys), np.uint8)
-    segment = _segment_of(keys, len(sizes)) if len(sizes) > 1 else np.zeros(len(keys), np.int64)
-    rows = np.arange(len(keys))
-    for level in range(1, int(tops.max(initial=0)) + 1):
-        rows = rows[tops[segment[rows]] >= level]
-        stored, start = np.ones(len(rows), bool), starts[segment[rows]]
-        for at in _bits(keys[rows], level, sizes[segment[rows]].astype(np.uint64) * np.uint64(8)):
-            stored &= (found[start + (at >> 3)] << (at & 7).astype(np.uint8)) & 0x80 > 0
+        yield (value % np.uint64(span)).astype(np.int64)
+
+
+def count_filter(keys: np.ndarray, counts: np.ndarray, false_rate: float = FALSE_RATE) -> tuple[np.ndarray, int]:
+    """A filter of the summed counts of ``keys``, and the highest level in it."""
+    keys, place = np.unique(keys[counts > 0], return_inverse=True)
+    levels = 1 + np.log2(np.bincount(place, counts[counts > 0], len(keys))).astype(np.int64)
+    size = int(np.ceil(levels.sum() * PROBES / -np.log1p(-false_rate ** (1 / PROBES)) / 8))
+    bits, top = np.zeros(size * 8, bool), int(levels.max(initial=0))
+    for level in range(1, top + 1):
+        for at in _bits(keys[levels >= level], level, len(bits)):
+            bits[at] = True
+    return np.packbits(bits), top
+
+
+def pair_levels(keys: np.ndarray, found: np.ndarray, top: int) -> np.ndarray:
+    """The highest level that the filter ``found`` holds of each key; 0 if there is none."""
+    levels, rows = np.zeros(len(keys), np.uint8), np.arange(len(keys))
+    for level in range(1, top + 1):
+        stored = np.ones(len(rows), bool)
+        for at in _bits(keys[rows], level, len(found) * 8):
+            stored &= (found[at >> 3] << (at & 7).astype(np.uint8)) & 0x80 > 0
         rows = rows[stored]
         levels[rows] = level
     return levels
 
 
-def held_filter(stored: DataFrame, segments: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The whole filter in memory, as :func:`pair_levels` takes it."""
-    sizes, tops = np.zeros(segments, np.int64), np.zeros(segments, np.int64)
-    for row in stored.select("segment", "size", "top").collect():
-        sizes[row.segment], tops[row.segment] = row.size, row.top
-    starts = np.cumsum(sizes) - sizes
-    found = np.zeros(int(sizes.sum()), np.uint8)
-    for segment, bits in stored.select("segment", "bits").toLocalIterator():
-        found[starts[segment]:starts[segment] + sizes[segment]] = np.frombuffer(bits, np.uint8)
-    return found, starts, sizes, tops
+def _packed_pairs(keys: np.ndarray, counts: np.ndarray) -> bytes:
+    """Sorted keys and their counts.  The steps between keys go byte by byte, as equal places compress well."""
+    steps = np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8)
+    return pack([pa.array(counts), *(pa.array(np.ascontiguousarray(place)) for place in steps.T)])
+
+
+def _unpacked_pairs(payload: bytes) -> tuple[np.ndarray, np.ndarray]:
+    counts, *steps = (column.to_numpy() for column in unpack(payload))
+    return np.cumsum(np.stack(steps, axis=1).view(np.uint64)[:, 0], dtype=np.uint64), counts
 
 
-def pair_answers(docs: DataFrame, stored: DataFrame, keys: list[str], text: str) -> DataFrame:
+def pair_answers(docs: DataFrame, training: str, segments: int, keys: list[str], text: str,
+                 false_rate: float = FALSE_RATE) -> DataFrame:
     """Levels of the distinct pairs of every block of ``docs``, in the order of their keys.
 
-    Each segment of the filter answers all blocks in one task; the rows go to
-    :func:`with_answers` together with the answers for words.
+    Only rows where ``training`` is true are counted.  ``segments`` is a power of
+    two.  The rows go to :func:`with_answers` together with the answers for words.
     """
-    segments = _segment_count(docs)
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts = np.arange(segments, dtype=np.uint64) << np.uint64(KEY_BITS + 1 - segments.bit_length())
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, block in named_blocks(batches, text):
             words, sizes = visible_words(column_of(block, text), lower=True)
-            numbers, payloads = zip(*_by_segment(np.unique(pair_keys(hash_words(words), sizes)[0]), segments))
-            yield pa.RecordBatch.from_arrays([pa.array([name] * len(numbers), pa.binary()), pa.array(numbers, pa.int32()),
+            pairs, place = np.unique(pair_keys(hash_words(words), sizes)[0], return_inverse=True)
+            used = np.repeat(column_of(block, training).fill_null(False).to_numpy(zero_copy_only=False), sizes + 1)
+            counts = np.bincount(place[used], minlength=len(pairs)).astype(np.uint32)
+            ends = np.r_[np.searchsorted(pairs, starts), len(pairs)]
+            filled = np.flatnonzero(np.diff(ends))
+            payloads = [_packed_pairs(pairs[ends[n]:ends[n + 1]], counts[ends[n]:ends[n + 1]]) for n in filled]
+            yield pa.RecordBatch.from_arrays([pa.array([name] * len(filled), pa.binary()), pa.array(filled, pa.int32()),
                                               pa.array(payloads, pa.binary())], names=["block", "segment", "payload"])
 
-    def reply(asked: pa.Table, segment: pa.Table) -> pa.Table:
-        bits = segment.column("bits").to_pylist()
-        held = (np.frombuffer(b"".join(bits), np.uint8), np.zeros(1, np.int64), np.array([sum(map(len, bits))]),
-                np.array(segment.column("top").to_pylist() or [0]))
-        answers = [pack([pa.array(pair_levels(np.cumsum(unpack(payload)[0].to_numpy(), dtype=np.uint64), *held))])
-                   for payload in asked.column("payload").to_pylist()]
+    def reply(asked: pa.Table) -> pa.Table:
+        pairs, counts = zip(*map(_unpacked_pairs, asked.column("payload").to_pylist()))
+        held = count_filter(np.concatenate(pairs), np.concatenate(counts), false_rate)
+        answers = [pack([pa.array(pair_levels(part, *held))]) for part in pairs]
         numbers = [buckets + number for number in asked.column("segment").to_pylist()]
         return pa.table({"block": asked.column("block"), "bucket": pa.array(numbers, pa.int32()),
                          "payload": pa.array(answers, pa.binary()), "facts": pa.nulls(len(answers), pa.list_(pa.int64()))})
 
     asked = docs.select(*dict.fromkeys([*keys, text])).mapInArrow(ask, "block binary, segment int, payload binary")
-    return asked.groupBy("segment").cogroup(stored.select("segment", "top", "bits").groupBy("segment")).applyInArrow(
-        reply, "block binary, bucket int, payload binary, facts array<long>")
+    return asked.groupBy("segment").applyInArrow(reply, "block binary, bucket int, payload binary, facts array<long>")
 
 
 def score_texts(docs: DataFrame, training: str, text: str = "text", key: str = "doc_id",
-                filter_bytes: int = FILTER_BYTES) -> DataFrame:
+                false_rate: float = FALSE_RATE) -> DataFrame:
     """Score every whole text with a model of the rows where ``training`` is true.
 
     Returns ``key``, ``training``, ``n_tokens`` (words and one end), ``n_known``
     (tokens that occur in training rows), ``train_tokens``, ``base_score`` (by
     smoothed word frequencies alone) and ``score``, both log10 probabilities of
     the text.  A null or empty text is its end alone.  A row whose ``training``
-    is null is scored only.  ``filter_bytes`` is the largest filter to broadcast;
-    scores do not depend on it.
+    is null is scored only.  ``false_rate`` is the share of unseen pairs that
+    the filter takes for known ones.
     """
-    spark, keys = docs.sparkSession, [key, training]
-    learned = docs.filter(F.col(training))
-    n_ends = learned.count()
+    keys = [key, training]
+    n_ends, size = docs.agg(F.count_if(training), F.sum(F.octet_length(text))).first()
+    segments = 1 << max(6, ((size or 0) // SEGMENT_BYTES).bit_length())
 
     def split(block: pa.Table):
         words, sizes = visible_words(column_of(block, text), lower=True)
@@ -207,22 +164,15 @@ def score_texts(docs: DataFrame, training: str, text: str = "text", key: str = "
     distinct, n_words = answers.filter("facts IS NOT NULL").agg(
         F.sum(F.col("facts")[0]), F.sum(F.col("facts")[1])).first()
     vocabulary, train_tokens = (distinct or 0) + (n_ends > 0), (n_words or 0) + n_ends
-    stored = pair_filter(learned, text)
-    size, rates = stored.agg(F.sum("size"), F.sum("false_rate")).first()
-    false_rate = (rates or 0.0) / _segment_count(docs)
+    answers = answers.unionByName(pair_answers(docs, training, segments, keys, text, false_rate))
     more = (1 - false_rate) / (1 - 2 * false_rate)  # by what counts grow, as each false level doubles them
-    if (size or 0) > filter_bytes:
-        shared, answers = None, answers.unionByName(pair_answers(docs, stored, keys, text))
-    else:
-        shared = spark.sparkContext.broadcast(held_filter(stored, _segment_count(docs)))
 
     def score(columns: list[pa.Array], codes: np.ndarray, sizes: np.ndarray, known: pa.Array,
-              answered: pa.Array | None = None) -> list[pa.Array]:
+              answered: pa.Array) -> list[pa.Array]:
         pairs, ends = pair_keys(known.field("hash").to_numpy()[codes], sizes)
         counts = np.insert(known.field("count").to_numpy()[codes], np.cumsum(sizes), n_ends)
         word = (counts + 1) / (train_tokens + vocabulary + 1)
-        levels = (pair_levels(pairs, *shared.value) if answered is None
-                  else answered.to_numpy()[np.unique(pairs, return_inverse=True)[1]])
+        levels = answered.to_numpy()[np.unique(pairs, return_inverse=True)[1]]
         seen = np.where(levels > 0, 2.0 ** (levels.astype(np.int64) - 1.0), 0.0)
         before = np.r_[n_ends, counts[:-1]][:len(counts)]
         pair = np.minimum(seen / np.maximum(more * (before + vocabulary * false_rate), 1), 1.0)

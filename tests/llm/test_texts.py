@@ -95,27 +95,47 @@ def test_scores_match_word_frequencies(docs):
             learned.update([*(r.text or "").encode().lower().split(), None])
     size, kinds = sum(learned.values()), len(learned)
     texts = dict(pairs(docs))
-    for r in language_model.score_texts(marked, "training", filter_bytes=1 << 20).collect():
+    for r in language_model.score_texts(marked, "training").collect():
         tokens = [*(texts[r.doc_id] or "").encode().lower().split(), None]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(learned[t] > 0 for t in tokens), size)
         assert math.isclose(r.base_score, sum(math.log10((learned[t] + 1) / (size + kinds + 1)) for t in tokens), abs_tol=1e-6)
         assert r.base_score - 0.61 < r.score <= 0
 
 
-def test_scores_do_not_depend_on_the_broadcast_bound(docs):
+def test_scores_match_exact_pair_counts(docs):
     marked = docs.selectExpr("*", "coalesce(doc_id % 3 != 0, true) AS training")
-    scores = [sorted((r.doc_id or -1, r.n_tokens, r.n_known, round(r.score, 6)) for r in language_model.score_texts(
-        marked, "training", filter_bytes=size).collect()) for size in (1 << 20, 1 << 10)]
-    assert scores[0] == scores[1]
-
-
-def test_pair_filter_grows_with_its_pairs(spark):
-    for n in (2_000, 200_000):
-        stored = language_model.pair_filter(spark.range(20).selectExpr(
-            f"concat_ws(' ', transform(sequence(1, {n // 20}), i -> id * {n} + i)) AS text"))
-        held = language_model.held_filter(stored, 64)
-        unseen = language_model.mix(np.arange(100_000, dtype=np.uint64))
-        assert 0 < np.mean(language_model.pair_levels(unseen, *held) > 0) < 0.02
+    words, pairs_seen = Counter(), Counter()
+    for r in marked.collect():
+        tokens = [None, *(r.text or "").encode().lower().split(), None]
+        if r.training:
+            words.update(tokens[1:])
+            pairs_seen.update(zip(tokens, tokens[1:]))
+    size, kinds, texts = sum(words.values()), len(words), dict(pairs(docs))
+    for r in language_model.score_texts(marked, "training", false_rate=1e-9).collect():
+        tokens = [None, *(texts[r.doc_id] or "").encode().lower().split(), None]
+        run, totals = 0, [0.0] * len(language_model.HABITS)
+        for before, token in zip(tokens, tokens[1:]):
+            count = pairs_seen[before, token]
+            seen = 2 ** (count.bit_length() - 1) if count else 0
+            pair, word = min(seen / max(words[before], 1), 1), (words[token] + 1) / (size + kinds + 1)
+            for n, habit in enumerate(language_model.HABITS):
+                totals[n] += math.log10(habit[run] * pair + (1 - habit[run]) * word)
+            run = min(run + 1, 3) if seen else 0
+        want = max(totals) + math.log10(sum(10 ** (t - max(totals)) for t in totals) / len(totals))
+        assert math.isclose(r.score, want, rel_tol=1e-5)
+
+
+def test_pair_filter_keeps_levels_and_its_false_rate():
+    keys = language_model.mix(np.arange(100_000, dtype=np.uint64))
+    for n in (100, 50_000):
+        counts = np.arange(n) % 9
+        held = language_model.count_filter(np.r_[keys[:n], keys[:n]], np.r_[counts, counts])
+        want = np.where(counts > 0, 1 + np.log2(np.maximum(2 * counts, 1)).astype(int), 0)
+        got = language_model.pair_levels(keys[:n], *held)
+        assert (got >= want).all() and np.mean(got > want) < 0.05
+        assert 0 < np.mean(language_model.pair_levels(keys[n:], *held) > 0) < 0.03
+    none = language_model.count_filter(keys[:5], np.zeros(5, np.uint32))
+    assert not language_model.pair_levels(keys[:5], *none).any()
 
 
 def test_quality_measures(docs):
@@ -216,4 +236,4 @@ def test_empty_tables(docs, vocabulary):
     assert quality.judge(none).isEmpty()
     assert packing.pack_pieces(packing.token_pieces(none, vocabulary)).isEmpty()
     assert byte_pairs.encode_documents(none, vocabulary).isEmpty()
-    assert language_model.score_texts(none.selectExpr("*", "true AS training"), "training", filter_bytes=1 << 20).isEmpty()
+    assert language_model.score_texts(none.selectExpr("*", "true AS training"), "training").isEmpty()
