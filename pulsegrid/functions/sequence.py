@@ -87,6 +87,22 @@ def with_neighbour(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
           .otherwise(F.col(f"__n_{v}")).alias(prefix + v) for v in values])
 
 
+def with_running_max(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], chunk: str,
+                     value: str, name: str) -> DataFrame:
+    """Add ``name``: the largest non-null ``value`` of the series up to each row.
+
+    ``order`` and ``chunk`` are as for :func:`with_neighbour`; only the largest
+    value of each chunk crosses chunk boundaries.
+    """
+    keys = list(keys)
+    so_far = Window.partitionBy(*keys, chunk).orderBy(*_as_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = (df.groupBy(*keys, chunk).agg(F.max(value).alias("__top"))
+             .select(*keys, chunk, F.max("__top").over(earlier).alias("__carry")))
+    return (df.withColumn("__so_far", F.max(value).over(so_far)).join(carry, on=[*keys, chunk], how="left")
+            .select(*df.columns, F.greatest("__so_far", "__carry").alias(name)))
+
+
 # ---------------------------------------------------------------------------
 # Threshold chains
 # ---------------------------------------------------------------------------

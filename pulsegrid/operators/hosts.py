@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.functions.sequence import chunk_of_timestamp, with_neighbour
+from pulsegrid.functions.sequence import chunk_of_timestamp, with_neighbour, with_running_max
 from pulsegrid.functions.timeparse import parse_fractional_iso
 
 #: Counter columns and their scale: network counters become bits per second,
@@ -25,6 +25,8 @@ COUNTER_SCALES = (("ni", "bytes_recv", 8.0), ("no", "bytes_sent", 8.0),
 TRACKED_ENGINES = ("engtype_3d", "engtype_videodecode", "engtype_videoprocessing")
 
 ACTIVE_SECONDS = 300
+#: Longest time between two polls of one sitting.
+SITTING_SECONDS = 300
 
 
 def _empty_metrics() -> Column:
@@ -80,6 +82,20 @@ def _lad_active(session: Column, polled_at: Column, active_seconds: int) -> Colu
                       F.lit(False))
 
 
+def _clients(sessions: Column) -> Column:
+    """The sessions other than the server's own."""
+    return F.filter(sessions, lambda s: ~F.coalesce(s["DeviceId"] == s["ServerId"], F.lit(False)))
+
+
+def _playing(s: Column) -> Column:
+    item = s["NowPlayingItem"]
+    return item.isNotNull() & (F.size(item) > 0) & F.coalesce(s["PlayState"]["IsPaused"] == F.lit(False), F.lit(False))
+
+
+def _transcoding_video(s: Column) -> Column:
+    return _playing(s) & F.coalesce(s["TranscodingInfo"]["IsVideoDirect"] == F.lit(False), F.lit(False))
+
+
 def session_counts(session_polls: DataFrame, active_seconds: int = ACTIVE_SECONDS) -> DataFrame:
     """Five counts per media-server poll.
 
@@ -89,13 +105,7 @@ def session_counts(session_polls: DataFrame, active_seconds: int = ACTIVE_SECOND
     functions on each poll row, so no shuffle beyond removing repeated polls.
     """
     polls = session_polls.dropDuplicates(["host", "sampled_at"])
-    clients = F.filter(F.col("sessions"),
-                       lambda s: ~F.coalesce(s["DeviceId"] == s["ServerId"], F.lit(False)))
-
-    def playing(s: Column) -> Column:
-        item = s["NowPlayingItem"]
-        return (item.isNotNull() & (F.size(item) > 0)
-                & F.coalesce(s["PlayState"]["IsPaused"] == F.lit(False), F.lit(False)))
+    clients = _clients(F.col("sessions"))
 
     def count(pred) -> Column:
         return F.coalesce(F.size(F.filter(clients, pred)), F.lit(0)).cast("int")
@@ -104,14 +114,58 @@ def session_counts(session_polls: DataFrame, active_seconds: int = ACTIVE_SECOND
         "host", "sampled_at",
         F.coalesce(F.size(clients), F.lit(0)).cast("int").alias("t"),
         count(lambda s: _lad_active(s, F.col("sampled_at"), active_seconds)).alias("a"),
-        count(playing).alias("p"),
-        count(lambda s: playing(s) & F.coalesce(
-            s["TranscodingInfo"]["IsVideoDirect"] == F.lit(False), F.lit(False))).alias("vt"),
-        count(lambda s: playing(s) & F.coalesce(
+        count(_playing).alias("p"),
+        count(_transcoding_video).alias("vt"),
+        count(lambda s: _playing(s) & F.coalesce(
             s["TranscodingInfo"]["IsAudioDirect"] == F.lit(False), F.lit(False))).alias("at"),
     )
 
 
+def viewing_sessions(session_polls: DataFrame, max_gap_seconds: int = SITTING_SECONDS) -> DataFrame:
+    """Who watched when: one row per host, device and sitting.
+
+    A sitting is a run of successive polls of a host in all of which the device
+    plays something, each at most ``max_gap_seconds`` after the one before.
+    ``transcoded_polls`` counts those in which its video is transcoded.  Repeated
+    polls count once; sessions without a device id are left out.
+    """
+    clients = _clients(F.col("sessions"))
+
+    def devices(pred) -> Column:
+        found = F.transform(F.filter(clients, pred), lambda s: s["DeviceId"])
+        return F.coalesce(F.array_distinct(F.array_compact(found)), F.array().cast("array<string>"))
+
+    polls = session_polls.dropDuplicates(["host", "sampled_at"]).select(
+        "host", "sampled_at", chunk_of_timestamp(F.col("sampled_at")).alias("__chunk"),
+        devices(_playing).alias("playing"), devices(_transcoding_video).alias("transcoding"))
+    polls = with_neighbour(polls, ["host"], ["sampled_at"], "__chunk", ["sampled_at", "playing"])
+    near = _micros(F.col("sampled_at")) - _micros(F.col("prev_sampled_at")) <= F.lit(max_gap_seconds * 1_000_000)
+    device = F.col("device_id")
+    watched = polls.select("*", F.explode("playing").alias("device_id")).select(
+        "host", "device_id", "sampled_at", "__chunk", F.array_contains("transcoding", device).alias("transcoded"),
+        F.when(~F.coalesce(near & F.array_contains("prev_playing", device), F.lit(False)), F.col("sampled_at")).alias("begins"))
+    sittings = with_running_max(watched, ["host", "device_id"], ["sampled_at"], "__chunk", "begins", "started")
+    return sittings.groupBy("host", "device_id", "started").agg(
+        F.max("sampled_at").alias("ended"), F.count(F.lit(1)).alias("polls"),
+        F.count_if("transcoded").alias("transcoded_polls"))
+
+
+def transcode_load(events: DataFrame) -> DataFrame:
+    """Mean processor and network load of a media host per number of video transcodes.
+
+    ``events`` holds ``event_date, data_type, metrics``, with a host's own samples
+    under its name and its media polls under the name followed by ``-media``.
+    Samples and polls of the same time are paired; those without a partner, without
+    a whole number ``vt`` or without ``c`` are left out.
+    """
+    value = F.col("metrics")
+    samples = events.select(F.col("data_type").alias("host"), "event_date", value["c"].alias("c"), value["no"].alias("no"))
+    media = events.filter(F.col("data_type").endswith("-media") & (value["vt"] == F.floor(value["vt"]))).select(
+        F.regexp_replace("data_type", r"-media\z", "").alias("host"), "event_date", value["vt"].cast("long").alias("vt"))
+    return samples.filter("c IS NOT NULL").join(media, ["host", "event_date"]).groupBy("host", "vt").agg(
+        F.count(F.lit(1)).alias("polls"), F.avg("c").alias("mean_c"), F.avg("no").alias("mean_no"))
+
+
 def nic_totals(nic_samples: DataFrame) -> DataFrame:
     """Bytes/s in and out per host poll over non-loopback interfaces (0 when
     only loopbacks report)."""

@@ -216,6 +216,27 @@ def staged_items(messages: DataFrame) -> DataFrame:
                  F.col("table_pos").cast("int").alias("table_pos")).alias("arrival"))
 
 
+def whole_second_items(messages: DataFrame) -> DataFrame:
+    """:func:`staged_items` for a store that keeps whole seconds and four decimals.
+
+    Times lose their fraction, so items less than a second apart may share a key.
+    If they also share their place in a message, the one whose table was named
+    without the file suffix comes first.
+    """
+    arrival, suffixed = F.col("arrival"), F.col("table_name").endswith(TABLE_FILE_SUFFIX)
+    return staged_items(messages).withColumns({
+        "event_date": F.date_trunc("second", "event_date"),
+        "metrics": F.transform_values("metrics", lambda _, v: F.bround(v, 4)),
+        "arrival": F.struct(arrival["received_at"], arrival["message_id"], arrival["item_pos"], suffixed.alias("suffixed"),
+                            arrival["table_pos"])})
+
+
+def later_arrivals(candidates: DataFrame) -> DataFrame:
+    """The candidates whose store key an earlier one takes; copies of that one are not among them."""
+    firsts = candidates.groupBy(*KEY).agg(F.min("arrival").alias("__first"))
+    return candidates.join(firsts, [*KEY]).filter(F.col("arrival") > F.col("__first")).drop("__first")
+
+
 def rejects_of(staged: DataFrame) -> DataFrame:
     """The reject rows of :func:`staged_items`."""
     return staged.filter(F.col("reason").isNotNull()).select(

@@ -321,6 +321,52 @@ def energy_measure_comparison(pulse_log: DataFrame, grain: str = "hourly", tz: s
                       "metered_wh", "unweighted_w")
 
 
+def peak_demand(pulse_log: DataFrame, bucket_seconds: int = 600,
+                pulses_per_kwh: int = U.PULSES_PER_KWH) -> DataFrame:
+    """Each UTC day's bucket with the highest combined power of all meters.
+
+    A reading's pulses are spread evenly over the time it covers, so every bucket
+    it crosses gets its share.  A meter's power in a bucket is its mean over the
+    time covered there; readings that overlap are averaged.  ``watts`` is the sum
+    over meters, rounded half-even to 2 decimals; the earliest bucket wins a tie.
+    """
+    width = F.lit(bucket_seconds * 1_000_000_000)
+    end = F.unix_micros("ts") * 1000
+    spans = pulse_log.filter("time_span > 0").select(
+        "meter_id", "pulse_count", "time_span", (end - F.col("time_span")).alias("start"), end.alias("end"))
+    first = F.col("start") - F.pmod("start", width)
+    shares = spans.select("*", F.explode(F.sequence(first, F.col("end") - 1, width)).alias("bucket")).select(
+        "meter_id", "bucket", "pulse_count", "time_span",
+        (F.least("end", F.col("bucket") + width) - F.greatest("start", "bucket")).alias("covered"))
+    power = shares.groupBy("meter_id", "bucket").agg(
+        (F.lit(U.joules_per_pulse(pulses_per_kwh)) * F.sum(F.col("pulse_count") * (F.col("covered") / F.col("time_span")))
+         / U.span_seconds(F.sum("covered"))).alias("watts"))
+    loads = power.groupBy(F.timestamp_micros(F.expr("bucket div 1000")).alias("bucket_start")).agg(
+        U.round_half_even(F.sum("watts"), 2).alias("watts"), F.count(F.lit(1)).alias("meters"))
+    best = F.max_by(F.struct("bucket_start", "watts", "meters"), F.struct(F.col("watts"), -F.unix_micros("bucket_start")))
+    return loads.groupBy(F.to_date("bucket_start").alias("day")).agg(best.alias("best")).select("day", "best.*")
+
+
+def unusual_usage(hourly: DataFrame, times: int = 5) -> DataFrame:
+    """Hours whose power is far from what the meter usually uses at that time of day.
+
+    ``hourly`` is an hourly :func:`history`.  ``usual`` is the median over all days
+    of the same meter and hour of day, ``spread`` the median distance from it.  An
+    hour is reported when it is more than ``times`` spreads away.  Power is compared
+    as whole hundredths of a watt, so a distance of exactly that many is never
+    reported.  A group holds one hour per day at most.
+    """
+    peers = Window.partitionBy("meter_id", F.hour("bucket_start"))
+    half = F.lit(0.5)
+    hours = (hourly.filter("watts IS NOT NULL")
+             .withColumn("__w", F.round(F.col("watts") * 100).cast("long") * 4)
+             .withColumn("__usual", F.percentile("__w", half).over(peers))
+             .withColumn("__off", F.abs(F.col("__w") - F.col("__usual")))
+             .withColumn("__spread", F.percentile("__off", half).over(peers)))
+    return hours.filter(F.col("__off") > times * F.col("__spread")).select(
+        "meter_id", "bucket_start", "watts", (F.col("__usual") / 400).alias("usual"), (F.col("__spread") / 400).alias("spread"))
+
+
 def approx_power_percentiles(pulse_log: DataFrame, tz: str = "UTC", accuracy: int = 1000,
                              pulses_per_kwh: int = U.PULSES_PER_KWH) -> DataFrame:
     """Approximate median and 95th percentile of per-reading watts per meter

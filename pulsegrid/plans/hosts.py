@@ -136,6 +136,22 @@ def _stored(spark: SparkSession, events: DataFrame, job: str) -> DataFrame:
     return ST.read_store(spark, store).select("table_name", "event_date", "data_type", "metrics")
 
 
+def viewing_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Who watched what host when, for how long, and in how many polls transcoded."""
+    return H.viewing_sessions(read_table(spark, root, "session_polls"))
+
+
+def transcode_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load of media hosts by running video transcodes, over stored and newly ingested events."""
+    base = work_dir(spark, "transcode-load")
+    telemetry = read_table(spark, root, "telemetry")
+    added = ST.ingest_batch(spark, read_table(spark, root, "messages"), base + "/store", base + "/batch-0",
+                            base + "/quarantine", existing=telemetry)
+    columns = ["event_date", "data_type", "metrics"]
+    events = ST.to_store_rows(telemetry.filter("table_name = 'events'")).select(columns)
+    return H.transcode_load(events.unionByName(added.filter("table_name = 'events'").select(columns)))
+
+
 def host_monitor_events(spark: SparkSession, root: str) -> DataFrame:
     """The Linux collector's events rows, as stored: counter rates and session counts."""
     return _stored(spark, H.host_monitor_events(read_table(spark, root, "host_counters"),

@@ -303,3 +303,35 @@ def power_events(spark: SparkSession, root: str) -> DataFrame:
     return P.power_events(_pulse_log(spark, root))
 
 
+def peak_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's highest combined load of all meters, and when it was."""
+    return P.peak_demand(_pulse_log(spark, root))
+
+
+PEAK_DEMAND_SQL = """
+WITH r AS (SELECT meter_id, pulse_count, time_span, epoch_us(ts) * 1000 AS e, epoch_us(ts) * 1000 - time_span AS s
+           FROM pulse_log WHERE time_span > 0),
+b AS (SELECT *, unnest(range(s // 600000000000, (e - 1) // 600000000000 + 1)) * 600000000000 AS b FROM r),
+c AS (SELECT *, least(e, b + 600000000000) - greatest(s, b) AS covered FROM b),
+p AS (SELECT meter_id, b, 1125.0 * sum(pulse_count * (covered / time_span)) / (sum(covered) / 1e9) AS w
+      FROM c GROUP BY ALL),
+l AS (SELECT make_timestamptz(b // 1000) AS bucket_start, round_even(sum(w), 2) AS watts, count(*) AS meters
+      FROM p GROUP BY ALL)
+SELECT CAST(bucket_start AS DATE) AS day, bucket_start, watts, meters FROM l
+QUALIFY row_number() OVER (PARTITION BY CAST(bucket_start AS DATE) ORDER BY watts DESC, bucket_start) = 1
+"""
+
+
+def unusual_usage(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which a meter used far more or less power than usual at that time of day."""
+    return P.unusual_usage(P.history(_pulse_log(spark, root), "hourly"))
+
+
+UNUSUAL_USAGE_SQL = f"""
+WITH h AS (SELECT meter_id, bucket_start, watts, CAST(round(watts * 100) AS BIGINT) * 4 AS w
+           FROM ({HISTORY_HOURLY_SQL}) WHERE watts IS NOT NULL),
+u AS (SELECT *, median(w) OVER (PARTITION BY meter_id, hour(bucket_start)) AS usual FROM h),
+d AS (SELECT *, median(abs(w - usual)) OVER (PARTITION BY meter_id, hour(bucket_start)) AS spread FROM u)
+SELECT meter_id, bucket_start, watts, usual / 400 AS usual, spread / 400 AS spread
+FROM d WHERE abs(w - usual) > 5 * spread
+"""

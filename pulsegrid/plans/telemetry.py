@@ -95,6 +95,19 @@ def telemetry_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
                            store + "-quarantine", existing=_telemetry(spark, root))
 
 
+def whole_second_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest all messages into a new store of whole seconds and four decimals; returns the store.
+
+    Rejects go to the quarantine, valid items whose key is taken to a folder of their own.
+    """
+    base = work_dir(spark, "whole-second-ingest")
+    ST.ingest_batch(spark, _messages(spark, root), base + "/store", base + "/batch-0", base + "/quarantine",
+                    stage=I.whole_second_items)
+    staged = spark.read.parquet(base + "/batch-0/items")
+    I.later_arrivals(I.candidates_of(staged)).write.parquet(base + "/set-aside")
+    return ST.read_store(spark, base + "/store").select("table_name", "event_date", "data_type", "metrics", "event_day")
+
+
 def routed_write(spark: SparkSession, root: str) -> DataFrame:
     """Write telemetry into a partitioned store; rows per table and day."""
     path = work_dir(spark, "routed-write") + "/store"

@@ -162,7 +162,8 @@ def known_keys(spark: SparkSession, root: str, existing: DataFrame | None = None
 
 def ingest_batch(spark: SparkSession, messages: DataFrame, root: str, batch_dir: str,
                  quarantine_dir: str, existing: DataFrame | None = None,
-                 cutoffs_of: Callable[[DataFrame], dict[str, int]] | None = None) -> DataFrame:
+                 cutoffs_of: Callable[[DataFrame], dict[str, int]] | None = None,
+                 stage: Callable[[DataFrame], DataFrame] = I.staged_items) -> DataFrame:
     """Ingest one batch of messages into the store at ``root``.
 
     1. Parse every body once and write all items with their reject reason
@@ -182,13 +183,14 @@ def ingest_batch(spark: SparkSession, messages: DataFrame, root: str, batch_dir:
     ``existing`` adds rows stored elsewhere (for example an older store
     that this one extends) to the keys checked.  ``cutoffs_of`` gets the parsed
     items and returns the time per table (microseconds since 1970) before which rows are expired: new
-    rows older than that leave only their key.
+    rows older than that leave only their key.  ``stage`` parses the messages by the
+    rules of the store.
     """
     items_dir, rows_dir = batch_dir + "/items", batch_dir + "/rows"
     fields = [f.name for f in STORED_TELEMETRY.fields]
     replayed = path_exists(spark, rows_dir + "/_SUCCESS")
     if not replayed:
-        I.staged_items(messages).write.mode("overwrite").parquet(items_dir)
+        stage(messages).write.mode("overwrite").parquet(items_dir)
     staged = spark.read.parquet(items_dir)
     if not replayed:
         I.rejects_of(staged).write.mode("overwrite").partitionBy("reason").parquet(quarantine_dir)
