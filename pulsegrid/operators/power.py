@@ -321,6 +321,21 @@ def energy_measure_comparison(pulse_log: DataFrame, grain: str = "hourly", tz: s
                       "metered_wh", "unweighted_w")
 
 
+def drill_down_daily(hourly: DataFrame, days_before: int = 3, days_after: int = 3) -> DataFrame:
+    """Every day of each meter opened into the hours of the days around it.
+
+    ``hourly`` is an hourly :func:`history`.  Each day with any hour is an
+    ``anchor``; hours appear once under each anchor near them.  An hour names its
+    possible anchors itself, so days and hours meet in an equality join.
+    """
+    day = F.date_trunc("day", "bucket_start")
+    anchors = hourly.select("meter_id", day.alias("anchor")).distinct()
+    offsets = F.explode(F.sequence(F.lit(-days_after), F.lit(days_before)))
+    near = (hourly.select("*", offsets.alias("__days"))
+            .withColumn("anchor", F.date_add(F.to_date("bucket_start"), F.col("__days")).cast("timestamp")))
+    return near.join(anchors, ["meter_id", "anchor"], "left_semi").select("meter_id", "anchor", "bucket_start", "watts")
+
+
 def peak_demand(pulse_log: DataFrame, bucket_seconds: int = 600,
                 pulses_per_kwh: int = U.PULSES_PER_KWH) -> DataFrame:
     """Each UTC day's bucket with the highest combined power of all meters.

@@ -303,6 +303,20 @@ def power_events(spark: SparkSession, root: str) -> DataFrame:
     return P.power_events(_pulse_log(spark, root))
 
 
+def drill_down_daily(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly power of the week around every bar of the daily chart."""
+    return P.drill_down_daily(P.history(_pulse_log(spark, root), "hourly"))
+
+
+DRILL_DOWN_DAILY_SQL = f"""
+WITH h AS ({HISTORY_HOURLY_SQL}),
+a AS (SELECT DISTINCT meter_id, date_trunc('day', ts) AS anchor FROM pulse_log)
+SELECT h.meter_id, a.anchor, h.bucket_start, h.watts
+FROM h JOIN a ON h.meter_id = a.meter_id
+WHERE h.bucket_start >= a.anchor - INTERVAL 72 HOUR AND h.bucket_start < a.anchor + INTERVAL 96 HOUR
+"""
+
+
 def peak_demand(spark: SparkSession, root: str) -> DataFrame:
     """Each day's highest combined load of all meters, and when it was."""
     return P.peak_demand(_pulse_log(spark, root))

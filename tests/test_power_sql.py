@@ -25,6 +25,7 @@ CASES = [
     ("energy_measure_comparison", jobs.energy_measure_comparison,
      jobs.ENERGY_MEASURE_COMPARISON_SQL),
     ("power_history_report", jobs.power_history_report, jobs.POWER_HISTORY_REPORT_SQL),
+    ("drill_down_daily", jobs.drill_down_daily, jobs.DRILL_DOWN_DAILY_SQL),
     ("peak_demand", jobs.peak_demand, jobs.PEAK_DEMAND_SQL),
     ("unusual_usage", jobs.unusual_usage, jobs.UNUSUAL_USAGE_SQL),
 ]
