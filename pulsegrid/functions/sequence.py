@@ -16,16 +16,19 @@ boundaries.  The summaries grow with the time range, not the data volume.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MICROS_PER_DAY = 86_400_000_000
 NANOS_PER_HOUR = 3_600_000_000_000
+#: Rows that a chain's Python steps give back at once, up to one chunk more.
+ROWS_AT_ONCE = 10_000
 
 
 def chunk_of_timestamp(ts: Column, width_micros: int = MICROS_PER_DAY) -> Column:
@@ -150,6 +153,39 @@ def chain_members(nxt: np.ndarray, start: int, n: int) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype=np.int64)
 
 
+def whole_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each chunk as one batch, from ordered rows whose ``__at`` is 0 where a chunk begins.
+
+    Memory holds one chunk and one incoming batch, however many chunks follow.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        start = 0
+        for begin in np.flatnonzero(batch.column("__at").to_numpy() == 0).tolist():
+            if begin > start:
+                held.append(batch.slice(start, begin - start))
+            if held:
+                yield pa.concat_batches(held)
+            held, start = [], begin
+        if batch.num_rows > start:
+            held.append(batch.slice(start))
+    if held:
+        yield pa.concat_batches(held)
+
+
+def joined_batches(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches put together until they hold :data:`ROWS_AT_ONCE` rows."""
+    held, rows = [], 0
+    for part in parts:
+        held.append(part)
+        rows += part.num_rows
+        if rows >= ROWS_AT_ONCE:
+            yield pa.concat_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _summary_schema(keys: Sequence[str], key_types: dict[str, T.DataType]) -> T.StructType:
     return T.StructType(
         [T.StructField(k, key_types[k]) for k in keys] +
@@ -185,7 +221,7 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     Each (series, chunk) is gathered into one row with ``collect_set``: the
     aggregate combines on the map side, so repeated rows collapse before the
     shuffle, and a chunk's size is bounded by its time width.  Passes 1 and
-    3 then work on whole chunks.
+    3 get the elements as ordered rows and hold one chunk at a time.
     """
     keys = list(keys)
     payload = list(payload)
@@ -208,54 +244,47 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
               .groupBy(*keys, chunk_of_long(t, width).alias("__chunk"))
               .agg(F.array_sort(F.collect_set(F.struct(t.alias("__t"), *[F.col(c) for c in fields[1:]])))
                    .alias("__rows")))
-    def field(name: str):
-        return lambda r: r[name]
 
-    chunks = chunks.select(*group_cols, *[F.transform("__rows", field(c)).alias(f"__a_{c}")
-                                          for c in fields])
+    def elements(held: DataFrame, *more: str) -> DataFrame:
+        return (held.select(*group_cols, *more, F.posexplode("__rows").alias("__at", "__row"))
+                .select(*group_cols, *more, "__at", *[F.col("__row")[c].alias(f"__a_{c}") for c in fields]))
+
+    def distinct_times(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct times of a chunk, and the row of each."""
+        tt = chunk.column("__a___t").to_numpy()
+        first = np.flatnonzero(np.r_[True, tt[1:] != tt[:-1]])
+        return tt[first], first
 
-    def distinct_arrays(row) -> tuple[np.ndarray, np.ndarray]:
-        tt = np.asarray(row["__a___t"], dtype=np.int64)
-        keep = np.ones(len(tt), dtype=bool)
-        if len(tt) > 1:
-            keep[1:] = tt[1:] != tt[:-1]
-        return tt[keep], keep
+    def with_keys(chunk: pa.RecordBatch, columns: dict[str, pa.Array | np.ndarray], rows: int) -> pa.RecordBatch:
+        """``columns`` of ``rows`` rows beside the keys of ``chunk``."""
+        return pa.RecordBatch.from_pydict({k: pa.repeat(chunk.column(k)[0], rows) for k in keys} | columns)
 
     summary_schema = _summary_schema(keys, key_types)
 
     # Pass 1: per chunk, where does the chain leave the chunk for each entry?
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            parts = []
-            for _, row in pdf.iterrows():
-                tt, _ = distinct_arrays(row)
-                n = len(tt)
-                chunk = int(row["__chunk"])
-                nxt = next_index(tt, eff_gap)
-                exits = _exit_index(nxt)
-                # Any earlier chain element lies before the chunk start, so
-                # only elements up to the first one past (chunk start - 1 +
-                # gap) can be the first chain element inside this chunk.
-                last_cand = min(int(np.searchsorted(tt, chunk * width - 1 + eff_gap, side="right")), n - 1)
-                idx = np.arange(last_cand + 1)
-                ex = exits[idx]
-                # Chains entered at neighbouring candidates usually merge;
-                # keep one row per run of equal exits, keyed by the run's
-                # last candidate time (pass 2 finds the first run that passes).
-                last_of_run = np.append(ex[1:] != ex[:-1], True)
-                idx, ex = idx[last_of_run], ex[last_of_run]
-                out = pd.DataFrame({k: [row[k]] * len(idx) for k in keys})
-                out["__chunk"] = chunk
-                out["cand_idx"] = idx
-                out["cand_t"] = tt[idx]
-                out["exit_idx"] = ex
-                out["exit_t"] = tt[ex]
-                out["n"] = n
-                parts.append(out)
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
-
-    summary = chunks.select(*group_cols, "__a___t").mapInPandas(summarise, summary_schema)
+    def exits_of(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        tt, _ = distinct_times(chunk)
+        n = len(tt)
+        number = chunk.column("__chunk")[0].as_py()
+        exits = _exit_index(next_index(tt, eff_gap))
+        # Any earlier chain element lies before the chunk start, so
+        # only elements up to the first one past (chunk start - 1 +
+        # gap) can be the first chain element inside this chunk.
+        last_cand = min(int(np.searchsorted(tt, number * width - 1 + eff_gap, side="right")), n - 1)
+        idx = np.arange(last_cand + 1)
+        ex = exits[idx]
+        # Chains entered at neighbouring candidates usually merge;
+        # keep one row per run of equal exits, keyed by the run's
+        # last candidate time (pass 2 finds the first run that passes).
+        last_of_run = np.append(ex[1:] != ex[:-1], True)
+        idx, ex = idx[last_of_run], ex[last_of_run]
+        return with_keys(chunk, {"__chunk": np.full(len(idx), number), "cand_idx": idx, "cand_t": tt[idx],
+                                 "exit_idx": ex, "exit_t": tt[ex], "n": np.full(len(idx), n)}, len(idx))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from joined_batches(map(exits_of, whole_chunks(batches)))
+
+    summary = elements(chunks).drop(*[f"__a_{c}" for c in fields[1:]]).mapInArrow(summarise, summary_schema)
 
     # Pass 2: walk each series' chunks in order over the small summary.
     def resolve(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -290,47 +319,29 @@ def threshold_chain(df: DataFrame, keys: Sequence[str], time_col: str, gap: int,
     # Pass 3: emit the chain elements of each chunk from its real entry.
     out_schema = T.StructType(
         [T.StructField(k, key_types[k]) for k in keys] +
-        [T.StructField(time_col, t_type)] +
+        [T.StructField(time_col, T.LongType())] +
         [T.StructField(p, key_types[p]) for p in payload] +
         [T.StructField("rank", T.LongType()), T.StructField("prev_t", T.LongType()),
          T.StructField("prev_rank", T.LongType())])
-    out_cols = [f.name for f in out_schema.fields]
-
-    def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            parts = []
-            for _, row in pdf.iterrows():
-                tt, keep = distinct_arrays(row)
-                n = len(tt)
-                nxt = next_index(tt, eff_gap)
-                offset = int(row["offset"])
-                if bool(row["has_entry"]):
-                    prev_t, prev_rank = int(row["entry_t"]), int(row["entry_rank"])
-                    i = int(np.searchsorted(tt, prev_t + eff_gap, side="right"))
-                else:
-                    prev_t, prev_rank, i = None, None, 0
-                picked = chain_members(nxt, i, n)
-                m = len(picked)
-                prev_ts = np.zeros(m, dtype=np.int64)
-                prev_ranks = np.zeros(m, dtype=np.int64)
-                missing = np.zeros(m, dtype=bool)
-                if m:
-                    prev_ts[1:] = tt[picked[:-1]]
-                    prev_ranks[1:] = picked[:-1] + offset
-                    if prev_t is None:
-                        missing[0] = True
-                    else:
-                        prev_ts[0], prev_ranks[0] = prev_t, prev_rank
-                out = pd.DataFrame({k: [row[k]] * m for k in keys})
-                out[time_col] = tt[picked]
-                for p in payload:
-                    out[p] = np.asarray(row[f"__a_{p}"])[keep][picked]
-                out["rank"] = picked.astype(np.int64) + offset
-                out["prev_t"] = pd.arrays.IntegerArray(prev_ts, missing.copy())
-                out["prev_rank"] = pd.arrays.IntegerArray(prev_ranks, missing.copy())
-                parts.append(out[out_cols])
-            if parts:
-                yield pd.concat(parts, ignore_index=True)
+
+    def members_of(chunk: pa.RecordBatch) -> pa.RecordBatch:
+        tt, first = distinct_times(chunk)
+        entered, prev_t, prev_rank, offset = (
+            chunk.column(c)[0].as_py() for c in ("has_entry", "entry_t", "entry_rank", "offset"))
+        start = int(np.searchsorted(tt, prev_t + eff_gap, side="right")) if entered else 0
+        picked = chain_members(next_index(tt, eff_gap), start, len(tt))
+        times, ranks = tt[picked], picked + offset
+        missing = np.zeros(len(picked), dtype=bool)
+        missing[:1] = not entered
+        rows = pa.array(first[picked])
+        return with_keys(chunk, {
+            time_col: times, **{p: chunk.column(f"__a_{p}").take(rows) for p in payload}, "rank": ranks,
+            "prev_t": pa.array(np.r_[prev_t, times][:len(picked)], mask=missing),
+            "prev_rank": pa.array(np.r_[prev_rank, ranks][:len(picked)], mask=missing)}, len(picked))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from joined_batches(map(members_of, whole_chunks(batches)))
 
     joined = chunks.join(entries, on=group_cols, how="inner")
-    return joined.mapInPandas(walk, out_schema)
+    return (elements(joined, "has_entry", "entry_t", "entry_rank", "offset").mapInArrow(walk, out_schema)
+            .withColumn(time_col, F.col(time_col).cast(t_type)))

@@ -12,7 +12,7 @@ from pulsegrid.sources import store as ST
 from pulsegrid.sources.tables import read_table
 
 PYTHON_NODES = ("FlatMapGroupsInPandas", "FlatMapCoGroupsInPandas", "ArrowEvalPython",
-                "BatchEvalPython", "MapInPandas", "PythonUDF")
+                "BatchEvalPython", "MapInPandas", "MapInArrow", "FlatMapGroupsInArrow", "PythonUDF")
 SEQUENTIAL = {"debounce", "pulse_windows", "pulse_capture", "pulse_intervals", "silence_alerts"}
 
 
