@@ -124,3 +124,11 @@ def test_capture_matches_brute_force_on_odd_edges(spark):
     got = {(r.meter_id, int(r.ts.replace(tzinfo=dt.timezone.utc).timestamp()), r.pulse_count, r.time_span)
            for r in PU.capture_readings(edges).collect()}
     assert got == want
+
+
+def test_capture_hands_python_single_edges(spark):
+    """Both chains of the capture give Python bounded batches, not whole meter-hours."""
+    from tests.test_chain_properties import python_inputs
+    edges = spark.createDataFrame([("m", 1, 0)], "meter_id string, edge_ns long, level int")
+    inputs = list(python_inputs(PU.capture_readings(edges)._jdf.queryExecution().optimizedPlan()))
+    assert len(inputs) >= 4 and not any("array<" in schema for schema in inputs)
