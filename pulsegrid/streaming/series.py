@@ -84,6 +84,14 @@ def _rows(frames: Iterator[pd.DataFrame], columns: Sequence[str]) -> np.ndarray:
     return np.concatenate(parts)
 
 
+def rows_by_chunk(rows: np.ndarray, chunk_width: int) -> dict[int, np.ndarray]:
+    """The rows of each chunk, in order of chunks; the first column is the time."""
+    numbers = rows[:, 0] // chunk_width
+    order = np.argsort(numbers, kind="stable")
+    found, first = np.unique(numbers[order], return_index=True)
+    return dict(zip(found.tolist(), np.split(rows[order], first[1:])))
+
+
 class _Neighbours(StatefulProcessor):
     """Each distinct row with the one before it, again whenever that one changes."""
 
@@ -96,15 +104,13 @@ class _Neighbours(StatefulProcessor):
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         chunks, width = self._chunks, len(self._columns)
         chunks.open()
-        new = _rows(rows, [name for name, _ in self._columns])
-        of_row = new[:, 0] // self._chunk_width
-        touched = np.unique(of_row).tolist()
-        chunks.add(touched)
+        new = rows_by_chunk(_rows(rows, [name for name, _ in self._columns]), self._chunk_width)
+        chunks.add(list(new))
         none = np.zeros(0, np.int64)
         changed: dict[int, np.ndarray] = {}
-        for number in touched:
+        for number, added_rows in new.items():
             old = chunks[number][0].reshape(-1, width)
-            merged, first = np.unique(np.concatenate([old, new[of_row == number]]), axis=0, return_index=True)
+            merged, first = np.unique(np.concatenate([old, added_rows]), axis=0, return_index=True)
             added = first >= len(old)
             if added.any():
                 chunks[number] = [merged.reshape(-1)]
@@ -171,28 +177,28 @@ class _Readings(StatefulProcessor):
     def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         chunks = self._chunks
         chunks.open()
-        new = _rows(rows, ["edge_ns", "level"])
-        of_row = new[:, 0] // self._chunk_width
-        touched = np.unique(of_row).tolist()
-        chunks.add(touched)
-        waiting = set()
-        for number in touched:
+        new = rows_by_chunk(_rows(rows, ["edge_ns", "level"]), self._chunk_width)
+        chunks.add(list(new))
+        waiting = []
+        for number, edges in new.items():
             times, levels, readings, end = chunks[number]
-            merged = np.unique(np.concatenate([np.column_stack([times, levels]), new[of_row == number]]), axis=0)
+            merged = np.concatenate([np.column_stack([times, levels]), edges])
+            merged = merged[np.lexsort((merged[:, 1], merged[:, 0]))]
             merged = merged[np.r_[True, merged[1:, 0] != merged[:-1, 0]]]
             if not (np.array_equal(merged[:, 0], times) and np.array_equal(merged[:, 1], levels)):
                 chunks[number] = [merged[:, 0], merged[:, 1], readings, end]
-                waiting.add(number)
+                waiting.append(number)
+        waiting.reverse()  # the earliest chunk is taken first, from the end
         closed, gone = [], []
         while waiting:
-            number = min(waiting)
-            waiting.remove(number)
+            number = waiting.pop()
             before = chunks.beside(number, -1)
             times, levels, old, old_end = chunks[number]
             readings, end = self.close_windows(times, levels, chunks[before][3] if before is not None else old[:0])
             chunks[number] = [times, levels, readings.reshape(-1), end]
             if not np.array_equal(end, old_end) and (after := chunks.beside(number, 1)) is not None:
-                waiting.add(after)
+                if waiting[-1:] != [after]:
+                    waiting.append(after)
             old = old.reshape(-1, 3)
             closed.append(readings[~_among(readings, old)])
             gone.append(old[~np.isin(old[:, 0], readings[:, 0])])

@@ -8,6 +8,7 @@ file, so each file is processed by a restarted query.
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,6 +21,7 @@ from pulsegrid.streaming import history as HI
 from pulsegrid.streaming import sinks as SK
 from pulsegrid.streaming import stateful as SF
 from pulsegrid.streaming import watch as WA
+from pulsegrid.streaming.series import rows_by_chunk
 from tests.helpers import assert_same_rows, spark_rows
 
 S = 1_000_000_000
@@ -155,3 +157,11 @@ def test_live_history_keeps_rows_of_any_age_in_one_batch(spark, tmp_path):
     live = SK.read_changelog(spark, str(tmp_path / "out"), SF.LIVE_KEYS).collect()
     assert sorted((r.kind, r.bucket_start.month, r.pulses, r.span_ns) for r in live) == [
         ("bucket", 1, 7, 90), ("bucket", 6, 9, 60), ("current", 6, 9, 60)]
+
+
+def test_rows_are_cut_into_chunks_in_one_pass():
+    """A device's backlog is dealt to its chunks at once, not searched for each chunk."""
+    rows = np.array([[25, 1], [-3, 2], [7, 3], [21, 4], [7, 3]])
+    parts = {number: part.tolist() for number, part in rows_by_chunk(rows, 10).items()}
+    assert parts == {-1: [[-3, 2]], 0: [[7, 3], [7, 3]], 2: [[25, 1], [21, 4]]}
+    assert list(parts) == sorted(parts)
