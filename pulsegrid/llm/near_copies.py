@@ -84,10 +84,18 @@ def document_sets(docs: DataFrame, text: str = "text", key: str = "doc_id") -> D
     return docs.select(key, text).mapInArrow(name, f"`{key}` {kind}, set long, n_shingles long")
 
 
+def range_ends(hashes: np.ndarray, ranges: int) -> np.ndarray:
+    """Where each of ``ranges`` equal ranges of 64-bit values begins in ordered ``hashes``, and where the last one ends."""
+    return np.searchsorted((hashes >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+
+
 def shared_shingles(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Per set and part of the order, the shingles that other sets hold too.
+    """The shingles that other sets hold too, of each set that shares enough of them to link.
 
-    ``holders`` counts the sets that hold each shingle.
+    A set has up to :data:`OVERLAP_PARTS` rows, one per part of the shingle order;
+    ``n_shared`` counts the shared shingles in all of them, ``holders`` the sets
+    that hold each shingle.  What the fragments find out about a set meets in one
+    task, packed with that of other sets, so more fragments make no more rows of it.
     """
     fragments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -95,8 +103,7 @@ def shared_shingles(docs: DataFrame, text: str = "text") -> DataFrame:
         for block in text_blocks(batches, text):
             hashes, owner = shingles(column_of(block, text))
             names, sizes = set_names(hashes, owner, block.num_rows)
-            ends = np.searchsorted((hashes >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32),
-                                   np.arange(fragments + 1))
+            ends = range_ends(hashes, fragments)
             payloads = []
             for start, end in zip(ends[:-1], ends[1:]):
                 present, place = np.unique(owner[start:end], return_inverse=True)
@@ -109,7 +116,7 @@ def shared_shingles(docs: DataFrame, text: str = "text") -> DataFrame:
     def share(rows: pa.Table) -> pa.Table:
         parts = [[column[0].values.to_numpy() for column in unpack(p)] for p in rows.column("payload").to_pylist()]
         hashes = np.concatenate([np.cumsum(p[0], dtype=np.uint64) for p in parts])
-        names = np.concatenate([p[2][p[1]] for p in parts])
+        names = np.concatenate([p[2][p[1]] for p in parts]).view(np.uint64)
         sizes = np.concatenate([p[3][p[1]] for p in parts])
         order = np.lexsort((names, hashes))
         hashes, names, sizes = hashes[order], names[order], sizes[order]
@@ -122,25 +129,43 @@ def shared_shingles(docs: DataFrame, text: str = "text") -> DataFrame:
         order = order[np.argsort(names[order], kind="stable")]
         hashes, names, sizes, holders = (x[order] for x in (hashes, names, sizes, holders))
         first = np.flatnonzero(np.r_[True, names[1:] != names[:-1]][:len(names)])
-        ends = pa.array(np.r_[first, len(names)].astype(np.int32))
-        part = rows.column("fragment")[0].as_py() * OVERLAP_PARTS // fragments
-        return pa.table({"set": names[first], "n_shingles": sizes[first], "part": np.full(len(first), part, np.int32),
-                         "shared": pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64))),
+        counts = np.diff(np.r_[first, len(names)])
+        names, sizes = names[first], sizes[first]
+        ends = range_ends(names, fragments)
+        homes = np.flatnonzero(np.diff(ends))
+        payloads = []
+        for start, end in zip(ends[homes], ends[homes + 1]):
+            held = slice(first[start], first[end - 1] + counts[end - 1])
+            payloads.append(pack([pa.array([x]) for x in (names[start:end], sizes[start:end], counts[start:end],
+                                                          hashes[held], holders[held])]))
+        return pa.table({"home": homes.astype(np.int32), "payload": pa.array(payloads, pa.binary())})
+
+    def gather(rows: pa.Table) -> pa.Table:
+        parts = [[column[0].values.to_numpy() for column in unpack(p)] for p in rows.column("payload").to_pylist()]
+        names, sizes, counts, hashes, holders = (np.concatenate(column) for column in zip(*parts))
+        names, first, place = np.unique(names, return_index=True, return_inverse=True)
+        sizes, owner = sizes[first], np.repeat(place, counts)
+        n_shared = np.bincount(owner, minlength=len(names))
+        order = np.flatnonzero((100 * n_shared >= MIN_PERCENT * sizes)[owner])
+        order = order[np.lexsort((hashes[order], owner[order]))]
+        hashes, owner, holders = hashes[order], owner[order], holders[order]
+        part = ((hashes >> np.uint64(32)) * np.uint64(OVERLAP_PARTS) >> np.uint64(32)).astype(np.int32)
+        first = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (part[1:] != part[:-1])][:len(owner)])
+        ends, owner = pa.array(np.r_[first, len(owner)].astype(np.int32)), owner[first]
+        return pa.table({"set": names[owner].view(np.int64), "n_shingles": sizes[owner], "n_shared": n_shared[owner],
+                         "part": part[first], "shared": pa.ListArray.from_arrays(ends, pa.array(hashes.view(np.int64))),
                          "holders": pa.ListArray.from_arrays(ends, pa.array(holders))})
 
-    return (docs.select(text).mapInArrow(cut, "fragment int, payload binary").groupBy("fragment")
-            .applyInArrow(share, "set long, n_shingles long, part int, shared array<long>, holders array<long>"))
+    return (docs.select(text).mapInArrow(cut, "fragment int, payload binary")
+            .groupBy("fragment").applyInArrow(share, "home int, payload binary")
+            .groupBy("home").applyInArrow(gather, "set long, n_shingles long, n_shared long, part int, "
+                                                  "shared array<long>, holders array<long>"))
 
 
 def linked_sets(docs: DataFrame, text: str = "text") -> DataFrame:
     """``member`` and ``label`` of every shingle set that links to another one."""
     needed = F.ceil(F.col("n_shingles") * MIN_PERCENT / 100)
-    parts = shared_shingles(docs, text).groupBy("set", "n_shingles", "part").agg(
-        F.flatten(F.collect_list("shared")).alias("shared"), F.flatten(F.collect_list("holders")).alias("holders"))
-    parts = written(parts, "shared-shingles")
-    wide = (parts.groupBy("set", "n_shingles").agg(F.sum(F.size("shared")).alias("n_shared"))
-            .filter(F.col("n_shared") >= needed))
-    parts = written(parts.join(wide.select("set", "n_shared"), "set"), "linkable-sets")
+    parts = written(shared_shingles(docs, text), "linkable-sets")
     members = (parts.groupBy("set", "n_shingles", "n_shared").agg(
         F.sort_array(F.flatten(F.collect_list(F.arrays_zip("holders", "shared")))).alias("order"),
         (F.sum(F.aggregate("holders", F.lit(0).cast("long"), lambda a, b: a + b)) / F.col("n_shingles")).alias("typical"))

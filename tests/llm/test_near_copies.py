@@ -62,6 +62,18 @@ def test_no_documents(spark, operator, width):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
 
 
+def test_more_partitions_make_no_more_rows_of_shared_shingles(spark):
+    docs = spark.createDataFrame([(text,) for text in family(50, 300, 4)], "text string")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for partitions in (3, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(sorted(map(tuple, near_copies.shared_shingles(docs).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1] and 50 < len(found[0]) <= 50 * near_copies.OVERLAP_PARTS
+
+
 def test_signatures_estimate_similarity():
     draw = np.random.default_rng(7)
     off = []
