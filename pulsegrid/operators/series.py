envelope_roundtrip: parse each payload once

Symptom: the round-trip report spends most of its CPU time on the comparison of payloads, not on packing and decoding them.
Evidence: in the two stages that prepare the comparison, the parsed payload stood inside lambda functions, where Spark parses the text again for every use of its value.
Fix: the parsed payload is a column of its own on both sides, and the type of each value is looked up once instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1482 -> 907 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 58 -> 28 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6969 -> 3853 s, shuffle 4.86 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 3.42 GB, longest task 219 -> 85 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1203 -> 903 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 47 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -206,13 +206,14 @@ def envelope_encode(telemetry: DataFrame, batch_key=ENVELOPE_BATCH_KEY) -> DataF
 def _comparable(variant: Column) -> Column:
     """A JSON value in a form that is equal for equal values: numbers as doubles, keys in order."""
     def plain(value: Column) -> Column:
-        return F.struct(F.when(J.is_number(value), value.cast("double")).alias("number"),
-                        F.when(~J.is_number(value), F.to_json(value)).alias("text"))
+        number, text = value.cast("double"), F.to_json(value)
+        return F.when(J.is_number(value), F.struct(number.alias("number"), F.lit(None).cast("string").alias("text"))).otherwise(
+            F.struct(F.lit(None).cast("double").alias("number"), text.alias("text")))
     fields = F.array_sort(F.transform(F.map_entries(J.as_object(variant)),
                                       lambda e: F.struct(e["key"], plain(e["value"]).alias("value"))))
     return F.when(variant.isNotNull() & ~F.is_variant_null(variant), F.struct(
         fields.alias("fields"),
-        F.when(fields.isNull(), plain(variant)).alias("value")))
+        F.when(~J.is_object(variant), plain(variant)).alias("value")))
 
 
 def roundtrip_report(telemetry: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -225,11 +226,12 @@ def roundtrip_report(telemetry: DataFrame, decoded: DataFrame) -> DataFrame:
     """
     telemetry.sparkSession.conf.set(J.REPEATED_KEYS, "true")
     key = ["table_name", "data_type", "event_date"]
-    payload = J.whole_json(F.col("data"))
-    rows = telemetry.select(*key, (F.col("data").isNotNull() & payload.isNull()).alias("unreadable"),
-                            _comparable(payload).alias("stored"), F.lit(1).alias("present"))
-    items = decoded.select("table_name", "data_type", F.to_timestamp("event_date", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("event_date"),
-                           _comparable(J.whole_json(F.col("event_data"))).alias("read"))
+    # Payloads are columns of their own, so that each text is parsed once and not wherever its value is used.
+    payload = F.col("payload")
+    rows = telemetry.withColumn("payload", J.whole_json(F.col("data"))).select(
+        *key, (F.col("data").isNotNull() & payload.isNull()).alias("unreadable"), _comparable(payload).alias("stored"), F.lit(1).alias("present"))
+    items = decoded.withColumn("payload", J.whole_json(F.col("event_data"))).select(
+        "table_name", "data_type", F.to_timestamp("event_date", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("event_date"), _comparable(payload).alias("read"))
     back = items.groupBy(*key).agg(F.count(F.lit(1)).alias("times"), F.first("read").alias("read"))
     both = rows.join(back, key, "full")
     once = F.col("present").isNotNull() & F.col("times").eqNullSafe(F.lit(1))

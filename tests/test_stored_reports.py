@@ -103,6 +103,25 @@ def test_round_trip_report_finds_damage(spark):
     assert [tuple(r) for r in S.roundtrip_report(telemetry, extra).collect()] == [("t", D.date(), 8, 4, 2, 3)]
 
 
+def test_round_trip_report_of_odd_rows(spark):
+    """Rows that share their key, or lack a part of it, can't be told apart, so they count as broken."""
+    rows = [("t", D, "twice", '{"a": 1}', D.date()), ("t", D, "twice", '{"a": 1}', D.date()), ("t", D, None, '{"a": 1}', D.date()),
+            ("t", D, "empty", "{}", D.date()), ("t", D, "nested", '{"b": [1.0, {"c": ""}], "a": 1e400}', D.date())]
+    telemetry = spark.createDataFrame(rows, TABLES["telemetry"])
+    items = telemetry.select("table_name", "data_type", F.date_format("event_date", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("event_date"),
+                             F.regexp_replace("data", "1e400", '"Infinity"').alias("event_data"))
+    assert [tuple(r) for r in S.roundtrip_report(telemetry, items).collect()] == [("t", D.date(), 5, 1, 0, 5)]
+
+
+def test_round_trip_report_parses_each_text_once(spark):
+    """Inside a lambda function, Spark would parse a text again for every use of its value."""
+    telemetry = spark.createDataFrame([("t", D, "s", "{}", D.date())], TABLES["telemetry"])
+    items = telemetry.select("table_name", "data_type", F.col("event_date").cast("string"), F.col("data").alias("event_data"))
+    plan = S.roundtrip_report(telemetry, items)._jdf.queryExecution().optimizedPlan().toString()
+    parsing = [line for line in plan.splitlines() if "parseJson" in line]
+    assert len(parsing) == 2 and not any("lambda" in line for line in parsing)
+
+
 def test_archive_by_local_day_gives_the_log_back(spark):
     path = work_dir(spark, "t-archive") + "/archive"
     rows = [(m, D + dt.timedelta(minutes=20 * n, microseconds=n), n, 10**9) for m in ("m", "é/n") for n in range(80)]
