@@ -100,6 +100,27 @@ def test_expired_keys_are_not_stored_again(spark):
     assert again.isEmpty() and ST.read_store(spark, path).count() == 4
 
 
+def test_expiry_reads_kept_rows_of_boundary_days_only(spark, monkeypatch):
+    """Days that go as a whole are not read again for the rows to keep."""
+    path = work_dir(spark, "t-boundary") + "/store"
+    rows = [("events", D - dt.timedelta(days=2), "h", "{}"), ("events", D, "h", "{}"), ("events", D + dt.timedelta(hours=2), "h", None),
+            ("events", D + dt.timedelta(hours=2), None, "{}"), ("events", D + dt.timedelta(days=1), "h", "{}"), ("lab-2", D, "h", "{}")]
+    ST.write_rows(ST.to_store_rows(spark.createDataFrame(rows * 2, telemetry(spark).schema)), path)
+    plans = []
+
+    def swap(spark, root, partitions, kept, real=ST.swap_partitions):
+        plans.append(kept._jdf.queryExecution().executedPlan().toString())
+        real(spark, root, partitions, kept)
+    monkeypatch.setattr(ST, "swap_partitions", swap)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    cutoff = int((D + dt.timedelta(hours=1)).timestamp() * 1e6)
+    ST.expire(spark, path, {"events": cutoff, "lab-2": cutoff})
+    ST.expire(spark, path, {"events": cutoff, "lab-2": cutoff})  # nothing is left to expire
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert len(plans) == 1 and re.search(r"PartitionFilters: \[.*event_day#\d+ = 2024-01-01", plans[0]) and "2023-12-30" not in plans[0]
+    assert sorted(r.event_date for r in ST.read_store(spark, path).collect()) == [D + dt.timedelta(hours=2)] * 4 + [D + dt.timedelta(days=1)] * 2
+
+
 def test_appends_read_only_the_partitions_they_touch(spark):
     path = work_dir(spark, "t-pruned") + "/store"
     ST.write_rows(ST.to_store_rows(telemetry(spark)), path)
