@@ -103,6 +103,21 @@ def test_round_trip_report_finds_damage(spark):
     assert [tuple(r) for r in S.roundtrip_report(telemetry, extra).collect()] == [("t", D.date(), 8, 4, 2, 3)]
 
 
+def test_bodies_are_parsed_once(spark):
+    """Inside a lambda function, Spark would parse a body again for every use of its value."""
+    messages = spark.createDataFrame([(1, D, '{"t": [], "u": null}'), (2, D, '{"t": [1]}'), (3, D, None)], TABLES["messages"])
+    parsed = I.parse_bodies(messages)
+    parsing = [line for line in parsed._jdf.queryExecution().optimizedPlan().toString().splitlines() if "parseJson" in line]
+    assert len(parsing) == 1 and "lambda" not in parsing[0]
+    assert [r[0] for r in parsed.orderBy("message_id").select(F.size("tables")).collect()] in ([-1, 1, -1], [None, 1, None])
+
+
+@pytest.mark.parametrize("text", ["[]", '[["a", 1]]', '"{}"', "1.5", "true", "null", "{broken", None])
+def test_only_objects_have_entries(spark, text):
+    row = spark.createDataFrame([(text,)], "t string").select(J.numeric_metrics(F.col("t")), J.as_object(F.try_parse_json("t")).isNull())
+    assert tuple(row.first()) == (None, True)
+
+
 def test_round_trip_report_of_odd_rows(spark):
     """Rows that share their key, or lack a part of it, can't be told apart, so they count as broken."""
     rows = [("t", D, "twice", '{"a": 1}', D.date()), ("t", D, "twice", '{"a": 1}', D.date()), ("t", D, None, '{"a": 1}', D.date()),
